@@ -16,7 +16,11 @@ from pyspark.sql import functions as F
 
 from starledger.functions.numbers import ratio
 
-ZERO_MONEY = F.lit(0).cast("decimal(38,4)")
+
+def zero_money() -> Column:
+    """A decimal(38,4) zero."""
+    return F.lit(0).cast("decimal(38,4)")
+
 
 KPI_COLUMNS = [
     "total_sales",
@@ -36,7 +40,7 @@ KPI_COLUMNS = [
 
 def money_sum(c: str) -> Column:
     """Exact decimal sum that is 0, not null, over no rows."""
-    return F.coalesce(F.sum(F.col(c)), ZERO_MONEY).cast("decimal(38,4)")
+    return F.coalesce(F.sum(F.col(c)), zero_money()).cast("decimal(38,4)")
 
 
 def kpi_row(sales: DataFrame) -> DataFrame:

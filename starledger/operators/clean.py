@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starledger.schemas import ORDER_COLUMNS, PROVENANCE_COLUMNS
@@ -42,22 +42,22 @@ def sheet_column_lists(sales_orders: DataFrame) -> DataFrame:
 
 def complete_rows(df: DataFrame, required: Sequence[str] = ORDER_COLUMNS) -> DataFrame:
     """Rows with no null among ``required``."""
-    cond: Column = F.lit(True)
-    for c in required:
-        cond = cond & F.col(c).isNotNull()
-    return df.where(cond)
+    return df.where(" AND ".join(f"`{c}` IS NOT NULL" for c in required))
 
 
-def first_per_key(df: DataFrame, key: str | Sequence[str], order: Sequence[Column | str]) -> DataFrame:
-    """One row per key: the least by ``order``.
+def first_per_key(df: DataFrame, key: str | Sequence[str], order: Sequence[str]) -> DataFrame:
+    """One row per key: the least by ``order`` (column names, ascending).
 
     Written as ``row_number() == 1`` so the planner adds a partial group limit
     before the shuffle: at most one row per key and map task crosses the
     network, and duplicates never pile up in one task.
     """
     keys = [key] if isinstance(key, str) else list(key)
-    w = Window.partitionBy(*keys).orderBy(*[F.col(c) if isinstance(c, str) else c for c in order])
-    return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
+    rn = (
+        f"row_number() OVER (PARTITION BY {', '.join(f'`{k}`' for k in keys)} "
+        f"ORDER BY {', '.join(f'`{c}`' for c in order)})"
+    )
+    return df.withColumn("_rn", F.expr(rn)).where("_rn = 1").drop("_rn")
 
 
 def clean_sales(sales_orders: DataFrame) -> DataFrame:
@@ -68,7 +68,7 @@ def clean_sales(sales_orders: DataFrame) -> DataFrame:
     """
     complete = complete_rows(sales_orders.select(*ORDER_COLUMNS, *PROVENANCE_COLUMNS))
     survivors = first_per_key(complete, "order_id", PROVENANCE_COLUMNS)
-    return survivors.select(
+    return survivors.selectExpr(
         "order_id",
         "product_id",
         "location_id",
@@ -76,8 +76,8 @@ def clean_sales(sales_orders: DataFrame) -> DataFrame:
         "customer_id",
         "order_date",
         "quantity",
-        F.col("price").alias("unit_price"),
-        (F.col("quantity") * F.col("price")).cast("decimal(38,4)").alias("line_sales"),
+        "price AS unit_price",
+        "CAST(quantity * price AS DECIMAL(38,4)) AS line_sales",
     )
 
 

@@ -129,11 +129,11 @@ def enrich_sales(
     unknown product costing nothing.
     """
     how = "left" if keep_orphans else "inner"
-    prod = products.select("product_id", "product_name", F.col("cost").alias("unit_cost"))
+    prod = products.selectExpr("product_id", "product_name", "cost AS unit_cost")
     loc = locations.select("location_id", "city", "county", "state")
     sp = salespeople.select("salesperson_id", "salesperson_name")
-    cust = distinct_customers(customers).select(
-        "customer_id", customer_label().alias("customer_label")
+    cust = distinct_customers(customers).selectExpr(
+        "customer_id", "concat(customer_name, ' (', customer_id, ')') AS customer_label"
     )
     joined = (
         fact.join(prod, "product_id", how)
@@ -141,9 +141,9 @@ def enrich_sales(
         .join(sp, "salesperson_id", how)
         .join(cust, "customer_id", how)
     )
-    unit_cost = F.coalesce(F.col("unit_cost"), F.lit(0).cast("decimal(19,4)")) if keep_orphans else F.col("unit_cost")
-    total_cost = (F.col("quantity") * unit_cost).cast("decimal(38,4)")
-    return joined.select(
+    unit_cost = "CAST(COALESCE(unit_cost, 0) AS DECIMAL(19,4))" if keep_orphans else "unit_cost"
+    total_cost = f"CAST(quantity * {unit_cost} AS DECIMAL(38,4))"
+    return joined.selectExpr(
         "order_id",
         "product_id",
         "location_id",
@@ -153,12 +153,12 @@ def enrich_sales(
         "quantity",
         "unit_price",
         "line_sales",
-        unit_cost.cast("decimal(19,4)").alias("unit_cost"),
-        total_cost.alias("total_cost"),
-        (F.col("line_sales") - total_cost).cast("decimal(38,4)").alias("profit"),
-        F.year("order_date").cast("int").alias("year"),
-        F.month("order_date").cast("int").alias("month"),
-        F.quarter("order_date").cast("int").alias("quarter"),
+        f"{unit_cost} AS unit_cost",
+        f"{total_cost} AS total_cost",
+        f"CAST(line_sales - {total_cost} AS DECIMAL(38,4)) AS profit",
+        "CAST(year(order_date) AS INT) AS year",
+        "CAST(month(order_date) AS INT) AS month",
+        "CAST(quarter(order_date) AS INT) AS quarter",
         "product_name",
         "city",
         "county",

@@ -57,7 +57,7 @@ def kpi_summary_keep_orphans(spark: SparkSession, folder: str) -> DataFrame:
     out = lines.agg(
         agg.money_sum("line_sales").alias("total_sales"),
         agg.money_sum("cost").alias("total_cost"),
-        F.coalesce(F.sum(F.when(F.col("orphan"), F.col("line_sales"))), agg.ZERO_MONEY)
+        F.coalesce(F.sum(F.when(F.col("orphan"), F.col("line_sales"))), agg.zero_money())
         .cast("decimal(38,4)")
         .alias("orphan_product_sales"),
         F.count_distinct("order_id").alias("total_orders"),

@@ -33,7 +33,7 @@ def yoy_summary(spark: SparkSession, folder: str) -> DataFrame:
         cond = F.col("_back") == -back
         if window:
             cond = cond & F.col("_in_window")
-        return F.coalesce(F.sum(F.when(cond, F.col("line_sales"))), agg.ZERO_MONEY)
+        return F.coalesce(F.sum(F.when(cond, F.col("line_sales"))), agg.zero_money())
 
     sums = x.agg(
         s(1, False).alias("s1"), s(2, False).alias("s2"),
@@ -231,8 +231,8 @@ def last_n_days_measures(spark: SparkSession, folder: str) -> DataFrame:
     for n in LAST_N_DAYS:
         inside = F.col("_age") < n
         cols += [
-            F.coalesce(F.sum(F.when(inside, F.col("line_sales"))), agg.ZERO_MONEY).alias(f"s{n}"),
-            F.coalesce(F.sum(F.when(inside, F.col("profit"))), agg.ZERO_MONEY).alias(f"p{n}"),
+            F.coalesce(F.sum(F.when(inside, F.col("line_sales"))), agg.zero_money()).alias(f"s{n}"),
+            F.coalesce(F.sum(F.when(inside, F.col("profit"))), agg.zero_money()).alias(f"p{n}"),
             F.count_distinct(F.when(inside, F.col("order_id"))).alias(f"o{n}"),
         ]
     wide = aged.agg(*cols)
