@@ -227,12 +227,18 @@ def budget_measures_by_county_month(spark: SparkSession, folder: str) -> DataFra
         .groupBy("county", "year", "month")
         .agg(F.sum("budget").alias("budget"))
     )
-    joined = actual.join(budget, ["county", "year", "month"], "full").select(
-        "county",
-        "year",
-        "month",
-        F.coalesce("actual", F.lit(0.0)).alias("actual"),
-        F.coalesce("budget", F.lit(0.0)).alias("budget"),
+    a_, b_ = actual.alias("a"), budget.alias("b")
+    on = (
+        F.col("a.county").eqNullSafe(F.col("b.county"))
+        & (F.col("a.year") == F.col("b.year"))
+        & (F.col("a.month") == F.col("b.month"))
+    )
+    joined = a_.join(b_, on, "full").select(
+        F.when(F.col("a.year").isNotNull(), F.col("a.county")).otherwise(F.col("b.county")).alias("county"),
+        F.coalesce("a.year", "b.year").alias("year"),
+        F.coalesce("a.month", "b.month").alias("month"),
+        F.coalesce("a.actual", F.lit(0.0)).alias("actual"),
+        F.coalesce("b.budget", F.lit(0.0)).alias("budget"),
     )
     variance = F.col("actual") - F.col("budget")
     return joined.select(

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starledger.functions.numbers import ratio
@@ -330,7 +330,8 @@ def sales_per_capita_by_county(spark: SparkSession, folder: str) -> DataFrame:
         F.sum("population").cast("bigint").alias("population"),
         F.sum("households").cast("bigint").alias("households"),
     )
-    return sales.join(demo, "county", "left").select(
+    joined = sales.join(demo, sales["county"].eqNullSafe(demo["county"]), "left").drop(demo["county"])
+    return joined.select(
         "county",
         "sales",
         "population",
@@ -385,10 +386,10 @@ def product_share_within_county(spark: SparkSession, folder: str) -> DataFrame:
     """Each product's share of sales within each county."""
     a = analysed(spark, folder)
     pairs = a.groupBy("county", "product_id").agg(F.sum("line_sales").cast("decimal(38,4)").alias("sales"))
-    totals = a.groupBy("county").agg(F.sum("line_sales").alias("_county_total"))
-    return pairs.join(totals, "county").select(
-        "county", "product_id", "sales", ratio("sales", "_county_total").alias("share")
-    )
+    # The county total is a window over the (county, product) aggregates:
+    # partitioned by county, and a null county is a county of its own.
+    county_total = F.sum("sales").over(Window.partitionBy("county"))
+    return pairs.select("county", "product_id", "sales", ratio("sales", county_total).alias("share"))
 
 
 PRODUCT_SHARE_WITHIN_COUNTY_SQL = ANALYSED_SALES_SQL + """,

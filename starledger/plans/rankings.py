@@ -144,7 +144,7 @@ def lowest_margin_products(spark: SparkSession, folder: str) -> DataFrame:
     Margins are compared exactly: the sort key is the decimal quotient at
     scale 18, not the rounded double.
     """
-    per = _with_margin(_product_measures(spark, folder)).where(F.col("sales") != 0)
+    per = _with_margin(_product_measures(spark, folder)).where((F.col("sales") != 0) & F.col("profit").isNotNull())
     exact = per.withColumn("_m", (F.col("profit").cast("decimal(38,18)") / F.col("sales")))
     low = ranking.top_n(exact, "_m", 8, "product_id", descending=False)
     return low.join(_product_names(spark, folder), "product_id", "left").select(
@@ -154,7 +154,7 @@ def lowest_margin_products(spark: SparkSession, folder: str) -> DataFrame:
 
 LOWEST_MARGIN_PRODUCTS_SQL = ANALYSED_SALES_SQL + """,
 per AS (SELECT product_id, ANY_VALUE(product_name) AS product_name, CAST(SUM(line_sales) AS DECIMAL(38,4)) AS sales,
-               SUM(profit) AS profit FROM analysed GROUP BY product_id HAVING SUM(line_sales) <> 0)
+               SUM(profit) AS profit FROM analysed GROUP BY product_id HAVING SUM(line_sales) <> 0 AND SUM(profit) IS NOT NULL)
 SELECT * FROM (
     SELECT CAST(ROW_NUMBER() OVER (ORDER BY CAST(profit AS DOUBLE) / CAST(sales AS DOUBLE), product_id) AS INTEGER) AS position,
            product_id, product_name, sales, CAST(profit AS DOUBLE) / CAST(sales AS DOUBLE) AS margin

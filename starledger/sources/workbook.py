@@ -60,7 +60,7 @@ def _cell(header_name: str) -> Column:
 def parse_date(text: Column) -> Column:
     """'YYYY-MM-DD', or a whole number of days after 1899-12-30."""
     iso = F.when(
-        text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(text, F.lit("yyyy-MM-dd"))
+        text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(text, "yyyy-MM-dd")
     )
     serial = F.when(
         text.rlike(r"^[0-9]{1,7}$"),
