@@ -8,12 +8,19 @@ named after the raw tables.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 
 from starledger.operators.clean import clean_sales
 from starledger.operators.model import analysed_sales
+from starledger.session import run_dir
 from starledger.sources.tables import SalesTables, load_tables
 
+# Materialized analysed sales, per (session, folder), while a report runs.
+_SHARED: dict[tuple[int, str], DataFrame] = {}
+
 
 def tables(spark: SparkSession, folder: str) -> SalesTables:
     return load_tables(spark, folder)
@@ -21,9 +28,34 @@ def tables(spark: SparkSession, folder: str) -> SalesTables:
 
 def analysed(spark: SparkSession, folder: str, keep_orphans: bool = False) -> DataFrame:
     """Cleaned, deduplicated, exactly id-joined and enriched sales."""
+    shared = _SHARED.get((id(spark), folder))
+    if shared is not None and not keep_orphans:
+        return shared
     return analysed_sales(load_tables(spark, folder), keep_orphans=keep_orphans)
 
 
+@contextmanager
+def shared_analysed(spark: SparkSession, folder: str) -> Iterator[DataFrame]:
+    """Within the block, every job over ``folder`` reads one written copy of the
+    analysed sales, so a report made of many jobs deduplicates the fact once.
+
+    The copy is a Parquet table under the session's shared folder; it cuts the
+    lineage, so a lost executor re-reads it instead of recomputing the
+    deduplication.
+    """
+    key = (id(spark), folder)
+    if key in _SHARED:
+        yield _SHARED[key]
+        return
+    path = run_dir(spark, "analysed")
+    analysed_sales(load_tables(spark, folder)).write.parquet(path)
+    _SHARED[key] = spark.read.parquet(path)
+    try:
+        yield _SHARED[key]
+    finally:
+        _SHARED.pop(key, None)
+
+
 def cleaned(spark: SparkSession, folder: str) -> DataFrame:
     """Cleaned, deduplicated sales before any join."""
     return clean_sales(load_tables(spark, folder).sales_orders)

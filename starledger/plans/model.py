@@ -29,6 +29,8 @@ from starledger.operators.model import (
 from starledger.plans.common import ANALYSED_SALES_SQL, CLEAN_SALES_SQL, tables
 from starledger.plans.storage import StarVersions, read_table, write_table
 from starledger.schemas import ORDER_COLUMNS
+from starledger.session import run_dir
+from starledger.sources.csv_export import export_and_check
 
 log = logging.getLogger("starledger")
 
@@ -209,3 +211,18 @@ def read_star(spark: SparkSession, version: str | None = None) -> dict[str, Data
     if v is None:
         raise FileNotFoundError("no star schema has been published")
     return {name: read_table(spark, versions.path(v, name), schema) for name, schema in schemas.STAR_TABLES.items()}
+
+
+def star_schema_csv_export(spark: SparkSession, folder: str) -> DataFrame:
+    """Export each star table as a headered CSV folder and confirm that the
+    files read back, with the declared schema, to the same rows."""
+    built = build_star(spark, folder)
+    root = run_dir(spark, "csv_export")
+    parts = [
+        export_and_check(spark, name, df, schemas.STAR_TABLES[name], f"{root}/{name}")
+        for name, df in built.items()
+    ]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
