@@ -156,7 +156,8 @@ LOWEST_MARGIN_PRODUCTS_SQL = ANALYSED_SALES_SQL + """,
 per AS (SELECT product_id, ANY_VALUE(product_name) AS product_name, CAST(SUM(line_sales) AS DECIMAL(38,4)) AS sales,
                SUM(profit) AS profit FROM analysed GROUP BY product_id HAVING SUM(line_sales) <> 0 AND SUM(profit) IS NOT NULL)
 SELECT * FROM (
-    SELECT CAST(ROW_NUMBER() OVER (ORDER BY CAST(profit AS DOUBLE) / CAST(sales AS DOUBLE), product_id) AS INTEGER) AS position,
+    SELECT CAST(ROW_NUMBER() OVER (ORDER BY ROUND(CAST(profit AS DOUBLE) / CAST(sales AS DOUBLE), 12), product_id)
+                AS INTEGER) AS position,
            product_id, product_name, sales, CAST(profit AS DOUBLE) / CAST(sales AS DOUBLE) AS margin
     FROM per
 ) WHERE position <= 8"""
