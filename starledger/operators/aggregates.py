@@ -47,12 +47,14 @@ def kpi_row(sales: DataFrame) -> DataFrame:
     """Headline measures of a slice of analysed sales, in one row.
 
     Sums are 0 and ratios null on an empty slice; ratios are doubles and
-    never infinite.
+    never infinite. The analysed sales hold one row per order id, so the
+    distinct order count is the row count, and only customers and
+    locations need distinct counts.
     """
     agg = sales.agg(
         money_sum("line_sales").alias("total_sales"),
         money_sum("total_cost").alias("total_cost"),
-        F.count_distinct("order_id").alias("total_orders"),
+        F.count(F.lit(1)).alias("total_orders"),
         F.coalesce(F.sum("quantity"), F.lit(0)).cast("bigint").alias("total_quantity"),
         F.count_distinct("customer_id").alias("active_customers"),
         F.count_distinct("location_id").alias("locations_sold_in"),

@@ -60,7 +60,8 @@ def kpi_summary_keep_orphans(spark: SparkSession, folder: str) -> DataFrame:
         F.coalesce(F.sum(F.when(F.col("orphan"), F.col("line_sales"))), agg.zero_money())
         .cast("decimal(38,4)")
         .alias("orphan_product_sales"),
-        F.count_distinct("order_id").alias("total_orders"),
+        # One row per order id (products are unique), so orders = rows.
+        F.count(F.lit(1)).alias("total_orders"),
     )
     return out.select(
         "total_sales",

@@ -222,7 +222,8 @@ def last_n_days_measures(spark: SparkSession, folder: str) -> DataFrame:
     """Sales, profit and orders over the last 7 to 360 days of data.
 
     One conditional aggregate computes every window in a single pass; the
-    result is then stacked into one row per window.
+    result is then stacked into one row per window. The analysed sales hold
+    one row per order id, so orders are counted as rows.
     """
     a = analysed(spark, folder)
     last = a.agg(F.max("order_date").alias("_l"))
@@ -233,7 +234,7 @@ def last_n_days_measures(spark: SparkSession, folder: str) -> DataFrame:
         cols += [
             F.coalesce(F.sum(F.when(inside, F.col("line_sales"))), agg.zero_money()).alias(f"s{n}"),
             F.coalesce(F.sum(F.when(inside, F.col("profit"))), agg.zero_money()).alias(f"p{n}"),
-            F.count_distinct(F.when(inside, F.col("order_id"))).alias(f"o{n}"),
+            F.count_if(inside).alias(f"o{n}"),
         ]
     wide = aged.agg(*cols)
     rows = F.array(*[

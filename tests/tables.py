@@ -42,7 +42,10 @@ DEFAULTS = {
                    "latitude": 1.0, "longitude": 2.0, "population": 1000, "households": 400, "median_income": 50000}],
     "customers": [{"customer_id": "C1", "customer_name": "Ann"}],
     "salespeople": [{"salesperson_id": "S1", "salesperson_name": "Sam"}],
-    "budget_sheet": [{"location_id": "L1", "name": "Town", "revenue": D("1200"), "month": m, "month_number": i + 1,
+    # Two blocks side by side: the annual budget of L1 (other ids in the
+    # block are unknown locations) and the twelve monthly weights.
+    "budget_sheet": [{"location_id": "L1" if i == 0 else f"LB{i}", "name": "Town", "revenue": D("1200"),
+                      "month": m, "month_number": i + 1,
                       "monthly_allocation": D("0.083333") if i < 11 else D("0.083337")}
                      for i, m in enumerate(["Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct",
                                             "Nov", "Dec"])],
