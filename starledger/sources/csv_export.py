@@ -25,7 +25,10 @@ CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
-READ_OPTIONS = {**CSV_OPTIONS, "multiLine": "true", "mode": "FAILFAST", "emptyValue": ""}
+# On read, a quoted empty field would otherwise become null like an
+# unquoted one; it is read as a private-use marker and turned back into "".
+EMPTY_MARKER = "\ue000"
+READ_OPTIONS = {**CSV_OPTIONS, "multiLine": "true", "mode": "FAILFAST", "emptyValue": EMPTY_MARKER}
 
 
 def write_csv(df: DataFrame, path: str) -> None:
@@ -33,7 +36,12 @@ def write_csv(df: DataFrame, path: str) -> None:
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    return spark.read.schema(schema).options(**READ_OPTIONS).csv(path)
+    raw = spark.read.schema(schema).options(**READ_OPTIONS).csv(path)
+    return raw.select(*[
+        F.when(F.col(f.name) == EMPTY_MARKER, F.lit("")).otherwise(F.col(f.name)).alias(f.name)
+        if isinstance(f.dataType, T.StringType) else F.col(f.name)
+        for f in schema.fields
+    ])
 
 
 def same_rows(a: DataFrame, b: DataFrame) -> DataFrame:
