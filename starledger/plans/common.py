@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from starledger.operators.clean import clean_sales
 from starledger.operators.model import analysed_sales
 from starledger.session import run_dir
-from starledger.sources.tables import SalesTables, load_tables
+from starledger.sources.tables import SalesTables, files_version, load_tables, shared_handle
 
 # Materialized analysed sales, per (session, folder), while a report runs.
 _SHARED: dict[tuple[int, str], DataFrame] = {}
@@ -31,7 +31,14 @@ def analysed(spark: SparkSession, folder: str, keep_orphans: bool = False) -> Da
     shared = _SHARED.get((id(spark), folder))
     if shared is not None and not keep_orphans:
         return shared
-    return analysed_sales(load_tables(spark, folder), keep_orphans=keep_orphans)
+    version = tuple(
+        files_version(f"{folder.rstrip('/')}/{name}.parquet")
+        for name in ("sales_orders", "products", "locations", "customers", "salespeople")
+    )
+    return shared_handle(
+        spark, ("analysed", folder, keep_orphans), None if None in version else version,
+        lambda: analysed_sales(load_tables(spark, folder), keep_orphans=keep_orphans),
+    )
 
 
 @contextmanager

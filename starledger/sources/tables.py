@@ -7,17 +7,53 @@ instead of being re-inferred.
 
 from __future__ import annotations
 
+import os
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from starledger import schemas
+from starledger.session import local_path
+
+# Lazy table handles already built in this process. A DataFrame is an
+# immutable plan, so jobs over the same files can share one; the key holds
+# the files' modification times, so a rewritten table is read afresh.
+_HANDLES: dict[tuple, DataFrame] = {}
+
+
+def files_version(path: str) -> tuple | None:
+    """Modification times of the files under a local path; None when the
+    path is remote or missing (such reads are not shared)."""
+    local = local_path(path)
+    if local is None or not os.path.exists(local):
+        return None
+    if os.path.isfile(local):
+        return (os.stat(local).st_mtime_ns,)
+    stamps = []
+    for root, _dirs, files in os.walk(local):
+        stamps.extend((os.path.join(root, f), os.stat(os.path.join(root, f)).st_mtime_ns) for f in files)
+    return tuple(sorted(stamps))
+
+
+def shared_handle(spark: SparkSession, key: tuple, version: tuple | None, build) -> DataFrame:
+    """The DataFrame ``build()`` returns, built once per session, key and version."""
+    if version is None:
+        return build()
+    full = (id(spark), *key, version)
+    if full not in _HANDLES:
+        if len(_HANDLES) > 256:
+            _HANDLES.clear()
+        _HANDLES[full] = build()
+    return _HANDLES[full]
 
 
 def read_raw(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One raw table, read with its declared schema."""
-    schema = schemas.RAW_TABLES[name]
-    return spark.read.schema(schema).parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    path = f"{folder.rstrip('/')}/{name}.parquet"
+    return shared_handle(
+        spark, ("raw", path), files_version(path),
+        lambda: spark.read.schema(schemas.RAW_TABLES[name]).parquet(path),
+    )
 
 
 @dataclass(frozen=True)

@@ -113,12 +113,26 @@ class OrderLog:
         seen.unionByName(batch_files).distinct().write.mode("overwrite").parquet(
             f"{self.files_dir}/batch={batch_id}"
         )
-        seen_list = seen.agg(F.collect_list("file").alias("_seen"))
-        flagged = now.crossJoin(F.broadcast(seen_list)).select(
-            "order_id",
-            "first",
-            F.arrays_overlap("files", "_seen").alias("_existed"),
-            F.array_contains("_seen", F.col("first._file")).alias("_first_seen"),
+        # Membership tests are joins against the seen files (one row per
+        # arrival file), so nothing that grows with the stream is gathered.
+        seen_marked = seen.select(F.col("file").alias("_f"), F.lit(True).alias("_hit"))
+        existed = (
+            now.select("order_id", F.explode("files").alias("_f"))
+            .join(seen_marked, "_f", "left_semi")
+            .select("order_id")
+            .distinct()
+            .withColumn("_existed", F.lit(True))
+        )
+        flagged = (
+            now.select("order_id", "first", F.col("first._file").alias("_f"))
+            .join(seen_marked, "_f", "left")
+            .join(existed, "order_id", "left")
+            .select(
+                "order_id",
+                "first",
+                F.coalesce("_existed", F.lit(False)).alias("_existed"),
+                F.coalesce("_hit", F.lit(False)).alias("_first_seen"),
+            )
         )
         added = flagged.where(~F.col("_existed") | ~F.col("_first_seen")).select("order_id", "first")
         changed = flagged.where(F.col("_existed") & ~F.col("_first_seen")).select("order_id")
