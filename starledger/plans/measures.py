@@ -473,6 +473,18 @@ def entity_profile(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+ENTITY_PROFILE_SQL = ANALYSED_SALES_SQL + """,
+m AS (SELECT product_id, strftime(order_date, '%Y-%m') AS year_month, CAST(SUM(line_sales) AS DECIMAL(38,4)) AS sales
+      FROM analysed GROUP BY 1, 2),
+series AS (SELECT product_id, LIST({'year_month': year_month, 'sales': sales} ORDER BY year_month) AS monthly
+           FROM m GROUP BY product_id),
+t AS (SELECT product_id, CAST(SUM(line_sales) AS DECIMAL(38,4)) AS sales, CAST(SUM(profit) AS DECIMAL(38,4)) AS profit,
+             COUNT(DISTINCT order_id) AS orders FROM analysed GROUP BY product_id)
+SELECT t.product_id, p.product_name, t.sales, t.profit,
+       CAST(t.profit AS DOUBLE) / NULLIF(CAST(t.sales AS DOUBLE), 0) AS margin, t.orders, series.monthly
+FROM t JOIN series ON series.product_id = t.product_id LEFT JOIN products p ON p.product_id = t.product_id"""
+
+
 def territory_table(spark: SparkSession, folder: str) -> DataFrame:
     """Per location: coordinates, population, sales measures, share, rank and
     sales per thousand residents."""

@@ -204,6 +204,24 @@ def star_schema_build(spark: SparkSession, folder: str) -> DataFrame:
     return result
 
 
+STAR_SCHEMA_BUILD_SQL = CLEAN_SALES_SQL + """,
+cal_bounds AS (SELECT CAST(date_trunc('year', MIN(order_date)) AS DATE) AS first, MAX(order_date) AS last
+               FROM clean_sales),
+cal_months AS (SELECT year(d) AS y, month(d) AS m FROM cal_bounds,
+               generate_series(CAST(first AS TIMESTAMP), CAST(last AS TIMESTAMP), INTERVAL 1 DAY) AS t(d) GROUP BY 1, 2),
+annual AS (SELECT location_id FROM budget_sheet WHERE location_id IN (SELECT location_id FROM locations)),
+season AS (SELECT month_number FROM budget_sheet WHERE month_number IS NOT NULL)
+SELECT 'fact_sales' AS table_name, (SELECT COUNT(*) FROM clean_sales) AS row_count
+UNION ALL SELECT 'dim_product', (SELECT COUNT(*) FROM products)
+UNION ALL SELECT 'dim_location', (SELECT COUNT(*) FROM locations)
+UNION ALL SELECT 'dim_customer', (SELECT COUNT(DISTINCT customer_id) FROM customers)
+UNION ALL SELECT 'dim_salesperson', (SELECT COUNT(*) FROM salespeople)
+UNION ALL SELECT 'dim_date', (SELECT last - first + 1 FROM cal_bounds)
+UNION ALL SELECT 'budget_annual', (SELECT COUNT(*) FROM annual)
+UNION ALL SELECT 'budget_season', (SELECT COUNT(*) FROM season)
+UNION ALL SELECT 'fact_budget', (SELECT COUNT(*) FROM annual, cal_months JOIN season ON season.month_number = cal_months.m)"""
+
+
 def read_star(spark: SparkSession, version: str | None = None) -> dict[str, DataFrame]:
     """The published (or a given) version of the star schema."""
     versions = StarVersions(spark)
