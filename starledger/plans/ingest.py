@@ -1,8 +1,8 @@
 """Ingesting raw branch workbooks: header promotion, typing and quarantine.
 
 The typed rows are written once to a run folder (cutting the lineage of the
-parse); valid rows are then published to the sales staging table and invalid
-rows, with their raw cells, to the quarantine table. Sheets whose header is
+parse); valid rows are then published as a new version of the sales staging
+table and invalid rows, with their raw cells, of the quarantine table. Sheets whose header is
 not the standard one are reported; columns are mapped by header name, so
 they still type correctly.
 """
@@ -16,23 +16,25 @@ from pyspark.sql import functions as F
 
 from starledger.operators.quality import sheet_headers
 from starledger.plans.common import tables
+from starledger.plans.storage import VersionedTable
 from starledger.session import output_dir, run_dir
 from starledger.sources.workbook import TYPED_COLUMNS, typed_rows
 
 log = logging.getLogger("starledger")
 
 
-def ingest_workbooks(spark: SparkSession, sheet_rows: DataFrame, staging_path: str, quarantine_path: str,
+def ingest_workbooks(spark: SparkSession, sheet_rows: DataFrame, staging_root: str, quarantine_root: str,
                      scratch_path: str) -> DataFrame:
-    """Type every data row, publish valid rows to staging and invalid rows to
-    quarantine; return all typed rows."""
+    """Type every data row, publish valid rows as a new version of the
+    staging table and invalid rows (with their cells) as a new version of
+    the quarantine table; return all typed rows."""
     mismatched = sheet_headers(sheet_rows).where(~F.col("matches_standard")).select("source_file", "sheet")
     for row in mismatched.limit(1000).collect():
         log.warning("sheet %s / %s has a non-standard header; columns mapped by name", row[0], row[1])
-    typed_rows(sheet_rows).write.mode("overwrite").parquet(scratch_path)
+    typed_rows(sheet_rows).write.parquet(scratch_path)
     typed = spark.read.parquet(scratch_path)
-    typed.where("is_valid").select(*TYPED_COLUMNS[:-1]).write.mode("overwrite").parquet(staging_path)
-    typed.where("NOT is_valid").write.mode("overwrite").parquet(quarantine_path)
+    VersionedTable(spark, staging_root).write(typed.where("is_valid").select(*TYPED_COLUMNS[:-1]))
+    VersionedTable(spark, quarantine_root).write(typed.where("NOT is_valid"))
     return typed.select(*TYPED_COLUMNS)
 
 
@@ -41,8 +43,8 @@ def workbook_sales_ingest(spark: SparkSession, folder: str) -> DataFrame:
     return ingest_workbooks(
         spark,
         tables(spark, folder).sheet_rows,
-        staging_path=output_dir(spark, "tables", "sales_staging"),
-        quarantine_path=output_dir(spark, "quarantine", "workbook_rows"),
+        staging_root=output_dir(spark, "tables", "sales_staging"),
+        quarantine_root=output_dir(spark, "quarantine", "workbook_rows"),
         scratch_path=run_dir(spark, "workbook_typed"),
     )
 

@@ -170,11 +170,11 @@ def build_star(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
 
     def put(name: str, df: DataFrame, partition_by: tuple[str, ...] = ()) -> DataFrame:
         out[name] = write_table(
-            spark, name, df, schemas.STAR_TABLES[name], partition_by=partition_by, path=versions.path(v, name)
+            spark, name, df, schemas.STAR_TABLES[name], partition_by=partition_by, path=versions.table_path(v, name)
         )
         return out[name]
 
-    fact = build_fact(spark, t.sales_orders, path=versions.path(v, "fact_sales"))
+    fact = build_fact(spark, t.sales_orders, path=versions.table_path(v, "fact_sales"))
     out["fact_sales"] = fact
     put("dim_product", dim_product(t.products))
     locations = put("dim_location", dim_location(t.locations))
@@ -228,7 +228,7 @@ def read_star(spark: SparkSession, version: str | None = None) -> dict[str, Data
     v = version or versions.current()
     if v is None:
         raise FileNotFoundError("no star schema has been published")
-    return {name: read_table(spark, versions.path(v, name), schema) for name, schema in schemas.STAR_TABLES.items()}
+    return {name: read_table(spark, versions.table_path(v, name), schema) for name, schema in schemas.STAR_TABLES.items()}
 
 
 def star_schema_csv_export(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,8 +1,8 @@
 """Data-quality jobs: sheet headers, row counts, integrity and orphan checks.
 
 Checks that set rows aside (unknown budget locations, orphan sales) also
-write them to a quarantine table under the session's shared folder, replacing
-the previous run's table.
+publish them as a new version of a quarantine table under the session's
+shared folder.
 """
 
 from __future__ import annotations
@@ -16,13 +16,13 @@ from starledger.operators.clean import clean_sales, row_counts
 from starledger.operators.timeseries import date_bounds
 from starledger.plans.common import CLEAN_SALES_SQL, tables
 from starledger.schemas import ORDER_COLUMNS
+from starledger.plans.storage import VersionedTable
 from starledger.session import output_dir
 
 
 def write_quarantine(spark: SparkSession, name: str, rows: DataFrame) -> DataFrame:
-    """Replace the quarantine table ``name`` with ``rows`` and read it back."""
-    path = output_dir(spark, "quarantine", name)
-    rows.write.mode("overwrite").parquet(path)
+    """Publish ``rows`` as the new version of quarantine table ``name`` and read it back."""
+    path = VersionedTable(spark, output_dir(spark, "quarantine", name)).write(rows)
     return spark.read.parquet(path)
 
 

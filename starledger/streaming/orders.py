@@ -11,7 +11,7 @@ The per-order state is a streaming aggregation, all on the JVM:
 files the order appeared in. In update mode each micro-batch emits the
 orders it touched. Each batch then
 
-1. writes those orders' current first rows to ``changes/batch=<id>``,
+1. writes those orders' current first rows to the change log,
 2. adds this batch's files to the ``seen_files`` list,
 3. derives signed changes to the counted orders: an order none of whose
    files was seen before is new (+1); an order seen before whose first row
@@ -22,10 +22,13 @@ orders it touched. Each batch then
 With rows arriving in load order the middle case does not occur, so a batch
 costs work proportional to the batch, not to the stream.
 
-Exactly-once output: every write of batch ``id`` goes to folders named by
-``id`` and replaces them, so a batch replayed after a failure rewrites the
-same data; Spark's checkpoint commits the batch, and its state, only after
-the writes. A restart resumes after the last committed batch.
+Exactly-once output: every write of batch ``id`` goes to a new folder
+``batch=<id>/attempt=<version>``. A batch replayed after a failure
+recomputes the same data from the same offsets and state; readers take one
+attempt per batch (the latest), and the change-log readers are idempotent
+(min, distinct), so a replay never double counts and nothing is deleted.
+Spark's checkpoint commits the batch, and its state, only after the writes;
+a restart resumes after the last committed batch.
 
 For large streams, set ``spark.sql.streaming.stateStore.providerClass`` to
 the RocksDB provider so per-order state lives off the JVM heap.
@@ -40,6 +43,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starledger import schemas
+from starledger.plans.storage import new_version
 from starledger.schemas import ORDER_COLUMNS
 
 # The ordering that picks an order's first row.
@@ -82,6 +86,14 @@ def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
         return spark.createDataFrame([], schema)
 
 
+def latest_attempt(rows: DataFrame) -> DataFrame:
+    """The rows of the latest attempt of the highest batch."""
+    top = rows.agg(F.max(F.struct("batch", "attempt")).alias("_top"))
+    return rows.join(
+        F.broadcast(top), (F.col("batch") == F.col("_top.batch")) & (F.col("attempt") == F.col("_top.attempt"))
+    )
+
+
 class OrderLog:
     """Change log of first rows and the list of arrival files already seen."""
 
@@ -93,26 +105,23 @@ class OrderLog:
 
     def changes(self) -> DataFrame:
         """Every logged first row, with the batch that logged it."""
-        return _read_or_empty(self.spark, self.changes_dir, "order_id string, first " + _FIRST_DDL + ", batch long")
+        return _read_or_empty(
+            self.spark, self.changes_dir, "order_id string, first " + _FIRST_DDL + ", batch long, attempt string"
+        )
 
     def seen_files(self, before: int) -> DataFrame:
-        seen = _read_or_empty(self.spark, self.files_dir, "file string, batch long")
-        prior = seen.where(F.col("batch") < before)
-        top = prior.agg(F.max("batch").alias("_top"))
-        return prior.join(F.broadcast(top), F.col("batch") == F.col("_top")).select("file")
+        seen = _read_or_empty(self.spark, self.files_dir, "file string, batch long, attempt string")
+        return latest_attempt(seen.where(F.col("batch") < before)).select("file")
 
     def record(self, touched: DataFrame, batch_id: int) -> DataFrame:
         """Write this batch's touched orders and seen files; return the signed
         changes to the counted orders."""
-        touched.select("order_id", "first", "files").write.mode("overwrite").parquet(
-            f"{self.changes_dir}/batch={batch_id}"
-        )
-        now = self.spark.read.parquet(f"{self.changes_dir}/batch={batch_id}")
+        attempt = f"batch={batch_id}/attempt={new_version()}"
+        touched.select("order_id", "first", "files").write.parquet(f"{self.changes_dir}/{attempt}")
+        now = self.spark.read.parquet(f"{self.changes_dir}/{attempt}")
         seen = self.seen_files(batch_id)
         batch_files = now.select(F.explode("files").alias("file"))
-        seen.unionByName(batch_files).distinct().write.mode("overwrite").parquet(
-            f"{self.files_dir}/batch={batch_id}"
-        )
+        seen.unionByName(batch_files).distinct().write.parquet(f"{self.files_dir}/{attempt}")
         # Membership tests are joins against the seen files (one row per
         # arrival file), so nothing that grows with the stream is gathered.
         seen_marked = seen.select(F.col("file").alias("_f"), F.lit(True).alias("_hit"))
@@ -176,13 +185,12 @@ class SnapshotTable:
 
     def before(self, batch_id: int | None) -> DataFrame:
         """The table as of the last batch before ``batch_id`` (or the last one)."""
-        all_batches = _read_or_empty(self.spark, self.root, self.schema + ", batch long")
+        all_batches = _read_or_empty(self.spark, self.root, self.schema + ", batch long, attempt string")
         prior = all_batches if batch_id is None else all_batches.where(F.col("batch") < batch_id)
-        top = prior.agg(F.max("batch").alias("_top"))
-        return prior.join(F.broadcast(top), F.col("batch") == F.col("_top")).select(*self._columns())
+        return latest_attempt(prior).select(*self._columns())
 
     def write(self, batch_id: int, df: DataFrame) -> None:
-        df.write.mode("overwrite").parquet(f"{self.root}/batch={batch_id}")
+        df.write.parquet(f"{self.root}/batch={batch_id}/attempt={new_version()}")
 
 
 def run_to_end(

@@ -12,6 +12,7 @@ import pytest
 
 from starledger import schemas
 from starledger.plans import ingest, measures, rankings
+from starledger.plans.storage import VersionedTable
 from starledger.sources.csv_export import export_and_check
 from starledger.sources.workbook import typed_rows
 from tests.oracle import duck_rows
@@ -59,8 +60,8 @@ def test_ingest_publishes_valid_rows_and_quarantines_the_rest(spark, data_dir, s
         f"{scratch_dir}/quarantine", f"{scratch_dir}/typed",
     )
     total = rows.count()
-    valid = spark.read.parquet(f"{scratch_dir}/staging").count()
-    invalid = spark.read.parquet(f"{scratch_dir}/quarantine")
+    valid = VersionedTable(spark, f"{scratch_dir}/staging").read().count()
+    invalid = VersionedTable(spark, f"{scratch_dir}/quarantine").read()
     assert valid + invalid.count() == total
     assert "cells" in invalid.columns
 
