@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from starledger import schemas
@@ -27,48 +27,65 @@ from starledger.operators.model import (
     enrich_sales,
 )
 from starledger.plans.common import ANALYSED_SALES_SQL, CLEAN_SALES_SQL, tables
-from starledger.plans.storage import StarVersions, read_table, write_table
+from starledger.plans.storage import StarVersions, VersionedTable, new_version, read_table, write_table
 from starledger.schemas import ORDER_COLUMNS
-from starledger.session import run_dir
+from starledger.session import output_dir, run_dir
 from starledger.sources.csv_export import export_and_check
 
 log = logging.getLogger("starledger")
 
 
-def sheet_profile(sales_orders: DataFrame) -> DataFrame:
-    """Per sheet: rows, complete rows and the business columns it fills.
+def sheet_columns_observed(sales_orders: DataFrame, name: str) -> tuple[DataFrame, Observation]:
+    """Attach row counts and per-sheet filled columns to ``sales_orders`` as
+    observed metrics, computed during whatever job first runs it.
 
-    One aggregate pass gives both the row counts to log and the column check:
-    every yearly sheet must fill the same business columns.
+    The filled-column patterns are collected as (sheet, pattern) pairs; there
+    are at most 256 patterns per sheet name, whatever the row count.
     """
+    observation = Observation(name)
     complete = " AND ".join(f"`{c}` IS NOT NULL" for c in ORDER_COLUMNS)
-    return sales_orders.groupBy("sheet").agg(
+    pattern = F.array_compact(F.array(*[F.when(F.col(c).isNotNull(), F.lit(c)) for c in ORDER_COLUMNS]))
+    observed = sales_orders.observe(
+        observation,
         F.count(F.lit(1)).alias("rows"),
         F.expr(f"count_if({complete})").alias("complete_rows"),
-        F.array_compact(F.array(*[F.when(F.count(c) > 0, F.lit(c)) for c in ORDER_COLUMNS])).alias("columns"),
+        F.collect_set(F.struct(F.col("sheet"), pattern.alias("columns"))).alias("patterns"),
     )
+    return observed, observation
 
 
-def check_sheets(sales_orders: DataFrame) -> tuple[int, int]:
-    """Raise unless every sheet fills the same column list; return (rows, complete rows)."""
-    profile = sheet_profile(sales_orders).collect()
-    column_lists = {tuple(r["columns"]) for r in profile}
+def check_sheet_columns(patterns: list) -> None:
+    """Raise unless every sheet fills the same business columns."""
+    filled: dict[str, set] = {}
+    for p in patterns:
+        filled.setdefault(p["sheet"], set()).update(p["columns"])
+    column_lists = {tuple(c for c in ORDER_COLUMNS if c in cols) for cols in filled.values()}
     if len(column_lists) > 1:
         raise SchemaMismatchError(f"yearly sheets differ in their columns: {sorted(column_lists)}")
-    rows = sum(r["rows"] for r in profile)
-    complete = sum(r["complete_rows"] for r in profile)
-    return rows, complete
 
 
 def build_fact(spark: SparkSession, sales_orders: DataFrame, path: str | None = None) -> DataFrame:
-    """Clean, write partitioned by order year, log counts, return the written fact."""
-    rows, complete = check_sheets(sales_orders)
-    fact = clean_sales(sales_orders).withColumn("year", F.year("order_date"))
-    written = write_table(spark, "fact_sales", fact, schemas.FACT_SALES, partition_by=("year",), path=path)
+    """Clean and write the fact partitioned by order year; check the sheets
+    and log the row counts from metrics observed during that same write, so
+    the raw sales are scanned once. The table is published only if the
+    check passes."""
+    observed, metrics = sheet_columns_observed(sales_orders, f"sales_sheets_{new_version()}")
+    fact = clean_sales(observed).withColumn("year", F.year("order_date"))
+    schema = schemas.FACT_SALES
+    out = fact.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields], "year")
+    table = VersionedTable(spark, output_dir(spark, "tables", "fact_sales")) if path is None else None
+    version = new_version()
+    target = table.path(version) if table is not None else path
+    out.write.partitionBy("year").parquet(target)
+    got = metrics.get
+    check_sheet_columns(got["patterns"])
+    if table is not None:
+        table.publish(version)
+    written = read_table(spark, target, schema)
     clean_rows = written.count()
     log.info(
         "sales rows: %d raw, %d complete, %d clean orders (%d duplicates removed)",
-        rows, complete, clean_rows, complete - clean_rows,
+        got["rows"], got["complete_rows"], clean_rows, got["complete_rows"] - clean_rows,
     )
     return written
 

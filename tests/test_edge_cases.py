@@ -234,3 +234,18 @@ def test_sheet_columns_must_match(spark, scratch_dir):
     b = spark.createDataFrame([("x", "1")], "product_id string, order_id string")
     with pytest.raises(SchemaMismatchError):
         require_same_columns([a, b])
+
+
+def test_fact_build_fails_when_a_sheet_lacks_a_column(spark, scratch_dir):
+    from starledger.operators.clean import SchemaMismatchError
+    from starledger.plans.storage import VersionedTable
+    from starledger.session import output_dir
+
+    sales = [sale("O1", "2022-01-05"), sale("O2", "2023-01-05", price=None), sale("O3", "2023-01-06", price=None)]
+    folder = write_tables(spark, scratch_dir, sales)
+    before = VersionedTable(spark, output_dir(spark, "tables", "fact_sales")).current()
+    with pytest.raises(SchemaMismatchError):
+        model.sales_fact_build(spark, folder)
+    assert VersionedTable(spark, output_dir(spark, "tables", "fact_sales")).current() == before
+    good = write_tables(spark, scratch_dir + "/ok", [sale("O1", "2022-01-05"), sale("O2", "2023-01-05")])
+    assert model.sales_fact_build(spark, good).count() == 2
