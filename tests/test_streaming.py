@@ -9,7 +9,6 @@ import os
 import shutil
 from decimal import Decimal
 
-from pyspark.sql import functions as F
 
 from starledger import schemas
 from starledger.streaming import jobs
