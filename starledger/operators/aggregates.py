@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starledger.functions.numbers import ratio
+from starledger.operators.ranking import dense_rank_desc
 
 
 def zero_money() -> Column:
@@ -100,28 +101,32 @@ def with_share(grouped: DataFrame, value: str = "sales", total_of: DataFrame | N
     return grouped.crossJoin(F.broadcast(total)).withColumn(name, ratio(value, "_total")).drop("_total")
 
 
-def with_dense_rank(df: DataFrame, value: str, name: str) -> DataFrame:
+def with_dense_rank(df: DataFrame, value: str, name: str, calendar_bounded: bool = False) -> DataFrame:
     """Dense rank by ``value`` descending: ties share a rank, no gaps.
 
-    The ordering is global, so it runs in one task: use it on aggregated
-    rows of a bounded dimension (products, locations, salespeople, years),
-    never on the fact.
+    By default distributed over range partitions of the distinct values, so
+    it works for dimensions of any size (products, customers). Rows keyed by
+    calendar periods (years) are bounded by the calendar, and a one-task
+    window over them is cheaper.
     """
-    w = Window.orderBy(F.col(value).desc())
-    return df.withColumn(name, F.dense_rank().over(w).cast("int"))
+    if calendar_bounded:
+        return df.withColumn(name, F.dense_rank().over(Window.orderBy(F.col(value).desc())).cast("int"))
+    return dense_rank_desc(df, value, name)
 
 
-def sales_by(sales: DataFrame, keys: Sequence[str], attributes: DataFrame | None = None) -> DataFrame:
+def sales_by(sales: DataFrame, keys: Sequence[str], attributes: DataFrame | None = None,
+             calendar_bounded: bool = False) -> DataFrame:
     """Sales, profit, quantity, orders, margin, share and dense sales rank per key.
 
     Grouping is by id; names are attached afterwards from ``attributes``
-    (joined on the keys), so members sharing a name stay apart.
+    (joined on the keys), so members sharing a name stay apart. Set
+    ``calendar_bounded`` when the keys are calendar periods.
     """
     grouped = group_measures(sales, keys)
     if attributes is not None:
         grouped = grouped.join(attributes, list(keys), "left")
     out = with_share(grouped).withColumn("margin", ratio("profit", "sales"))
-    return with_dense_rank(out, "sales", "sales_rank")
+    return with_dense_rank(out, "sales", "sales_rank", calendar_bounded)
 
 
 def period_series(sales: DataFrame) -> DataFrame:

@@ -3,6 +3,9 @@
 Top-k is ``orderBy(...).limit(n)``, which Spark runs as a per-task top-k
 followed by a merge of at most ``n`` rows per task, so it scales to any
 number of members. Positions are numbered on those ``n`` rows only.
+Ranks and running sums over all members use ``ordered_prefix``: range
+partitions with per-partition offsets, never a window over every member in
+one task.
 """
 
 from __future__ import annotations
@@ -51,19 +54,60 @@ def top_n_by_metrics(df: DataFrame, key: str, metrics: dict[str, int], attribute
     return out
 
 
-def running_share(df: DataFrame, value: str, key: str) -> DataFrame:
-    """Pareto steps: position by value descending (ties by key) and the
-    cumulative share of the total, one step per row.
+def ordered_prefix(df: DataFrame, order: Sequence[Column], value: str, partitions: int | None = None) -> DataFrame:
+    """Add ``_pos`` (1-based place in ``order``) and ``_cum`` (running sum of
+    ``value`` up to and including the row), for an order without ties.
 
-    The cumulative sum is a window over the aggregated members, kept in
-    decimal so it ends exactly at the total.
+    Distributed: rows are range-partitioned by ``order`` (a large group of
+    equal values is split across partitions by the later order columns),
+    numbered and summed within each partition, and shifted by the counts and
+    sums of the partitions before it. The offsets table has one row per
+    partition, so its broadcast is bounded by the partition count.
     """
-    order = _order(value, key, True)
-    w = Window.orderBy(*order)
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = df.repartitionByRange(n, *order).withColumn("_pid", F.spark_partition_id())
+    stats = ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_pn"), F.sum(value).alias("_ps"))
+    before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = stats.select(
+        "_pid",
+        F.coalesce(F.sum("_pn").over(before), F.lit(0)).alias("_off_n"),
+        F.sum("_ps").over(before).alias("_off_s"),
+    )
+    local = Window.partitionBy("_pid").orderBy(*order)
+    numbered = ranged.withColumn("_i", F.row_number().over(local)).withColumn(
+        "_c", F.sum(value).over(local.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    )
+    return (
+        numbered.join(F.broadcast(offsets), "_pid")
+        .withColumn("_pos", (F.col("_off_n") + F.col("_i")).cast("int"))
+        .withColumn("_cum", F.when(F.col("_off_s").isNull(), F.col("_c")).otherwise(F.col("_off_s") + F.col("_c")))
+        .drop("_pid", "_i", "_c", "_off_n", "_off_s")
+    )
+
+
+def dense_rank_desc(df: DataFrame, value: str, name: str) -> DataFrame:
+    """Dense rank by ``value`` descending (ties share a rank, no gaps; nulls
+    rank last), computed over the distinct values with ``ordered_prefix`` so
+    no single task orders all members."""
+    distinct = df.select(F.col(value).alias("_v")).where(F.col("_v").isNotNull()).distinct().withColumn(
+        "_one", F.lit(1)
+    )
+    ranks = ordered_prefix(distinct, [F.col("_v").desc()], "_one").select("_v", F.col("_pos").alias("_r"))
+    count = ranks.agg(F.count(F.lit(1)).alias("_nv"))
+    joined = df.join(ranks, df[value] == ranks["_v"], "left").crossJoin(F.broadcast(count))
+    rank = F.when(F.col(value).isNull(), F.col("_nv") + 1).otherwise(F.col("_r")).cast("int")
+    return joined.withColumn(name, rank).drop("_v", "_r", "_nv")
+
+
+def running_share(df: DataFrame, value: str, key: str) -> DataFrame:
+    """Pareto steps: position by value descending (ties by key) and the
+    cumulative share of the total, one step per row, distributed with
+    ``ordered_prefix``; sums stay decimal so the last step is exactly 1."""
+    steps = ordered_prefix(df, [F.col(value).desc(), F.col(key).asc()], value)
     total = df.agg(F.sum(value).alias("_total"))
     return (
-        df.withColumn("position", F.row_number().over(w).cast("int"))
-        .withColumn("cum_value", F.sum(value).over(w.rowsBetween(Window.unboundedPreceding, 0)))
+        steps.withColumnRenamed("_pos", "position")
+        .withColumnRenamed("_cum", "cum_value")
         .crossJoin(F.broadcast(total))
         .withColumn("cum_share", ratio("cum_value", "_total"))
     )
@@ -72,16 +116,20 @@ def running_share(df: DataFrame, value: str, key: str) -> DataFrame:
 def share_at_least(df: DataFrame, value: str) -> DataFrame:
     """Share of the total held by all rows whose value is at least this row's.
 
-    Tied rows share one value. A range frame from the top down to the
-    current value includes every peer, so no self-join is needed.
+    Rows are first reduced to one per distinct value (its row count and sum),
+    so tied rows share one value and a large tie group is a single row; the
+    running sum over distinct values descending is ``ordered_prefix``.
     """
-    w = Window.orderBy(F.col(value).desc()).rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    per_value = df.groupBy(F.col(value).alias("_v")).agg(F.sum(value).alias("_vs"))
+    cum = ordered_prefix(per_value.where(F.col("_v").isNotNull()), [F.col("_v").desc()], "_vs").select(
+        "_v", F.col("_cum").alias("_at_least")
+    )
     total = df.agg(F.sum(value).alias("_total"))
     return (
-        df.withColumn("_cum", F.sum(value).over(w))
+        df.join(cum, df[value] == cum["_v"], "left")
         .crossJoin(F.broadcast(total))
-        .withColumn("cum_share", ratio("_cum", "_total"))
-        .drop("_cum", "_total")
+        .withColumn("cum_share", ratio("_at_least", "_total"))
+        .drop("_v", "_at_least", "_total")
     )
 
 

@@ -154,7 +154,7 @@ SALES_BY_DIMENSION_SQL = ANALYSED_SALES_SQL + _GROUPED_SQL.format(
 
 def sales_by_year(spark: SparkSession, folder: str) -> DataFrame:
     """Sales, profit, units, orders, margin, share and rank per calendar year."""
-    out = agg.sales_by(analysed(spark, folder), ["year"])
+    out = agg.sales_by(analysed(spark, folder), ["year"], calendar_bounded=True)
     return out.select("year", "sales", "profit", "quantity", "orders", "margin", "share", "sales_rank")
 
 
