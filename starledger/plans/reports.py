@@ -62,6 +62,29 @@ def report_titles(spark: SparkSession, folder: str, years: Iterable[int] | None
     )
 
 
+def _label_sql(expr: str, decimals: int) -> str:
+    return f"printf('%.{decimals}f', ROUND_EVEN(({expr}) * 100, {decimals})) || '%'"
+
+
+KPI_CARDS_SQL = f"""
+SELECT k.total_sales, k.gross_profit, k.gross_margin, k.total_orders, k.total_quantity, k.avg_order_value,
+       a.achievement, y.ytd_vs_prior AS ytd_growth,
+       '$' || format('{{:,}}', CAST(ROUND_EVEN(k.total_sales, 0) AS HUGEINT)) AS sales_label,
+       {_label_sql("k.gross_margin", 1)} AS margin_label,
+       CASE WHEN y.ytd_vs_prior IS NOT NULL THEN
+            CASE WHEN y.ytd_vs_prior >= 0 THEN '+' ELSE '-' END || {_label_sql("ABS(y.ytd_vs_prior)", 1)} END AS growth_label,
+       {_label_sql("a.achievement", 0)} AS achievement_label
+FROM ({measures.KPI_SUMMARY_SQL}) AS k, ({budget_jobs.BUDGET_ACHIEVEMENT_TOTAL_SQL}) AS a,
+     ({periods.YOY_SUMMARY_SQL}) AS y"""
+
+REPORT_TITLES_SQL = f"""
+SELECT 'Sales trend | ' || CASE WHEN y.n = 1 THEN CAST(y.y AS VARCHAR) ELSE 'All years' END AS title_trend,
+       'Top 10 products by sales' AS title_product,
+       'Budget achievement: ' || COALESCE({_label_sql("a.achievement", 0)}, '') AS title_budget
+FROM ({measures.ANALYSED_SALES_SQL} SELECT COUNT(DISTINCT year) AS n, MAX(year) AS y FROM analysed) AS y,
+     ({budget_jobs.BUDGET_ACHIEVEMENT_TOTAL_SQL}) AS a"""
+
+
 # ------------------------------------------------------------------ answers
 
 ANSWER_COLUMNS = ["question", "metric", "position", "label", "value"]
