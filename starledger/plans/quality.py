@@ -15,6 +15,7 @@ from starledger.operators import quality as dq
 from starledger.operators.clean import clean_sales, row_counts
 from starledger.operators.timeseries import date_bounds
 from starledger.plans.common import CLEAN_SALES_SQL, tables
+from starledger import schemas
 from starledger.schemas import ORDER_COLUMNS
 from starledger.plans.storage import VersionedTable
 from starledger.session import output_dir
@@ -193,6 +194,31 @@ def redundant_columns(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def _redundant_columns_sql(table: str, schema) -> str:
+    """Constant columns and always-equal same-typed pairs of one declared table."""
+    fields = [(f.name, f.dataType.simpleString()) for f in schema.fields]
+    checks = [
+        f"SELECT '{table}' AS table_name, '{c}' AS column_a, CAST(NULL AS VARCHAR) AS column_b, 'constant' AS kind "
+        f"FROM {table} HAVING COUNT(DISTINCT {c}) + MAX(CASE WHEN {c} IS NULL THEN 1 ELSE 0 END) <= 1"
+        for c, _ in fields
+    ]
+    for i, (a, ta) in enumerate(fields):
+        for b, tb in fields[i + 1:]:
+            if ta == tb:
+                checks.append(
+                    f"SELECT '{table}', '{a}', '{b}', 'equal' FROM {table} "
+                    f"HAVING COALESCE(BOOL_AND({a} IS NOT DISTINCT FROM {b}), true)"
+                )
+    return "\nUNION ALL\n".join(checks)
+
+
+REDUNDANT_COLUMNS_SQL = (
+    _redundant_columns_sql("products", schemas.PRODUCTS)
+    + "\nUNION ALL\n"
+    + _redundant_columns_sql("locations", schemas.LOCATIONS)
+)
+
+
 def orphan_sales_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """Clean sales whose product, location, salesperson or customer is unknown,
     written to the quarantine with the failing dimensions listed."""

@@ -249,3 +249,19 @@ def test_fact_build_fails_when_a_sheet_lacks_a_column(spark, scratch_dir):
     assert VersionedTable(spark, output_dir(spark, "tables", "fact_sales")).current() == before
     good = write_tables(spark, scratch_dir + "/ok", [sale("O1", "2022-01-05"), sale("O2", "2023-01-05")])
     assert model.sales_fact_build(spark, good).count() == 2
+
+
+def test_redundant_columns_on_tiny_masters(spark, scratch_dir):
+    products = [{"product_id": "P1", "product_name": "Gear 1", "cost": D("5"), "current_price": D("9"),
+                 "original_sale_price": D("9"), "discount": D("0"), "taxes": None}]
+    locations = [{"location_id": "L1", "city": "A", "county": "A", "population": 5, "households": 5},
+                 {"location_id": "L2", "city": "B", "county": "B", "population": 7, "households": 7}]
+    folder = write_tables(spark, scratch_dir, [sale("O1", "2022-01-05")], products=products, locations=locations)
+    found = {(r.table_name, r.column_a, r.column_b, r.kind) for r in quality.redundant_columns(spark, folder).collect()}
+    assert {("products", c, None, "constant") for c in ["product_id", "product_name", "cost", "current_price",
+                                                         "original_sale_price", "discount", "taxes"]} <= found
+    assert ("products", "current_price", "original_sale_price", "equal") in found
+    assert ("locations", "city", "county", "equal") in found
+    assert ("locations", "population", "households", "equal") in found
+    assert ("locations", "state_code", "state", "equal") in found
+    assert not any(t == "locations" and k == "constant" and c == "city" for t, c, _, k in found)
