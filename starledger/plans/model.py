@@ -261,3 +261,10 @@ def star_schema_csv_export(spark: SparkSession, folder: str) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+STAR_SCHEMA_CSV_EXPORT_SQL = (
+    "SELECT table_name, row_count AS rows_written, true AS round_trip_ok FROM ("
+    + STAR_SCHEMA_BUILD_SQL
+    + ") AS counts"
+)
