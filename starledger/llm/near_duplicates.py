@@ -22,8 +22,10 @@ from starledger.llm.words import LOWER_WORDS, RangeHash, Words, mixed, split_wor
 
 SHINGLE = 5
 SIMILARITY = 0.8
-# Texts of similarity 0.8 share one of 16 bands of 2 sketches in over 99.9 % of cases.
-BANDS, SKETCHES = 16, 2
+# A band joins three of 24 sketches: one, the next, and the fifth after it.
+# Texts of similarity 0.8 share one of the 24 in over 99 % of cases, closer ones almost always.
+BANDS, SKETCHES = 24, 3
+STEPS = (1, 5)
 LARGEST = np.uint64(0xFFFFFFFFFFFFFFFF)
 
 
@@ -60,9 +62,8 @@ def band_hashes(values: np.ndarray, before: np.ndarray, bands: int, sketches: in
         return np.zeros((0, bands), np.uint64)
     text = np.repeat(np.arange(len(starts)), sizes)
     values = numbered(values, text)
-    out = np.zeros((len(starts), bands), np.uint64)
-    factors = mixed(np.arange(1, bands * sketches + 1, dtype=np.uint64)) | np.uint64(1)
-    for k, factor in enumerate(factors):
+    sketch = np.zeros((len(starts), bands), np.uint64)
+    for k, factor in enumerate(mixed(np.arange(1, bands + 1, dtype=np.uint64)) | np.uint64(1)):
         ranks = values * factor
         ranks ^= ranks >> np.uint64(32)
         chosen = []
@@ -72,8 +73,10 @@ def band_hashes(values: np.ndarray, before: np.ndarray, bands: int, sketches: in
             at = at[np.concatenate([[True], np.diff(text[at]) > 0])]
             ranks[at] = LARGEST
             chosen.append(at)
-        sketch = mixed(values[np.minimum(*chosen)]) + values[np.maximum(*chosen)]
-        out[:, k // sketches] = mixed(out[:, k // sketches] * np.uint64(31) + sketch + np.uint64(k // sketches))
+        sketch[:, k] = mixed(values[np.minimum(*chosen)]) + values[np.maximum(*chosen)] + np.uint64(k)
+    out = sketch
+    for step in STEPS[: sketches - 1]:
+        out = mixed(out * np.uint64(31) + np.roll(sketch, -step, axis=1))
     return out
 
 
@@ -157,44 +160,34 @@ def verify(pairs: DataFrame, texts: DataFrame, key: str, text: str, least: float
     return map_slices(joined.select("a", "b", "text_a", "text_b"), work, f"a {kind}, b {kind}, similar boolean")
 
 
-def leaders(entries: DataFrame, open_entries: DataFrame) -> DataFrame:
-    """Per bucket the open text that shares the most buckets with others, and
-    every other text of the bucket to compare with it."""
-    leader = open_entries.groupBy("bucket").agg(
-        F.max(F.struct("weight", "order", "id")).alias("top")).select("bucket", F.col("top.id").alias("b"))
-    return entries.join(leader, "bucket").where(F.col("id") != F.col("b")).select(
-        "bucket", F.col("id").alias("a"), "b")
+def candidate_pairs(unique: DataFrame, key: str) -> DataFrame:
+    """Pairs (``a``, ``b``) of different texts to compare.
 
+    Of the texts that share a band, the one that shares most bands with others
+    is compared with each of them. The same happens among those of them that
+    share the next band too, so that like texts still meet where a band holds
+    unlike ones. A band costs two comparisons a text, never all pairs.
+    """
+    following = F.concat(F.slice("bands", 2, BANDS), F.slice("bands", 1, 1))
+    entries = unique.select(F.col(key).alias("id"), F.explode(F.arrays_zip(
+        F.col("bands").alias("band"), following.alias("next"))).alias("at")).select("id", "at.band", "at.next")
+    shared = entries.groupBy("band").agg(F.count("*").alias("size")).where("size > 1")
+    entries = stored(entries.join(shared, "band"), "bands")
+    weights = entries.groupBy("id").agg(F.sum("size").alias("weight"))
+    entries = entries.select("id", F.explode(F.array("band", F.xxhash64("band", "next"))).alias("bucket")).join(weights, "id")
+    leader = entries.groupBy("bucket").agg(
+        F.max(F.struct("weight", F.xxhash64("id").alias("order"), "id")).alias("top")).select(
+        "bucket", F.col("top.id").alias("leader"))
+    return entries.join(leader, "bucket").where(F.col("id") != F.col("leader")).select(
+        F.least("id", "leader").alias("a"), F.greatest("id", "leader").alias("b")).distinct()
 
-def duplicate_links(unique: DataFrame, docs: DataFrame, key: str, text: str, least: float) -> DataFrame:
-    """Verified links between different texts that share a band.
 
-    In each bucket one text is compared with all others; those unlike it
-    stay open, and one of them leads the next round, until none is left.
-    So a bucket of like texts costs one comparison each, never all pairs.
-    """
-    entries = unique.select(F.col(key).alias("id"), F.explode("bands").alias("bucket"))
-    shared = entries.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
-    entries = stored(entries.join(shared, "bucket"), "buckets")
-    weights = entries.groupBy("id").agg(F.sum("size").alias("weight")).withColumn("order", -F.xxhash64("id"))
-    entries = stored(entries.select("id", "bucket").join(weights, "id"), "buckets")
-    texts = stored(docs.select(key, text).join(weights.select(F.col("id").alias(key)), key, "left_semi"), "candidates")
-    kind = docs.schema[key].dataType.simpleString()
-    seen = docs.sparkSession.createDataFrame([], f"a {kind}, b {kind}, similar boolean")
-    remaining = entries
-    while not remaining.isEmpty():
-        asked = stored(leaders(entries, remaining), "asked")
-        pairs = asked.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-        new = stored(verify(pairs.join(seen, ["a", "b"], "left_anti"), texts, key, text, least), "verified")
-        seen = seen.unionAll(new)
-        answers = asked.withColumns({"low": F.least("a", "b"), "high": F.greatest("a", "b")}).join(
-            seen.select(F.col("a").alias("low"), F.col("b").alias("high"), "similar"), ["low", "high"])
-        closed = answers.where("similar").select("bucket", F.col("a").alias("id")).unionAll(
-            asked.select("bucket", F.col("b").alias("id"))).distinct()
-        remaining = remaining.join(closed, ["bucket", "id"], "left_anti")
-        alone = remaining.groupBy("bucket").agg(F.count("*").alias("left"))
-        remaining = stored(remaining.join(alone.select("bucket"), "bucket", "left_semi"), "open")
-    return seen.where("similar").select("a", "b")
+def duplicate_links(unique: DataFrame, docs: DataFrame, key: str, text: str, least: float) -> DataFrame:
+    """Links between different texts, each candidate pair aligned once."""
+    pairs = stored(candidate_pairs(unique, key), "pairs")
+    asked = pairs.select(F.explode(F.array("a", "b")).alias(key)).distinct()
+    texts = stored(docs.select(key, text).join(asked, key, "left_semi"), "candidates")
+    return verify(pairs, texts, key, text, least).where("similar").select("a", "b")
 
 
 def group_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", least: float = SIMILARITY) -> DataFrame:
