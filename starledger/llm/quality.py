@@ -1,9 +1,10 @@
-"""A quality classifier without hand labels.
+"""A quality classifier taught by overlapping heuristics.
 
-Overlapping heuristics each call a text good, bad, or say nothing. Expectation
-maximisation over their votes estimates how accurate each of them is, which
-gives every pattern of votes a probability of being good. These probabilities
-train a linear scorer on hashed words, which then judges every document.
+Each heuristic calls a text good, bad, or says nothing. Expectation
+maximisation over their votes estimates how accurate each of them is and gives
+every pattern of votes a probability of being good; texts that people have
+judged keep that judgement. These labels train a linear scorer on hashed
+words, which then judges every document.
 """
 
 from __future__ import annotations
@@ -11,73 +12,115 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import HashingTF
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starledger.llm.common import read_table, stored
+from starledger.llm.common import map_slices, read_table
+from starledger.llm.language import held_out
+from starledger.llm.words import LOWER_WORDS, RangeHash, flat, split_words
 
 # English words of abuse; a text that uses one is not fit for training.
-ABUSE = ("asshole bastard bitch crap cretin damn disgusting dumb dumbass fool fuck fucking garbage hate idiot idiotic"
-         " imbecile jerk kill loser moron moronic pathetic retard scum shit shut slut stupid trash ugly vermin whore"
-         " worthless").split()
+ABUSE = ("asshole bastard bitch clown crap cretin dumb dumbass fuck fucking disgusting idiot idiotic imbecile jerk"
+         " loser moron moronic pathetic retard scum shit slut stupid trash vermin whore worthless").split()
 GOOD, BAD, SILENT = 1, 0, -1
+LABELLERS = ("letters", "capitals", "symbols", "spacing", "repeats", "sentences", "abuse")
 
 
 @dataclass(frozen=True)
-class Scorer:
-    """Bounds of the fit: about how many documents it sees, hashed features, passes."""
-
-    sample: int = 12_000
-    features: int = 1 << 17
-    passes: int = 40
-    regularisation: float = 1e-4
-
-
-def votes(text: Column) -> dict[str, Column]:
-    """One vote per heuristic. Calling a text good takes the absence of abuse,
-    so that flawless prose with an insult gets no praise."""
-    size = F.greatest(F.char_length(text), F.lit(1))
-    letters = F.char_length(F.regexp_replace(text, r"[^\p{L}]", ""))
-    small = F.char_length(F.regexp_replace(text, r"[^\p{Ll}]", ""))
-    spaces = F.char_length(F.regexp_replace(text, r"[^\s]", ""))
-    odd = F.char_length(F.regexp_replace(text, r"[\p{L}\p{N}\p{M}\s.,;:'’\"()?-]", ""))
-    stops = F.regexp_count(text, F.lit(r"[\p{Ll}],? |[.?!…](\s|$)"))
-    abuse = F.regexp_count(F.lower(text), F.lit(rf"\b({'|'.join(ABUSE)})\b"))
-
-    def vote(good: Column | None, bad: Column) -> Column:
-        out = F.when(bad, BAD)
-        return (out.when(good & (abuse == 0), GOOD) if good is not None else out).otherwise(SILENT)
-
-    return {
-        "letters": vote(letters > 0.7 * size, letters < 0.5 * size),
-        "small_letters": vote(small > 0.85 * letters, small < 0.5 * letters),
-        "symbols": vote(odd < 0.01 * size, odd > 0.04 * size),
-        "spacing": vote((spaces > 0.08 * size) & (spaces < 0.3 * size), (spaces < 0.04 * size) | (spaces > 0.5 * size)),
-        "sentences": vote(stops > 0.4 * spaces, stops < 0.1 * spaces),
-        "abuse": vote(None, abuse > 0),
-        "abuse_share": vote(None, abuse * 2000 > size),
-    }
-
-
-def pattern_probabilities(patterns: np.ndarray, counts: np.ndarray, rounds: int = 100) -> np.ndarray:
+class Fit:
+    """Bounds of the fit: judged and other documents sampled (about), hashed
+    features, steps, and what a document without a judgement counts."""
+
+    judged: int = 12_000
+    others: int = 4_000
+    features: int = 1 << 18
+    steps: int = 60
+    rate: float = 0.05
+    other_weight: float = 0.1
+
+
+def byte_table(test) -> np.ndarray:
+    return np.array([test(b) for b in range(256)], np.int64)
+
+
+# Every byte that starts a character beyond ASCII counts as a letter.
+CLASSES = {
+    "letters": byte_table(lambda b: chr(b).isascii() and chr(b).isalpha() or b >= 0xC0),
+    "capitals": byte_table(lambda b: 65 <= b < 91),
+    "small": byte_table(lambda b: 97 <= b < 123),
+    "spaces": byte_table(lambda b: b in b" \t\r\n"),
+    "digits": byte_table(lambda b: 48 <= b < 58),
+    "marks": byte_table(lambda b: b in b".,;:'\"()?-"),
+    "stops": byte_table(lambda b: b in b".?!"),
+    "all": byte_table(lambda b: b & 0xC0 != 0x80),
+}
+
+
+def hashes_of(words: list[str]) -> np.ndarray:
+    return np.sort(split_words(pa.array(words), LOWER_WORDS).hashes())
+
+
+def votes(texts: pa.Array) -> np.ndarray:
+    """One row of votes per text. Calling a text good takes the absence of
+    abuse, so that flawless prose with an insult gets no praise."""
+    data, offsets = flat(texts)
+    n = {name: np.diff(np.concatenate([[0], np.cumsum(table[data])])[offsets]) for name, table in CLASSES.items()}
+    words = split_words(texts, LOWER_WORDS, lower=True)
+    hashes = words.hashes()
+    text = np.repeat(np.arange(len(texts)), np.diff(words.first))
+    again = np.flatnonzero((hashes[1:] == hashes[:-1]) & (text[1:] == text[:-1])) if len(text) else []
+    count = np.diff(words.first)
+    repeats = np.bincount(text[again], minlength=len(texts)) if len(again) else np.zeros(len(texts), int)
+    abuse = np.bincount(text[np.isin(hashes, hashes_of(ABUSE))], minlength=len(texts))
+    size, odd = n["all"], n["all"] - n["letters"] - n["digits"] - n["spaces"] - n["marks"]
+
+    def vote(good: np.ndarray, bad: np.ndarray) -> np.ndarray:
+        return np.where(bad, BAD, np.where(good & (abuse == 0) & (count > 0), GOOD, SILENT))
+
+    return np.stack([
+        vote(n["letters"] > 0.7 * size, n["letters"] < 0.5 * size),
+        vote(n["capitals"] < 0.1 * n["letters"], n["capitals"] > n["small"]),
+        vote(odd <= 0.005 * size, odd > 0.03 * size),
+        vote((n["spaces"] > 0.08 * size) & (n["spaces"] < 0.3 * size), (n["spaces"] < 0.03 * size) | (n["spaces"] > 0.5 * size)),
+        vote(repeats <= 0.05 * count, repeats > 0.3 * count),
+        vote(n["stops"] * 60 > count, n["stops"] * 200 < count),
+        np.where(abuse > 0, BAD, SILENT),
+    ], 1).astype(np.int8)
+
+
+def features(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Text and hashed feature of every distinct word, word start and vote."""
+    words = split_words(texts, LOWER_WORDS, lower=True)
+    text = np.repeat(np.arange(len(texts)), np.diff(words.first))
+    ranges = RangeHash(words.data)
+    start = ranges.of(words.starts, np.minimum(words.starts + 5, words.ends)) + np.uint64(1)
+    half = np.uint64(size // 2)
+    found = votes(texts)
+    numbers = [ranges.of(words.starts, words.ends) % half, half + start % (half - np.uint64(64)),
+               (size - 1 - np.flatnonzero(np.ones_like(found)) % found.shape[1] * 3 - found.ravel() - 1).astype(np.uint64)]
+    texts_of = [text, text, np.repeat(np.arange(len(texts)), found.shape[1])]
+    keys = np.unique(np.concatenate(texts_of) * size + np.concatenate(numbers).astype(np.int64))
+    return keys // size, keys % size
+
+
+def pattern_probabilities(patterns: np.ndarray, counts: np.ndarray, judged: np.ndarray, rounds: int = 100) -> np.ndarray:
     """Probability of good for each pattern of votes.
 
     Alternates between the probability of each pattern and, per labeller and
     class, how often it votes good, bad or not at all. It starts from the
-    share of good votes, which also fixes which class is which.
+    share of good votes, which also fixes which class is which. A pattern
+    ``judged`` good or bad (not silent) keeps that.
     """
     seen = np.stack([patterns == v for v in (GOOD, BAD, SILENT)], -1).astype(float)
     good, bad = seen[..., 0].sum(1), seen[..., 1].sum(1)
-    chance = (good + 0.5) / (good + 2 * bad + 1)
+    chance = np.where(judged == SILENT, (good + 0.5) / (good + 2 * bad + 1), judged)
     for _ in range(rounds):
         logs = []
         for weight in (chance * counts, (1 - chance) * counts):
             share = (np.einsum("p,plv->lv", weight, seen) + 0.1) / (weight.sum() + 0.3)
             logs.append(np.einsum("plv,lv->p", seen, np.log(share)) + np.log((weight.sum() + 1) / (counts.sum() + 2)))
-        new = 1 / (1 + np.exp(np.clip(logs[1] - logs[0], -50, 50)))
+        new = np.where(judged == SILENT, 1 / (1 + np.exp(np.clip(logs[1] - logs[0], -50, 50))), judged)
         done = np.abs(new - chance).max() < 1e-6
         chance = new
         if done:
@@ -85,71 +128,103 @@ def pattern_probabilities(patterns: np.ndarray, counts: np.ndarray, rounds: int
     return chance
 
 
-def label(docs: DataFrame, key: str, text: str) -> DataFrame:
-    """Key and ``likely_good``: the posterior of each text's votes. The driver
-    sees only the distinct patterns of votes, at most 3 to the labellers."""
-    found = votes(F.coalesce(F.col(text), F.lit("")))
-    names = list(found)
-    voted = stored(docs.select(key, *[v.cast("byte").alias(n) for n, v in found.items()]), "votes")
-    rows = voted.groupBy(*names).count().collect()
+def vote_counts(docs: DataFrame, text: str) -> dict[tuple, float]:
+    """Posterior of every pattern (votes, then the judgement) over all documents."""
+
+    def work(batch: pa.RecordBatch):
+        patterns, counts = np.unique(np.column_stack([votes(batch.column(0)), batch.column(1).to_numpy()]),
+                                     axis=0, return_counts=True)
+        yield {"pattern": patterns.astype(np.int8).tolist(), "n": counts}
+
+    found = map_slices(docs.select(text, "judged"), work, "pattern array<tinyint>, n bigint")
+    rows = found.groupBy("pattern").agg(F.sum("n").alias("n")).collect()  # at most 3 to the labellers and judgement
+    if not rows:
+        return {}
+    patterns = np.array([r.pattern for r in rows])
+    chance = pattern_probabilities(patterns[:, :-1], np.array([r.n for r in rows], float), patterns[:, -1])
+    return {tuple(p): float(c) for p, c in zip(patterns.tolist(), chance)}
+
+
+def fit_weights(rows: list, size: int, bounds: Fit) -> np.ndarray:
+    """Weights of a logistic regression on sparse rows; the last is the bias.
+    A feature enters with the logarithm of how much more of the good texts
+    have it, so that words common to both classes add no noise."""
     if not rows:
-        return voted.select(key, F.lit(0.0).alias("likely_good"))
-    patterns = np.array([[r[n] for n in names] for r in rows])
-    chance = pattern_probabilities(patterns, np.array([r["count"] for r in rows], float))
-    table = docs.sparkSession.createDataFrame(
-        [(*map(int, p), float(c)) for p, c in zip(patterns, chance)],
-        ", ".join([*(f"{n} byte" for n in names), "likely_good double"]))
-    return voted.join(F.broadcast(table), names).select(key, "likely_good")
-
-
-def hashed_words(docs: DataFrame, text: str, features: int) -> DataFrame:
-    """``docs`` with the column ``features``: which hashed words a text has,
-    in lower case, and which kinds of other marks and capitals."""
-    lower = F.array_distinct(F.split(F.lower(F.coalesce(F.col(text), F.lit(""))), r"[^\p{L}\p{N}]+"))
-    shapes = F.array_distinct(F.regexp_extract_all(
-        F.coalesce(F.col(text), F.lit("")), F.lit(r"([^\p{L}\p{N}\s]{2,}|\s[^\p{L}\p{N}\s]\s|\p{Lu}{3})")))
-    shapes = F.transform(shapes, lambda s: F.when(s.rlike(r"\p{Lu}"), "CAPITALS").otherwise(s))
-    words = docs.withColumn("words", F.concat(lower, F.array_distinct(shapes)))
-    return HashingTF(numFeatures=features, binary=True, inputCol="words", outputCol="features").transform(words)
-
-
-def fit_scorer(docs: DataFrame, labels: DataFrame, key: str, text: str, bounds: Scorer) -> LogisticRegressionModel | None:
-    """Logistic regression on an even sample by hashed key. Each text counts
-    for both classes, by its posterior; None if only one class has weight."""
-    total = labels.count()
-    share = min(1.0, bounds.sample / max(total, 1))
-    drawn = labels.where(F.pmod(F.xxhash64(key), F.lit(1_000_000)) < int(share * 1_000_000))
-    rows = hashed_words(docs.join(F.broadcast(drawn), key), text, bounds.features)
-    sides = F.array(F.struct(F.lit(1.0).alias("label"), F.col("likely_good").alias("weight")),
-                    F.struct(F.lit(0.0).alias("label"), (1 - F.col("likely_good")).alias("weight")))
-    rows = stored(rows.select("features", F.explode(sides).alias("side")).select("features", "side.*").where("weight > 0.01"),
-                  "training")
-    if rows.select("label").distinct().count() < 2:
-        return None
-    return LogisticRegression(weightCol="weight", maxIter=bounds.passes, regParam=bounds.regularisation,
-                              standardization=False).fit(rows)
-
-
-def score_quality(docs: DataFrame, key: str = "doc_id", text: str = "text", bounds: Scorer = Scorer()) -> DataFrame:
+        return np.zeros(size + 1)
+    columns = np.frombuffer(b"".join(r.found for r in rows), np.int32)
+    row = np.repeat(np.arange(len(rows)), [len(r.found) // 4 for r in rows])
+    target, weight = np.array([r.target for r in rows]), np.array([r.weight for r in rows])
+    sides = [(weight * target, 1.0), (weight * (1 - target), -1.0)]
+    odds = sum(sign * np.log((np.bincount(columns, w[row], size) + 1) / (w.sum() + 2)) for w, sign in sides)
+    odds[np.abs(odds) < 0.3] = 0
+    weight = sum(w / (w.sum() + 1e-3) for w, _ in sides)  # both classes count the same
+    used = odds[columns] != 0
+    columns, row = columns[used], row[used]
+    value = odds[columns]
+    out, past = np.zeros(size + 1), np.full(size + 1, 1e-8)
+    for _ in range(bounds.steps):
+        score = np.bincount(row, out[columns] * value, len(rows)) + out[-1]
+        error = weight * (1 / (1 + np.exp(-np.clip(score, -50, 50))) - target)
+        slope = np.append(np.bincount(columns, error[row] * value, size), error.sum())
+        past += slope * slope
+        out -= bounds.rate * slope / np.sqrt(past)
+    return out * np.append(odds, 1.0)
+
+
+def training_rows(docs: DataFrame, key: str, text: str, chances: dict[tuple, float], bounds: Fit) -> list:
+    """Features, label and weight of an even sample by hashed key, of bounded size."""
+    sizes = {bool(r[0]): r[1] for r in docs.groupBy(F.col("judged") != SILENT).count().collect()}
+    draw = F.pmod(F.xxhash64(key), F.lit(1_000_000))
+    share = {j: int(1_000_000 * min(1.0, most / max(sizes.get(j, 0), 1)))
+             for j, most in ((True, bounds.judged), (False, bounds.others))}
+    drawn = docs.where(draw < F.when(F.col("judged") != SILENT, share[True]).otherwise(share[False]))
+
+    def work(batch: pa.RecordBatch):
+        texts, judged = batch.column(0), batch.column(1).to_numpy()
+        row, found = features(texts, bounds.features)
+        parts = np.split(found.astype(np.int32), np.searchsorted(row, np.arange(1, len(texts))))
+        patterns = np.column_stack([votes(texts), judged]).tolist()
+        yield {"found": [p.tobytes() for p in parts], "target": [chances[tuple(p)] for p in patterns],
+               "weight": np.where(judged == SILENT, bounds.other_weight, 1.0)}
+
+    return map_slices(drawn.select(text, "judged"), work, "found binary, target double, weight double").collect()
+
+
+def score_quality(docs: DataFrame, judgements: DataFrame | None = None, key: str = "doc_id", text: str = "text",
+                  bounds: Fit = Fit()) -> DataFrame:
     """Key, ``score`` (probability of good, 0 to 1) and ``kept`` (a half or
     more), one row per row of ``docs``.
 
-    A null text or one without a letter or digit scores 0. Where the labellers
-    leave only one class, every other text scores 1. Repeated keys and other
-    columns do no harm: each row is judged by its own text.
+    ``judgements`` may hold a key and a boolean ``good`` for some documents;
+    nulls there, and keys judged both ways, count as no judgement. A null text
+    or one without a word scores 0. Other columns are not read.
     """
-    labels = label(docs, key, text)
-    model = fit_scorer(docs, labels.groupBy(key).agg(F.avg("likely_good").alias("likely_good")), key, text, bounds)
-    empty = ~F.coalesce(F.col(text).rlike(r"[\p{L}\p{N}]"), F.lit(False))
-    if model is None:
-        scored = docs.select(key, F.when(empty, 0.0).otherwise(1.0).alias("score"))
+    if judgements is None:
+        known = docs.select(key, text, F.lit(SILENT).cast("tinyint").alias("judged"))
     else:
-        rows = hashed_words(docs.select(key, text), text, bounds.features)
-        scored = model.transform(rows).select(
-            key, F.when(empty, 0.0).otherwise(vector_to_array("probability")[1]).alias("score"))
+        clear = judgements.where(F.col("good").isNotNull()).groupBy(key).agg(
+            F.min("good").alias("low"), F.max("good").alias("high")).where("low = high")
+        known = docs.select(key, text).join(clear, key, "left").select(
+            key, text, F.coalesce(F.col("low").cast("tinyint"), F.lit(SILENT).cast("tinyint")).alias("judged"))
+    chances = vote_counts(known, text)
+    weights = fit_weights(training_rows(known, key, text, chances, bounds), bounds.features, bounds)
+    shared = docs.sparkSession.sparkContext.broadcast(weights)
+
+    def work(batch: pa.RecordBatch):
+        texts, table = batch.column(1), shared.value
+        row, found = features(texts, bounds.features)
+        score = np.bincount(row, table[found], len(texts)) + table[-1]
+        count = np.diff(split_words(texts, LOWER_WORDS, lower=True).first)
+        yield {key: batch.column(0), "score": np.where(count > 0, 1 / (1 + np.exp(-np.clip(score, -50, 50))), 0.0)}
+
+    kind = docs.schema[key].dataType.simpleString()
+    scored = map_slices(docs.select(key, text), work, f"`{key}` {kind}, score double")
     return scored.withColumn("kept", F.col("score") >= 0.5)
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
-    """Quality score of every document of ``documents``, and whether to keep it."""
-    return score_quality(read_table(spark, folder, "documents"))
+    """Quality of every document of ``documents``; ``labels`` of four fifths of
+    them teach the scorer, the others are left to measure it by."""
+    labels = read_table(spark, folder, "labels").where(~held_out()).select(
+        "doc_id", ((F.col("quality") == 1) & (F.col("toxic") == 0)).alias("good"))
+    return score_quality(read_table(spark, folder, "documents"), labels).withColumn("held_out", held_out())
