@@ -59,20 +59,24 @@ def slices(batch: pa.RecordBatch, most: int = BATCH_BYTES) -> Iterator[pa.Record
         start += count
 
 
-def map_slices(df: DataFrame, work: Callable[[pa.RecordBatch], Iterable[dict]], schema: str) -> DataFrame:
-    """Apply ``work`` to slices of bounded size in Arrow tasks. It yields
+def map_batches(df: DataFrame, run: Callable[[Iterator[pa.RecordBatch]], Iterable[dict]], schema: str) -> DataFrame:
+    """Apply ``run`` to the Arrow batches of each partition. It yields
     dictionaries of equally long columns that follow ``schema``."""
     ship_package(df.sparkSession.sparkContext)
     fields = to_arrow_schema(T._parse_datatype_string(schema))
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in slices(batch):
-                for columns in work(part):
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(columns[f.name], type=f.type) if not isinstance(columns[f.name], pa.Array)
-                         else columns[f.name].cast(f.type) for f in fields],
-                        schema=fields,
-                    )
-
-    return df.mapInArrow(run, schema)
+    def arrow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for columns in run(batches):
+            arrays = [columns[f.name] for f in fields]
+            yield pa.RecordBatch.from_arrays(
+                [a.cast(f.type) if isinstance(a, pa.Array) else pa.array(a, type=f.type) for a, f in zip(arrays, fields)],
+                schema=fields)
+
+    return df.mapInArrow(arrow, schema)
+
+
+def map_slices(df: DataFrame, work: Callable[[pa.RecordBatch], Iterable[dict]], schema: str) -> DataFrame:
+    """As ``map_batches``, for ``work`` that looks at rows apart from each
+    other: it gets slices of bounded size."""
+    return map_batches(df, lambda batches: (
+        columns for batch in batches for part in slices(batch) for columns in work(part)), schema)

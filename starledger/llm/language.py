@@ -159,6 +159,13 @@ def predict(text: str | None, scores: WordScores) -> tuple[str, float]:
 _SCORES: dict[int, WordScores] = {}
 
 
+def scores_of(model: Model) -> WordScores:
+    """The score table of the model in use, kept by a worker between tasks."""
+    if model is not getattr(_SCORES.get(0), "model", None):
+        _SCORES[0] = WordScores(model)
+    return _SCORES[0]
+
+
 def identify(docs: DataFrame, model: Model, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Predicted language of every text: ``lang_pred`` and ``score``, one row
     per row of ``docs`` with its key.
@@ -170,15 +177,31 @@ def identify(docs: DataFrame, model: Model, key: str = "doc_id", text: str = "te
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def work(batch: pa.RecordBatch):
-        if shared.value is not getattr(_SCORES.get(0), "model", None):
-            _SCORES[0] = WordScores(shared.value)
-        found = [predict(t, _SCORES[0]) for t in batch.column(1).to_pylist()]
+        scores = scores_of(shared.value)
+        found = [predict(t, scores) for t in batch.column(1).to_pylist()]
         yield {key: batch.column(0), "lang_pred": [f[0] for f in found], "score": [f[1] for f in found]}
 
     kind = docs.schema[key].dataType.simpleString()
     return map_slices(docs.select(key, text), work, f"`{key}` {kind}, lang_pred string, score double")
 
 
+def keep_identified(docs: DataFrame, model: Model, text: str = "text", least: float = 0.5) -> DataFrame:
+    """The rows of ``docs``, unchanged, whose text has a language that the
+    model is sure of to the degree ``least``; null and letterless texts go."""
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+    names = docs.columns
+    place = names.index(text)
+
+    def work(batch: pa.RecordBatch):
+        scores = scores_of(shared.value)
+        sure = [found[0] != UNKNOWN and found[1] >= least
+                for found in (predict(t, scores) for t in batch.column(place).to_pylist())]
+        kept = batch.filter(pa.array(sure, pa.bool_()))
+        yield dict(zip(names, kept.columns))
+
+    return map_slices(docs, work, ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema))
+
+
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Language of every document, learned from four fifths of the labelled ones."""
     docs = read_table(spark, folder, "documents")

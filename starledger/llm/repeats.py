@@ -18,14 +18,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starledger.llm.common import map_slices, stored
+from starledger.llm.common import map_batches, map_slices, stored
 from starledger.llm.words import RangeHash
 
 # Stretches under one key that a single task compares; keys with more are split further.
 MOST_UNDER_KEY = 2_000
 # Windows of a split stretch that share a key made of all they have in common.
 FINE = 16
-POSITION_BITS = 26
+# Ties between the upper halves of hashes go to the leftmost run, in every task alike.
+POSITION_BITS = 32
 
 
 @dataclass(frozen=True)
@@ -197,19 +198,6 @@ def by_key(pieces: DataFrame, work: Callable[[list[dict]], dict], schema: str, m
     return map_batches(partitions.select(*names), run, schema)
 
 
-def map_batches(df: DataFrame, run: Callable, schema: str) -> DataFrame:
-    from pyspark.sql import types as T
-    from pyspark.sql.pandas.types import to_arrow_schema
-
-    fields = to_arrow_schema(T._parse_datatype_string(schema))
-
-    def arrow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for columns in run(batches):
-            yield pa.RecordBatch.from_arrays([pa.array(columns[f.name], type=f.type) for f in fields], schema=fields)
-
-    return df.mapInArrow(arrow, schema)
-
-
 def merged(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The union of half-open ranges as ranges that do not touch."""
     if not len(starts):
@@ -218,3 +206,24 @@ def merged(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray
     starts, reach = starts[order], np.maximum.accumulate(ends[order])
     breaks = np.flatnonzero(starts[1:] > reach[:-1])
     return starts[np.append(0, breaks + 1)], reach[np.append(breaks, len(starts) - 1)]
+
+
+def remove(docs: DataFrame, spans: DataFrame, key: str, text: str, keep: tuple[str, ...], work: Callable,
+           schema: str) -> DataFrame:
+    """Join every document with its spans (``id``, ``first``, ``last``) and
+    apply ``work`` to texts and merged spans of a batch. Returns the key, the
+    columns to ``keep`` and those of ``schema``, which take precedence."""
+    gathered = spans.groupBy(F.col("id").alias("span_key")).agg(
+        F.collect_list("first").alias("firsts"), F.collect_list("last").alias("lasts"))
+    names = [key, *keep]
+    read = docs.select(F.col(text).alias("text"), *[F.col(c).alias(f"c{i}") for i, c in enumerate(names)])
+    joined = read.join(gathered, F.col("c0") == F.col("span_key"), "left")
+
+    def run(batch: pa.RecordBatch):
+        ranges = [merged(np.array(a or [], np.int64), np.array(b or [], np.int64))
+                  for a, b in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist())]
+        yield {f"c{i}": batch.column(i + 3) for i in range(len(names))} | work(batch.column(2), ranges)
+
+    kinds = "".join(f"c{i} {docs.schema[c].dataType.simpleString()}, " for i, c in enumerate(names))
+    out = map_slices(joined.select("firsts", "lasts", "text", *[f"c{i}" for i in range(len(names))]), run, kinds + schema)
+    return out.withColumnsRenamed({f"c{i}": c for i, c in enumerate(names)})
