@@ -18,7 +18,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 import starledger
 from starledger.session import run_dir
 
-BATCH_BYTES = 4 << 20
+BATCH_BYTES = 1 << 20
 _SHIPPED: weakref.WeakSet[SparkContext] = weakref.WeakSet()
 
 

@@ -69,6 +69,11 @@ def most_frequent(counts: DataFrame, group: list[str], item: str, most: int) ->
     return counts.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= most).drop("rank")
 
 
+def fetched(counts: DataFrame) -> list[tuple]:
+    """Rows of a table of bounded size, by way of Arrow."""
+    return list(zip(*(column.to_pylist() for column in counts.select("lang", "item", "n").toArrow().columns)))
+
+
 def log_frequencies(rows: list, totals: dict, languages: list[str]) -> dict[str, np.ndarray]:
     place = {name: i for i, name in enumerate(languages)}
     found: dict[str, np.ndarray] = {}
@@ -97,8 +102,8 @@ def train(docs: DataFrame, key: str = "doc_id", text: str = "text", lang: str =
         languages = sorted(r[0] for r in words.select("lang").distinct().collect())
         total = {r[0]: r[1] for r in words.groupBy("lang").agg(F.sum("n")).collect()}
         gram_total = {(r[0], r[1]): r[2] for r in grams.groupBy("lang", "size").agg(F.sum("n")).collect()}
-        kept_words = most_frequent(words, ["lang"], "item", bounds.words).select("lang", "item", "n").collect()
-        kept_grams = most_frequent(grams, ["lang", "size"], "item", bounds.grams).select("lang", "item", "n").collect()
+        kept_words = fetched(most_frequent(words, ["lang"], "item", bounds.words))
+        kept_grams = fetched(most_frequent(grams, ["lang", "size"], "item", bounds.grams))
     finally:
         words.unpersist()
         grams.unpersist()

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starledger.llm.common import map_batches, map_slices, stored
+from starledger.llm.common import map_batches, map_slices, slices, stored
 from starledger.llm.words import RangeHash
 
 # Stretches under one key that a single task compares; keys with more are split further.
@@ -183,7 +183,7 @@ def by_key(pieces: DataFrame, work: Callable[[list[dict]], dict], schema: str, m
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         held: list[pa.RecordBatch] = []
-        for batch in batches:
+        for batch in (part for whole in batches for part in slices(whole, most // 4)):
             held.append(batch)
             keys = batch.column(0)
             if sum(b.nbytes for b in held) >= most and len(keys) and keys[0].as_py() != keys[-1].as_py():
