@@ -90,7 +90,7 @@ class Pieces(dict):
     """Encoded pieces seen so far, each as little-endian 32-bit ids; emptied
     when it has grown to ``most`` entries."""
 
-    def __init__(self, vocab: Vocabulary, most: int = 400_000):
+    def __init__(self, vocab: Vocabulary, most: int = 250_000):
         super().__init__()
         self.vocab, self.most = vocab, most
 

@@ -35,18 +35,28 @@ class Training:
     """Bounds of the model: expected documents sampled per language, words
     and n-grams of each length kept per language, the most frequent first."""
 
-    documents: int = 4_000
-    words: int = 40_000
-    grams: int = 15_000
+    documents: int = 3_000
+    words: int = 30_000
+    grams: int = 10_000
     longest: int = 4
 
 
 @dataclass
 class Model:
+    """Scores by language: rows of ``table`` for known words and n-grams."""
+
     languages: list[str]
-    words: dict[str, np.ndarray]
-    grams: dict[str, np.ndarray]
+    words: dict[str, int]
+    grams: dict[str, int]
+    table: np.ndarray
     longest: int
+    seen: WordScores | None = None
+
+    def scores(self) -> WordScores:
+        """The words met so far; a task makes them for its copy of the model."""
+        if self.seen is None:
+            self.seen = WordScores(self)
+        return self.seen
 
 
 def held_out(key: str = "doc_id") -> Column:
@@ -74,14 +84,13 @@ def fetched(counts: DataFrame) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in counts.select("lang", "item", "n").toArrow().columns)))
 
 
-def log_frequencies(rows: list, totals: dict, languages: list[str]) -> dict[str, np.ndarray]:
+def log_frequencies(rows: list[tuple], totals: dict, languages: list[str], known: dict[str, int],
+                    table: np.ndarray) -> None:
+    """Enter the score of every (language, item, count) row into the table."""
     place = {name: i for i, name in enumerate(languages)}
-    found: dict[str, np.ndarray] = {}
     for lang, item, n in rows:
-        if item not in found:
-            found[item] = np.full(len(languages), PENALTY, np.float32)
-        found[item][place[lang]] = min(PENALTY, -math.log10(n / totals[lang, len(item)]))
-    return found
+        row = known.setdefault(item, len(known))
+        table[row, place[lang]] = min(PENALTY, -math.log10(n / totals[lang, len(item)]))
 
 
 def train(docs: DataFrame, key: str = "doc_id", text: str = "text", lang: str = "lang",
@@ -108,14 +117,21 @@ def train(docs: DataFrame, key: str = "doc_id", text: str = "text", lang: str =
         words.unpersist()
         grams.unpersist()
     by_length = {(r[0], len(r[1])): total[r[0]] for r in kept_words}
-    return Model(languages, log_frequencies(kept_words, by_length, languages),
-                 log_frequencies(kept_grams, gram_total, languages), bounds.longest)
+    tables = []
+    for rows, totals in ((kept_words, by_length), (kept_grams, gram_total)):
+        known: dict[str, int] = {}
+        table = np.full((len({r[1] for r in rows}), len(languages)), PENALTY, np.float32)
+        log_frequencies(rows, totals, languages, known, table)
+        tables.append((known, table))
+    (words_known, word_table), (grams_known, gram_table) = tables
+    return Model(languages, words_known, {g: row + len(word_table) for g, row in grams_known.items()},
+                 np.concatenate([word_table, gram_table]), bounds.longest)
 
 
 class WordScores(dict):
     """Row of each word in a growing table of scores; emptied when full."""
 
-    def __init__(self, model: Model, most: int = 400_000):
+    def __init__(self, model: Model, most: int = 150_000):
         super().__init__()
         self.model, self.most = model, most
         self.table = np.zeros((most, len(model.languages)), np.float32)
@@ -129,13 +145,13 @@ class WordScores(dict):
     def score(self, word: str) -> np.ndarray | float:
         known = self.model.words.get(word)
         if known is not None:
-            return known
+            return self.model.table[known]
         padded = f" {word} "
         for size in range(min(self.model.longest, len(padded)), 0, -1):
             found = [g for i in range(len(padded) - size + 1)
                      if (g := self.model.grams.get(padded[i : i + size])) is not None]
             if found:
-                return sum(found) / len(found)
+                return self.model.table[found].mean(0)
         return PENALTY
 
     def text(self, words: list[str]) -> np.ndarray:
@@ -161,16 +177,6 @@ def predict(text: str | None, scores: WordScores) -> tuple[str, float]:
     return languages[best], float(1 / odds.sum())
 
 
-_SCORES: dict[int, WordScores] = {}
-
-
-def scores_of(model: Model) -> WordScores:
-    """The score table of the model in use, kept by a worker between tasks."""
-    if model is not getattr(_SCORES.get(0), "model", None):
-        _SCORES[0] = WordScores(model)
-    return _SCORES[0]
-
-
 def identify(docs: DataFrame, model: Model, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Predicted language of every text: ``lang_pred`` and ``score``, one row
     per row of ``docs`` with its key.
@@ -182,7 +188,7 @@ def identify(docs: DataFrame, model: Model, key: str = "doc_id", text: str = "te
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def work(batch: pa.RecordBatch):
-        scores = scores_of(shared.value)
+        scores = shared.value.scores()
         found = [predict(t, scores) for t in batch.column(1).to_pylist()]
         yield {key: batch.column(0), "lang_pred": [f[0] for f in found], "score": [f[1] for f in found]}
 
@@ -198,7 +204,7 @@ def keep_identified(docs: DataFrame, model: Model, text: str = "text", least: fl
     place = names.index(text)
 
     def work(batch: pa.RecordBatch):
-        scores = scores_of(shared.value)
+        scores = shared.value.scores()
         sure = [found[0] != UNKNOWN and found[1] >= least
                 for found in (predict(t, scores) for t in batch.column(place).to_pylist())]
         kept = batch.filter(pa.array(sure, pa.bool_()))

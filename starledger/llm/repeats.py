@@ -120,12 +120,11 @@ def gather(docs: DataFrame, key: str, text: str, units: Units) -> Sorted:
     anew by nearly all of their content.
     """
     rows = stored(key_stretches(docs, key, text, units), "stretches")
-    classes = rows.groupBy("key", "content").agg(
-        F.count("*").alias("copies"), F.min(F.struct("id", "first", "n", "anchor")).alias("lead"))
-    classes = stored(classes, "classes")
-    keys = classes.groupBy("key").agg(F.count("*").alias("contents"), F.max("copies").alias("most")).where(
-        "contents > 1 or most > 1")
-    classes = classes.join(keys.select("key", "contents"), "key")
+    shared = rows.groupBy("key").agg(F.count("*").alias("rows")).where("rows > 1").select("key")
+    rows = stored(rows.join(shared, "key"), "shared_stretches")
+    classes = stored(rows.groupBy("key", "content").agg(
+        F.count("*").alias("copies"), F.min(F.struct("id", "first", "n", "anchor")).alias("lead")), "classes")
+    classes = classes.join(classes.groupBy("key").agg(F.count("*").alias("contents")), "key")
     repeated = classes.where("copies > 1").select("key", "content", F.col("lead.id").alias("lead_id"),
                                                   F.col("lead.first").alias("lead_first"))
     whole = rows.join(repeated, ["key", "content"]).select(
