@@ -67,24 +67,12 @@ def suffix_array(text: np.ndarray, depth: int) -> np.ndarray:
     return np.concatenate(done)
 
 
-def common_prefixes(text: np.ndarray, order: np.ndarray, most: int) -> np.ndarray:
-    """Length of the common prefix of each suffix and the next in ``order``,
-    up to ``most``, found by halving."""
-    raw = text.tobytes()
-    out = np.zeros(max(len(order) - 1, 0), np.int64)
-    for k, (a, b) in enumerate(zip(order.tolist(), order[1:].tolist())):
-        if raw[a : a + most] == raw[b : b + most]:
-            out[k] = min(most, len(raw) - max(a, b))
-            continue
-        low, high = 0, most
-        while high - low > 1:
-            middle = (low + high) // 2
-            if raw[a : a + middle] == raw[b : b + middle]:
-                low = middle
-            else:
-                high = middle
-        out[k] = low
-    return out
+def prefixes_reach(text: np.ndarray, order: np.ndarray, length: int) -> np.ndarray:
+    """Whether the common prefix of each suffix and the next in ``order`` has
+    at least ``length`` bytes."""
+    raw, places = text.tobytes(), order.tolist()
+    return np.fromiter((raw[a : a + length] == raw[b : b + length] for a, b in zip(places, places[1:])), bool,
+                       max(len(places) - 1, 0))
 
 
 def repeated_windows(columns: dict, length: int) -> dict:
@@ -98,7 +86,7 @@ def repeated_windows(columns: dict, length: int) -> dict:
     starts = np.arange(len(text)) - begins[piece] < count[piece]
     order = suffix_array(text, length)
     order = order[starts[order]]  # only strings that lie within one piece
-    same = common_prefixes(text, order, length) >= length
+    same = prefixes_reach(text, order, length)
     repeated = np.zeros(len(text) + 1, bool)
     repeated[order[:-1][same]] = True
     repeated[order[1:][same]] = True
