@@ -52,14 +52,14 @@ def band_colour(band: Column | str) -> Column:
     )
 
 
-def budget_status(budget: Column | str, achievement: Column | str) -> Column:
-    """First match: 'No budget', 'Met / Exceeded' from 1.0, 'Near target' from 0.9,
-    else 'Missed'."""
-    b, a = _col(budget), _col(achievement)
+def budget_status(budget: Column | str, actual: Column | str) -> Column:
+    """First match: 'No budget', 'Met / Exceeded' from the whole budget on,
+    'Near target' from nine tenths, else 'Missed'. Decimals compare exactly."""
+    b, a = _col(budget), _col(actual)
     return (
         F.when(b.isNull() | (b == 0), F.lit("No budget"))
-        .when(a >= 1.0, F.lit("Met / Exceeded"))
-        .when(a >= 0.9, F.lit("Near target"))
+        .when(a >= b, F.lit("Met / Exceeded"))
+        .when(a * 10 >= b * 9, F.lit("Near target"))
         .otherwise(F.lit("Missed"))
     )
 

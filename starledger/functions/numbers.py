@@ -42,7 +42,7 @@ def money_label(value: Column | str) -> Column:
 def percent_label(fraction: Column | str, decimals: int) -> Column:
     """fraction * 100 with ``decimals`` places and a '%' sign, half to even."""
     pct = F.bround(_col(fraction).cast("double") * 100.0, decimals)
-    return F.concat(F.format_string(f"%.{decimals}f", pct), F.lit("%"))
+    return F.when(pct.isNotNull(), F.concat(F.format_string(f"%.{decimals}f", pct), F.lit("%")))
 
 
 def signed_percent_label(fraction: Column | str, decimals: int = 1) -> Column:

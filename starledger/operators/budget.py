@@ -58,17 +58,20 @@ def calendar_months(calendar: DataFrame) -> DataFrame:
     )
 
 
-def fact_budget_monthly(annual: DataFrame, season: DataFrame, calendar: DataFrame) -> DataFrame:
+def fact_budget_monthly(annual: DataFrame, season: DataFrame, calendar: DataFrame, exact: bool = False) -> DataFrame:
     """Monthly budget per location: annual x weight x days covered / days in month.
 
-    Months without a weight have no row.
+    Months without a weight have no row. ``exact`` keeps the budget decimal,
+    so that whole months add up without rounding.
     """
     months = calendar_months(calendar).join(
-        season.select(F.col("month_number").alias("month"), "allocation"), "month"
-    )
-    spread = (F.col("annual_budget") * F.col("allocation")).cast("double") * F.col("days_covered") / F.col(
-        "days_in_month"
+        season.where(F.col("allocation").isNotNull()).select(F.col("month_number").alias("month"), "allocation"), "month"
     )
+    whole = F.col("annual_budget") * F.col("allocation")
+    spread = whole.cast("double") * F.col("days_covered") / F.col("days_in_month")
+    if exact:
+        spread = F.when(F.col("days_covered") == F.col("days_in_month"), whole.cast("decimal(38,10)")).otherwise(
+            spread.cast("decimal(38,10)"))
     return annual.select("location_id", "annual_budget").crossJoin(F.broadcast(months)).select(
         "location_id", "year", "month", spread.alias("budget")
     )
@@ -112,10 +115,12 @@ def budget_vs_actual(sales: DataFrame, fact_budget: DataFrame) -> DataFrame:
 
 
 def by_location(bva: DataFrame, locations: DataFrame) -> DataFrame:
-    """Actual, budget, achievement and status per location (nulls as 0)."""
+    """Actual, budget, achievement and status per location (nulls as 0).
+    Money is added up and compared as decimals."""
+    nothing = F.lit(0).cast("decimal(38,10)")
     agg = bva.groupBy("location_id").agg(
-        F.coalesce(F.sum(F.col("actual").cast("double")), F.lit(0.0)).alias("actual"),
-        F.coalesce(F.sum("budget"), F.lit(0.0)).alias("budget"),
+        F.coalesce(F.sum("actual").cast("decimal(38,10)"), nothing).alias("actual"),
+        F.coalesce(F.sum("budget").cast("decimal(38,10)"), nothing).alias("budget"),
     )
     ach = ratio("actual", "budget")
     return (
@@ -123,10 +128,10 @@ def by_location(bva: DataFrame, locations: DataFrame) -> DataFrame:
         .select(
             "location_id",
             "city",
-            "actual",
-            "budget",
+            F.col("actual").cast("double").alias("actual"),
+            F.col("budget").cast("double").alias("budget"),
             ach.alias("achievement"),
-            budget_status("budget", ach).alias("status"),
+            budget_status("budget", "actual").alias("status"),
         )
     )
 
@@ -142,8 +147,8 @@ def achievement_total(bva: DataFrame) -> DataFrame:
 
 def status_counts(per_location: DataFrame) -> DataFrame:
     return per_location.agg(
-        F.count_if(F.col("achievement") >= 1).cast("bigint").alias("above"),
-        F.count_if(F.col("achievement") < 1).cast("bigint").alias("below"),
+        F.count_if(F.col("status") == "Met / Exceeded").cast("bigint").alias("above"),
+        F.count_if(F.col("status").isin("Near target", "Missed")).cast("bigint").alias("below"),
         F.count_if(F.col("budget") == 0).cast("bigint").alias("no_budget"),
         F.min("achievement").alias("lowest_achievement"),
     )

@@ -31,7 +31,7 @@ def dim_product(products: DataFrame) -> DataFrame:
     name = F.col("product_name")
     space = F.instr(name, " ")
     rest = F.when(space > 0, F.expr("substring(product_name, instr(product_name, ' ') + 1)"))
-    sort_key = F.when(rest.rlike(r"^[0-9]{1,18}$"), rest.cast("bigint"))
+    sort_key = F.when(rest.rlike(r"^[0-9]+$"), rest.try_cast("bigint"))
     list_price = F.col("current_price")
     return products.select(
         "product_id",

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starledger.functions.numbers import ratio
+from starledger.session import run_dir
 
 
 def _order(value: str, tie_key: str | Sequence[str], descending: bool) -> list[Column]:
@@ -65,7 +66,11 @@ def ordered_prefix(df: DataFrame, order: Sequence[Column], value: str, partition
     partition, so its broadcast is bounded by the partition count.
     """
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, *order).withColumn("_pid", F.spark_partition_id())
+    # Written once: both uses below must see the same partitions, and a range
+    # partitioning computed twice need not cut at the same places.
+    path = run_dir(df.sparkSession, "ordered")
+    df.repartitionByRange(n, *order).withColumn("_pid", F.spark_partition_id()).write.parquet(path)
+    ranged = df.sparkSession.read.parquet(path)
     stats = ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_pn"), F.sum(value).alias("_ps"))
     before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = stats.select(

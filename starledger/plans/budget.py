@@ -8,6 +8,8 @@ the latest analysed sale.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +19,10 @@ from starledger.operators import ranking
 from starledger.operators.clean import clean_sales
 from starledger.operators.model import dim_date
 from starledger.plans.common import ANALYSED_SALES_SQL, CLEAN_SALES_SQL, analysed, tables
+from starledger.plans.storage import VersionedTable
+from starledger.session import output_dir
+
+log = logging.getLogger("starledger")
 
 
 def annual_budgets(spark: SparkSession, folder: str) -> DataFrame:
@@ -33,15 +39,25 @@ def sales_calendar(spark: SparkSession, folder: str) -> DataFrame:
     return dim_date(clean_sales(tables(spark, folder).sales_orders))
 
 
-def monthly_budget(spark: SparkSession, folder: str) -> DataFrame:
+def monthly_budget(spark: SparkSession, folder: str, exact: bool = False) -> DataFrame:
     return bud.fact_budget_monthly(
-        annual_budgets(spark, folder), seasonal_weights(spark, folder), sales_calendar(spark, folder)
+        annual_budgets(spark, folder), seasonal_weights(spark, folder), sales_calendar(spark, folder), exact
     )
 
 
+def written(spark: SparkSession, name: str, df: DataFrame) -> DataFrame:
+    """Publish ``df`` as a new version of table ``name`` and read it back."""
+    path = VersionedTable(spark, output_dir(spark, "tables", name)).write(df)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def budget_annual_build(spark: SparkSession, folder: str) -> DataFrame:
-    """Annual budget of known locations."""
-    return annual_budgets(spark, folder)
+    """Annual budget of known locations, written as ``budget_annual``."""
+    out = written(spark, "budget_annual", annual_budgets(spark, folder))
+    t = tables(spark, folder)
+    log.info("annual budget: %d budget ids of unknown locations dropped",
+             bud.budget_orphans(t.budget_sheet, t.locations).select("location_id").distinct().count())
+    return out
 
 
 BUDGET_ANNUAL_BUILD_SQL = """
@@ -50,8 +66,10 @@ WHERE location_id IS NOT NULL AND location_id IN (SELECT location_id FROM locati
 
 
 def budget_season_build(spark: SparkSession, folder: str) -> DataFrame:
-    """The twelve monthly allocation weights."""
-    return seasonal_weights(spark, folder)
+    """The twelve monthly allocation weights, written as ``budget_season``."""
+    out = written(spark, "budget_season", seasonal_weights(spark, folder))
+    log.info("seasonal weights add up to %s", out.agg(F.sum("allocation")).first()[0])
+    return out
 
 
 BUDGET_SEASON_BUILD_SQL = """
@@ -60,8 +78,9 @@ FROM budget_sheet WHERE month_number IS NOT NULL"""
 
 
 def budget_fact_monthly(spark: SparkSession, folder: str) -> DataFrame:
-    """Monthly budget per known location, the partial last month pro-rated."""
-    return monthly_budget(spark, folder)
+    """Monthly budget per known location, the partial last month pro-rated,
+    written as ``fact_budget``."""
+    return written(spark, "fact_budget", monthly_budget(spark, folder))
 
 
 # Budget model tables over the calendar of the clean sales.
@@ -85,7 +104,11 @@ BUDGET_FACT_MONTHLY_SQL = CLEAN_SALES_SQL + BUDGET_MODEL_SQL + "\nSELECT * FROM
 
 
 def budget_fact_daily(spark: SparkSession, folder: str) -> DataFrame:
-    """Daily budget per known location and calendar day."""
+    """Daily budget per known location and calendar day, written as ``fact_budget_daily``."""
+    return written(spark, "fact_budget_daily", daily_budget(spark, folder))
+
+
+def daily_budget(spark: SparkSession, folder: str) -> DataFrame:
     return bud.fact_budget_daily(
         annual_budgets(spark, folder), seasonal_weights(spark, folder), sales_calendar(spark, folder)
     )
@@ -96,8 +119,20 @@ SELECT a.location_id, c.date, CAST(a.annual_budget * s.allocation AS DOUBLE) / d
 FROM annual a CROSS JOIN cal c LEFT JOIN season s ON s.month = month(c.date)"""
 
 
-def budget_vs_actual(spark: SparkSession, folder: str) -> DataFrame:
-    return bud.budget_vs_actual(analysed(spark, folder), monthly_budget(spark, folder))
+def budget_vs_actual(spark: SparkSession, folder: str, exact: bool = False) -> DataFrame:
+    return bud.budget_vs_actual(analysed(spark, folder), monthly_budget(spark, folder, exact))
+
+
+def budget_vs_actual_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Actual sales against the daily budget per location and day: every
+    calendar day of a budgeted location, and every day with sales."""
+    actual = analysed(spark, folder).groupBy("location_id", F.col("order_date").alias("date")).agg(
+        F.sum("line_sales").cast("decimal(38,4)").alias("actual"))
+    both = actual.join(daily_budget(spark, folder), ["location_id", "date"], "full").select(
+        "location_id", "date", F.coalesce("actual", F.lit(0)).cast("decimal(38,4)").alias("actual"),
+        F.coalesce("daily_budget", F.lit(0.0)).alias("budget"))
+    return both.select("*", (F.col("actual").cast("double") - F.col("budget")).alias("variance"),
+                       ratio("actual", "budget").alias("achievement"))
 
 
 def budget_vs_actual_monthly(spark: SparkSession, folder: str) -> DataFrame:
@@ -133,7 +168,7 @@ FROM bva"""
 
 
 def per_location(spark: SparkSession, folder: str) -> DataFrame:
-    return bud.by_location(budget_vs_actual(spark, folder), tables(spark, folder).locations)
+    return bud.by_location(budget_vs_actual(spark, folder, exact=True), tables(spark, folder).locations)
 
 
 def budget_by_location(spark: SparkSession, folder: str) -> DataFrame:

@@ -29,8 +29,10 @@ def ingest_workbooks(spark: SparkSession, sheet_rows: DataFrame, staging_root: s
     staging table and invalid rows (with their cells) as a new version of
     the quarantine table; return all typed rows."""
     mismatched = sheet_headers(sheet_rows).where(~F.col("matches_standard")).select("source_file", "sheet")
-    for row in mismatched.limit(1000).collect():
-        log.warning("sheet %s / %s has a non-standard header; columns mapped by name", row[0], row[1])
+    report = VersionedTable(spark, output_dir(spark, "quality", "sheet_headers")).write(mismatched)
+    count = spark.read.parquet(report).count()
+    if count:
+        log.warning("%d sheets have a non-standard header (listed in %s); columns mapped by name", count, report)
     typed_rows(sheet_rows).write.parquet(scratch_path)
     typed = spark.read.parquet(scratch_path)
     VersionedTable(spark, staging_root).write(typed.where("is_valid").select(*TYPED_COLUMNS[:-1]))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from starledger.functions.numbers import ratio
 from starledger.operators import aggregates as agg
-from starledger.operators.model import enrich_sales
+from starledger.operators.model import dim_customer, enrich_sales
 from starledger.operators.clean import clean_sales
 from starledger.plans.common import ANALYSED_SALES_SQL, CLEAN_SALES_SQL, analysed, tables
 
@@ -123,6 +123,15 @@ def slice_kpis(
 SLICE_KPIS_SQL = KPI_SUMMARY_SQL
 
 
+def slice_kpis_with_parameters(spark: SparkSession, folder: str) -> DataFrame:
+    """Headline measures of the two complete years for the forty lowest product
+    numbers in the counties of the largest location and of one that is often
+    misspelt."""
+    counties = tables(spark, folder).locations.where(F.col("location_id").isin("LC105", "LC117")).select("county").distinct()
+    return slice_kpis(spark, folder, years=[2022, 2023], counties=[r[0] for r in counties.collect() if r[0] is not None],
+                      product_ids=[f"P{n}" for n in range(5000, 5040)])
+
+
 def sales_by_dimension(spark: SparkSession, folder: str) -> DataFrame:
     """Sales, profit, units, orders, margin, share and dense rank per product."""
     a = analysed(spark, folder)
@@ -133,6 +142,16 @@ def sales_by_dimension(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def sales_by_customer_dimension(spark: SparkSession, folder: str) -> DataFrame:
+    """Sales, profit, units, orders, margin, share and dense rank per customer,
+    told apart by id. A line of unknown cost adds no profit."""
+    names = dim_customer(tables(spark, folder).customers).select("customer_id", "customer_label")
+    out = agg.sales_by(analysed(spark, folder), ["customer_id"], names)
+    profit = F.coalesce("profit", F.lit(0)).cast("decimal(38,4)")
+    return out.select("customer_id", "customer_label", "sales", profit.alias("profit"), "quantity", "orders",
+                      ratio(profit, "sales").alias("margin"), "share", "sales_rank")
+
+
 _GROUPED_SQL = """,
 g AS (
     SELECT {key}, CAST(SUM(line_sales) AS DECIMAL(38,4)) AS sales, CAST(SUM(profit) AS DECIMAL(38,4)) AS profit,

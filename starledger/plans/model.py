@@ -35,41 +35,23 @@ from starledger.sources.csv_export import export_and_check
 log = logging.getLogger("starledger")
 
 
-def sheet_columns_observed(sales_orders: DataFrame, name: str) -> tuple[DataFrame, Observation]:
-    """Attach row counts and per-sheet filled columns to ``sales_orders`` as
-    observed metrics, computed during whatever job first runs it.
-
-    The filled-column patterns are collected as (sheet, pattern) pairs; there
-    are at most 256 patterns per sheet name, whatever the row count.
-    """
-    observation = Observation(name)
-    complete = " AND ".join(f"`{c}` IS NOT NULL" for c in ORDER_COLUMNS)
-    pattern = F.array_compact(F.array(*[F.when(F.col(c).isNotNull(), F.lit(c)) for c in ORDER_COLUMNS]))
-    observed = sales_orders.observe(
-        observation,
-        F.count(F.lit(1)).alias("rows"),
-        F.expr(f"count_if({complete})").alias("complete_rows"),
-        F.collect_set(F.struct(F.col("sheet"), pattern.alias("columns"))).alias("patterns"),
-    )
-    return observed, observation
-
-
-def check_sheet_columns(patterns: list) -> None:
-    """Raise unless every sheet fills the same business columns."""
-    filled: dict[str, set] = {}
-    for p in patterns:
-        filled.setdefault(p["sheet"], set()).update(p["columns"])
-    column_lists = {tuple(c for c in ORDER_COLUMNS if c in cols) for cols in filled.values()}
-    if len(column_lists) > 1:
-        raise SchemaMismatchError(f"yearly sheets differ in their columns: {sorted(column_lists)}")
+def require_order_columns(sales_orders: DataFrame) -> None:
+    """Raise unless the sheets carry every business column. Only column lists
+    count: a sheet may have any number of empty cells."""
+    missing = [c for c in ORDER_COLUMNS if c not in sales_orders.columns]
+    if missing:
+        raise SchemaMismatchError(f"the sales sheets lack the columns {missing}")
 
 
 def build_fact(spark: SparkSession, sales_orders: DataFrame, path: str | None = None) -> DataFrame:
-    """Clean and write the fact partitioned by order year; check the sheets
-    and log the row counts from metrics observed during that same write, so
-    the raw sales are scanned once. The table is published only if the
-    check passes."""
-    observed, metrics = sheet_columns_observed(sales_orders, f"sales_sheets_{new_version()}")
+    """Clean and write the fact partitioned by order year; the row counts
+    logged are observed during that same write, so the raw sales are scanned
+    once."""
+    require_order_columns(sales_orders)
+    metrics = Observation(f"sales_sheets_{new_version()}")
+    complete = " AND ".join(f"`{c}` IS NOT NULL" for c in ORDER_COLUMNS)
+    observed = sales_orders.observe(metrics, F.count(F.lit(1)).alias("rows"),
+                                    F.expr(f"count_if({complete})").alias("complete_rows"))
     fact = clean_sales(observed).withColumn("year", F.year("order_date"))
     schema = schemas.FACT_SALES
     out = fact.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields], "year")
@@ -78,7 +60,6 @@ def build_fact(spark: SparkSession, sales_orders: DataFrame, path: str | None =
     target = table.path(version) if table is not None else path
     out.write.partitionBy("year").parquet(target)
     got = metrics.get
-    check_sheet_columns(got["patterns"])
     if table is not None:
         table.publish(version)
     written = read_table(spark, target, schema)

@@ -69,7 +69,7 @@ def shared_dir(spark: SparkSession) -> str:
         )
     folder = tempfile.mkdtemp(prefix="starledger-")
     spark.sparkContext.setCheckpointDir(folder)
-    return folder
+    return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
 def output_dir(spark: SparkSession, *parts: str) -> str:

@@ -15,11 +15,6 @@ from pyspark.sql import DataFrame, SparkSession
 from starledger import schemas
 from starledger.session import local_path
 
-# Lazy table handles already built in this process. A DataFrame is an
-# immutable plan, so jobs over the same files can share one; the key holds
-# the files' modification times, so a rewritten table is read afresh.
-_HANDLES: dict[tuple, DataFrame] = {}
-
 
 def files_version(path: str) -> tuple | None:
     """Modification times of the files under a local path; None when the
@@ -36,15 +31,18 @@ def files_version(path: str) -> tuple | None:
 
 
 def shared_handle(spark: SparkSession, key: tuple, version: tuple | None, build) -> DataFrame:
-    """The DataFrame ``build()`` returns, built once per session, key and version."""
+    """The DataFrame ``build()`` returns, built once per session, key and version.
+
+    A DataFrame is an immutable plan, so jobs over the same files can share
+    one. The session object keeps the handles, one per key: the version holds
+    the files' modification times, so a rewritten table is read afresh.
+    """
     if version is None:
         return build()
-    full = (id(spark), *key, version)
-    if full not in _HANDLES:
-        if len(_HANDLES) > 256:
-            _HANDLES.clear()
-        _HANDLES[full] = build()
-    return _HANDLES[full]
+    handles = spark.__dict__.setdefault("_starledger_handles", {})
+    if key not in handles or handles[key][0] != version:
+        handles[key] = (version, build())
+    return handles[key][1]
 
 
 def read_raw(spark: SparkSession, folder: str, name: str) -> DataFrame:

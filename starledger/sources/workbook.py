@@ -16,8 +16,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starledger.operators.quality import STANDARD_HEADER
-
 # Business column for each standard header name.
 HEADER_TO_COLUMN = {
     "Order ID": "order_id",
@@ -53,7 +51,7 @@ def _cell(header_name: str) -> Column:
     """Trimmed text of the cell under ``header_name``; null when missing or empty."""
     pos = F.array_position(F.col("header"), F.lit(header_name)).cast("int")
     raw = F.when(pos > 0, F.try_element_at(F.col("cells"), pos))
-    text = F.trim(raw)
+    text = F.regexp_replace(raw, r"^\s+|\s+$", "")
     return F.when(text != "", text)
 
 
@@ -71,14 +69,14 @@ def parse_date(text: Column) -> Column:
 
 def parse_whole_number(text: Column) -> Column:
     """A whole number; '3.0' is allowed, '3.5', 'n/a' and 'TBD' are not."""
-    num = F.when(text.rlike(r"^[+-]?[0-9]{1,18}(\.0*)?$"), text)
-    return F.regexp_replace(num, r"\.0*$", "").cast("bigint")
+    num = F.when(text.rlike(r"^[+-]?[0-9]+(\.0*)?$"), text)
+    return F.regexp_replace(num, r"\.0*$", "").try_cast("bigint")
 
 
 def parse_money(text: Column) -> Column:
-    """A decimal number with up to four decimals."""
-    num = F.when(text.rlike(r"^[+-]?[0-9]{1,15}(\.[0-9]{0,4})?$"), text)
-    return num.cast("decimal(19,4)")
+    """A decimal number, rounded to four decimals."""
+    num = F.when(text.rlike(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$"), text)
+    return num.try_cast("decimal(19,4)")
 
 
 def typed_rows(sheet_rows: DataFrame) -> DataFrame:
@@ -86,7 +84,7 @@ def typed_rows(sheet_rows: DataFrame) -> DataFrame:
     headers = sheet_rows.where(F.col("row_no") == 1).select(
         "source_file", "sheet", F.col("cells").alias("header")
     )
-    non_empty = F.exists(F.col("cells"), lambda c: c.isNotNull() & (F.trim(c) != ""))
+    non_empty = F.exists(F.col("cells"), lambda c: c.isNotNull() & c.rlike(r"\S"))
     data = sheet_rows.where((F.col("row_no") > 1) & non_empty)
     joined = data.join(headers, ["source_file", "sheet"], "left")
     text = {col: _cell(name) for name, col in HEADER_TO_COLUMN.items()}
@@ -111,7 +109,3 @@ def typed_rows(sheet_rows: DataFrame) -> DataFrame:
         valid.alias("is_valid"),
         "cells",
     )
-
-
-def standard_header() -> list[str]:
-    return list(STANDARD_HEADER)

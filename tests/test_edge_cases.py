@@ -236,19 +236,49 @@ def test_sheet_columns_must_match(spark, scratch_dir):
         require_same_columns([a, b])
 
 
-def test_fact_build_fails_when_a_sheet_lacks_a_column(spark, scratch_dir):
+def test_fact_build_checks_columns_and_not_values(spark, scratch_dir):
     from starledger.operators.clean import SchemaMismatchError
-    from starledger.plans.storage import VersionedTable
-    from starledger.session import output_dir
 
-    sales = [sale("O1", "2022-01-05"), sale("O2", "2023-01-05", price=None), sale("O3", "2023-01-06", price=None)]
+    sales = [sale("O1", "2022-01-05"), sale("O2", "2023-01-05", price=None)]
     folder = write_tables(spark, scratch_dir, sales)
-    before = VersionedTable(spark, output_dir(spark, "tables", "fact_sales")).current()
+    assert [r.order_id for r in model.sales_fact_build(spark, folder).collect()] == ["O1"]
     with pytest.raises(SchemaMismatchError):
-        model.sales_fact_build(spark, folder)
-    assert VersionedTable(spark, output_dir(spark, "tables", "fact_sales")).current() == before
-    good = write_tables(spark, scratch_dir + "/ok", [sale("O1", "2022-01-05"), sale("O2", "2023-01-05")])
-    assert model.sales_fact_build(spark, good).count() == 2
+        model.build_fact(spark, spark.read.parquet(f"{folder}/sales_orders.parquet").drop("price"))
+
+
+def test_numbers_and_spaces_of_workbook_cells(spark):
+    from starledger.sources.workbook import typed_rows
+
+    header = ["Order ID", "Product ID", "Location ID", "Sales Person ID", "Customer ID", "Order Date", "Quantity", "Price"]
+    rows = [("a", "2022 Sales", 1, header)] + [
+        ("a", "2022 Sales", i, ["\tO1 ", "P", "L", "S", "C", "2022-01-05", quantity, price])
+        for i, (quantity, price) in enumerate([("\t3", "620.12345"), ("3.0", ".5"), ("9" * 30, "1"), ("1", "1.2.3")], 2)]
+    found = typed_rows(spark.createDataFrame(rows, "source_file string, sheet string, row_no long, cells array<string>"))
+    assert [(r.order_id, r.quantity, r.price, r.is_valid) for r in found.orderBy("row_no").collect()] == [
+        ("O1", 3, D("620.1235"), True), ("O1", 3, D("0.5000"), True), ("O1", None, D("1.0000"), False), ("O1", 1, None, False)]
+
+
+def test_sales_equal_to_an_awkward_budget_meet_it(spark):
+    from starledger.operators import budget as operators
+
+    annual = spark.createDataFrame([("L1", D("90933.94"))], "location_id string, annual_budget decimal(19,4)")
+    season = spark.sql("SELECT id + 1 AS month_number, CAST(IF(id < 11, 0.083333, 0.083337) AS decimal(9,6)) AS allocation FROM range(12)")
+    season = season.unionAll(spark.sql("SELECT 13L, CAST(NULL AS decimal(9,6))"))
+    calendar = spark.sql("SELECT explode(sequence(date'2022-01-01', date'2022-12-31')) AS date")
+    months = operators.fact_budget_monthly(annual, season, calendar, exact=True)
+    actual = spark.sql("SELECT 'L1' AS location_id, 2022 AS year, 1 AS month, CAST(90933.94 AS decimal(38,4)) AS actual")
+    compared = months.join(actual, ["location_id", "year", "month"], "left")
+    row = operators.by_location(compared, spark.sql("SELECT 'L1' AS location_id, 'A' AS city")).first()
+    assert (row.status, row.achievement) == ("Met / Exceeded", 1.0)
+
+
+def test_labels_of_nothing_are_null(spark):
+    from pyspark.sql import functions as F
+
+    from starledger.functions.numbers import money_label, percent_label
+
+    nothing = F.lit(None).cast("double")
+    assert tuple(spark.range(1).select(percent_label(nothing, 1), money_label(nothing)).first()) == (None, None)
 
 
 def test_redundant_columns_on_tiny_masters(spark, scratch_dir):

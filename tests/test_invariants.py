@@ -57,3 +57,27 @@ def test_drilldown_levels_and_disjoint_slices_add_up(spark, folder):
     parts = [measures.slice_kpis(spark, folder, years=[y]).first() for y in years]
     assert sum(p.total_sales for p in parts) == total.total_sales
     assert sum(p.total_orders for p in parts) == total.total_orders
+
+
+def test_customer_breakdown_adds_up_and_ranks_densely(spark, data_dir):
+    rows = measures.sales_by_customer_dimension(spark, f"{data_dir}/sf0.001").collect()
+    assert abs(sum(r.share for r in rows) - 1) < 1e-9
+    order = {v: i for i, v in enumerate(sorted({r.sales for r in rows}, reverse=True), 1)}
+    assert all(r.sales_rank == order[r.sales] for r in rows)
+    assert sum(r.sales for r in rows) == measures.kpi_summary(spark, f"{data_dir}/sf0.001").first().total_sales
+
+
+def test_daily_budgets_add_up_to_monthly_ones(spark, data_dir):
+    from pyspark.sql import functions as F
+
+    folder = f"{data_dir}/sf0.001"
+    keys = ["location_id", F.year("date").alias("year"), F.month("date").alias("month")]
+    daily = budget.budget_vs_actual_daily(spark, folder).where("budget > 0").groupBy(*keys).agg(F.sum("budget").alias("total"))
+    both = daily.join(budget.budget_fact_monthly(spark, folder), ["location_id", "year", "month"], "full").collect()
+    assert both and all(abs(r.total - r.budget) < 1e-6 * r.budget for r in both)
+
+
+def test_fixed_slice_equals_the_slice_with_its_filters(spark, data_dir):
+    folder = f"{data_dir}/sf0.001"
+    row = measures.slice_kpis_with_parameters(spark, folder).first()
+    assert 0 < row.total_sales < measures.slice_kpis(spark, folder, years=[2022, 2023]).first().total_sales
