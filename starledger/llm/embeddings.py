@@ -50,9 +50,10 @@ class Space:
     centres: np.ndarray
 
 
-def fit_space(vectors: DataFrame, vector: str, size: int) -> Space:
+def fit_space(vectors: DataFrame, vector: str, size: int, count: int) -> Space:
     """Axes from the product sums of all vectors; centres from a sample of
-    bounded size, each the sampled vector farthest from those before it."""
+    bounded size, each the sampled vector farthest from those before it. There
+    are about as many centres as the ``count`` of vectors fills tiles."""
 
     def products(batch: pa.RecordBatch):
         rows = unit_rows(batch.column(0))
@@ -66,7 +67,7 @@ def fit_space(vectors: DataFrame, vector: str, size: int) -> Space:
     sample = vectors.select(vector).orderBy(F.xxhash64(vector)).limit(SAMPLE).toArrow()
     rows = unit_rows(sample.column(0).combine_chunks()) @ axes
     nearest, chosen = rows @ rows[0], [0]
-    while len(chosen) < min(CENTRES, len(rows)) and nearest.min() < COSINE:
+    while len(chosen) < min(CENTRES, len(rows), 1 + count // TILE) and nearest.min() < COSINE:
         chosen.append(int(nearest.argmin()))
         nearest = np.maximum(nearest, rows @ rows[chosen[-1]])
     return Space(axes, rows[chosen])
@@ -139,8 +140,7 @@ def tiles(vectors: DataFrame, space: Space, vector: str, least: float) -> tuple[
         "tile", F.pmod(F.xxhash64("id"), parts))
     packed = tile.groupBy("cell", "tile").agg(F.collect_list(F.struct("id", "copies", "row")).alias("rows"))
     return packed.select("cell", "tile", F.col("rows.id").alias("ids"), F.col("rows.copies").alias("copies"),
-                         F.expr("aggregate(rows.row, cast('' as binary), (a, b) -> a)").alias("unused"),
-                         F.col("rows.row").alias("vectors")).drop("unused"), pairs
+                         F.col("rows.row").alias("vectors")), pairs
 
 
 def compare(packed: DataFrame, pairs: DataFrame, least: float) -> DataFrame:
@@ -190,9 +190,9 @@ def link_embeddings(embeddings: DataFrame, key: str = "vec_id", vector: str = "e
     good = embeddings.where(usable(F.col(vector)))
     classes = stored(good.groupBy(vector).agg(F.min(key).alias("id"), F.count("*").alias("copies")), "vectors")
     found = []
-    for size, _ in sorted(classes.groupBy(F.size(vector)).count().collect()):
+    for size, count in sorted(classes.groupBy(F.size(vector)).count().collect()):
         own = classes.where(F.size(vector) == size)
-        found.append(compare(*tiles(own, fit_space(own, vector, size), vector, least), least))
+        found.append(compare(*tiles(own, fit_space(own, vector, size, count), vector, least), least))
     kind = embeddings.schema[key].dataType.simpleString()
     links = embeddings.sparkSession.createDataFrame([], f"id {kind}, n bigint, low {kind}")
     for part in found:

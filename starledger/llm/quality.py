@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from starledger.llm.common import map_slices, read_table
 from starledger.llm.language import held_out
-from starledger.llm.words import LOWER_WORDS, RangeHash, flat, split_words
+from starledger.llm.words import LOWER_WORDS, RangeHash, Words, flat, split_words
 
 # English words of abuse; a text that uses one is not fit for training.
 ABUSE = ("asshole bastard bitch clown crap cretin dumb dumbass fuck fucking disgusting idiot idiotic imbecile jerk"
@@ -61,13 +61,16 @@ def hashes_of(words: list[str]) -> np.ndarray:
     return np.sort(split_words(pa.array(words), LOWER_WORDS).hashes())
 
 
-def votes(texts: pa.Array) -> np.ndarray:
+def votes(texts: pa.Array, words: Words | None = None, hashes: np.ndarray | None = None) -> np.ndarray:
     """One row of votes per text. Calling a text good takes the absence of
     abuse, so that flawless prose with an insult gets no praise."""
     data, offsets = flat(texts)
-    n = {name: np.diff(np.concatenate([[0], np.cumsum(table[data])])[offsets]) for name, table in CLASSES.items()}
-    words = split_words(texts, LOWER_WORDS, lower=True)
-    hashes = words.hashes()
+    cells = np.repeat(np.arange(len(texts)) * 256, np.diff(offsets)) + data
+    seen = np.bincount(cells, minlength=256 * len(texts)).reshape(-1, 256)
+    n = {name: seen @ table for name, table in CLASSES.items()}
+    if words is None:
+        words = split_words(texts, LOWER_WORDS, lower=True)
+        hashes = words.hashes()
     text = np.repeat(np.arange(len(texts)), np.diff(words.first))
     again = np.flatnonzero((hashes[1:] == hashes[:-1]) & (text[1:] == text[:-1])) if len(text) else []
     count = np.diff(words.first)
@@ -89,19 +92,21 @@ def votes(texts: pa.Array) -> np.ndarray:
     ], 1).astype(np.int8)
 
 
-def features(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Text and hashed feature of every distinct word, word start and vote."""
+def features(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Text and hashed feature of every distinct word, word start and vote;
+    and the number of words of each text."""
     words = split_words(texts, LOWER_WORDS, lower=True)
     text = np.repeat(np.arange(len(texts)), np.diff(words.first))
     ranges = RangeHash(words.data)
     start = ranges.of(words.starts, np.minimum(words.starts + 5, words.ends)) + np.uint64(1)
     half = np.uint64(size // 2)
-    found = votes(texts)
-    numbers = [ranges.of(words.starts, words.ends) % half, half + start % (half - np.uint64(64)),
+    whole = ranges.of(words.starts, words.ends)
+    found = votes(texts, words, whole)
+    numbers = [whole % half, half + start % (half - np.uint64(64)),
                (size - 1 - np.flatnonzero(np.ones_like(found)) % found.shape[1] * 3 - found.ravel() - 1).astype(np.uint64)]
     texts_of = [text, text, np.repeat(np.arange(len(texts)), found.shape[1])]
     keys = np.unique(np.concatenate(texts_of) * size + np.concatenate(numbers).astype(np.int64))
-    return keys // size, keys % size
+    return keys // size, keys % size, np.diff(words.first)
 
 
 def pattern_probabilities(patterns: np.ndarray, counts: np.ndarray, judged: np.ndarray, rounds: int = 100) -> np.ndarray:
@@ -181,7 +186,7 @@ def training_rows(docs: DataFrame, key: str, text: str, chances: dict[tuple, flo
 
     def work(batch: pa.RecordBatch):
         texts, judged = batch.column(0), batch.column(1).to_numpy()
-        row, found = features(texts, bounds.features)
+        row, found, _ = features(texts, bounds.features)
         parts = np.split(found.astype(np.int32), np.searchsorted(row, np.arange(1, len(texts))))
         patterns = np.column_stack([votes(texts), judged]).tolist()
         yield {"found": [p.tobytes() for p in parts], "target": [chances[tuple(p)] for p in patterns],
@@ -212,9 +217,8 @@ def score_quality(docs: DataFrame, judgements: DataFrame | None = None, key: str
 
     def work(batch: pa.RecordBatch):
         texts, table = batch.column(1), shared.value
-        row, found = features(texts, bounds.features)
+        row, found, count = features(texts, bounds.features)
         score = np.bincount(row, table[found], len(texts)) + table[-1]
-        count = np.diff(split_words(texts, LOWER_WORDS, lower=True).first)
         yield {key: batch.column(0), "score": np.where(count > 0, 1 / (1 + np.exp(-np.clip(score, -50, 50))), 0.0)}
 
     kind = docs.schema[key].dataType.simpleString()
