@@ -152,6 +152,13 @@ def sales_by_customer_dimension(spark: SparkSession, folder: str) -> DataFrame:
                       ratio(profit, "sales").alias("margin"), "share", "sales_rank")
 
 
+def sales_by_salesperson_dimension(spark: SparkSession, folder: str) -> DataFrame:
+    """Sales, profit, units, orders, margin, share and dense rank per salesperson."""
+    names = tables(spark, folder).salespeople.select("salesperson_id", "salesperson_name")
+    return agg.sales_by(analysed(spark, folder), ["salesperson_id"], names).select(
+        "salesperson_id", "salesperson_name", "sales", "profit", "quantity", "orders", "margin", "share", "sales_rank")
+
+
 _GROUPED_SQL = """,
 g AS (
     SELECT {key}, CAST(SUM(line_sales) AS DECIMAL(38,4)) AS sales, CAST(SUM(profit) AS DECIMAL(38,4)) AS profit,
@@ -462,34 +469,44 @@ SELECT CASE GROUPING_ID(year, quarter, month, order_date)
 FROM analysed GROUP BY ROLLUP (year, quarter, month, order_date)"""
 
 
-def entity_profile(spark: SparkSession, folder: str) -> DataFrame:
-    """Per product: sales, profit, margin, orders and its monthly series.
+def profile(spark: SparkSession, folder: str, names: DataFrame) -> DataFrame:
+    """Sales, profit, margin, orders and the monthly series of every member.
+    ``names`` holds the members' id, under its name in the sales, and label.
 
-    The monthly series is aggregated to (product, month) first, so each
-    product gathers at most one element per month, never its sales lines.
+    The monthly series is aggregated to (member, month) first, so each
+    member gathers at most one element per month, never its sales lines.
     """
+    key, label = names.columns
     a = analysed(spark, folder)
-    totals = agg.group_measures(a, ["product_id"])
     monthly = (
-        a.groupBy("product_id", F.date_format("order_date", "yyyy-MM").alias("year_month"))
+        a.groupBy(key, F.date_format("order_date", "yyyy-MM").alias("year_month"))
         .agg(F.sum("line_sales").cast("decimal(38,4)").alias("sales"))
-        .groupBy("product_id")
+        .groupBy(key)
         .agg(F.array_sort(F.collect_list(F.struct("year_month", "sales"))).alias("monthly"))
     )
-    names = tables(spark, folder).products.select("product_id", "product_name")
-    return (
-        totals.join(monthly, "product_id")
-        .join(names, "product_id", "left")
-        .select(
-            "product_id",
-            "product_name",
-            "sales",
-            "profit",
-            ratio("profit", "sales").alias("margin"),
-            "orders",
-            "monthly",
-        )
-    )
+    return agg.group_measures(a, [key]).join(monthly, key).join(names, key, "left").select(
+        key, label, "sales", "profit", ratio("profit", "sales").alias("margin"), "orders", "monthly")
+
+
+def entity_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """The profile of every product."""
+    return profile(spark, folder, tables(spark, folder).products.select("product_id", "product_name"))
+
+
+def entity_profile_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """The profile of every customer, salesperson and location, told apart by
+    id. A line of unknown cost adds no profit."""
+    t = tables(spark, folder)
+    parts = []
+    for dimension, names in (("customer", t.customers.select("customer_id", "customer_name")),
+                             ("salesperson", t.salespeople.select("salesperson_id", "salesperson_name")),
+                             ("location", t.locations.select("location_id", "city"))):
+        key, label = names.columns
+        profit = F.coalesce("profit", F.lit(0)).cast("decimal(38,4)")
+        parts.append(profile(spark, folder, names).select(
+            F.lit(dimension).alias("dimension"), F.col(key).alias("member_id"), F.col(label).alias("member_name"), "sales",
+            profit.alias("profit"), ratio(profit, "sales").alias("margin"), "orders", "monthly"))
+    return parts[0].unionAll(parts[1]).unionAll(parts[2])
 
 
 ENTITY_PROFILE_SQL = ANALYSED_SALES_SQL + """,

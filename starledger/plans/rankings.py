@@ -138,15 +138,25 @@ def _with_margin(per: DataFrame) -> DataFrame:
     return per.withColumn("margin", ratio("profit", "sales"))
 
 
-def lowest_margin_products(spark: SparkSession, folder: str) -> DataFrame:
-    """The eight products with the lowest realised margin.
+def _with_quotient(df: DataFrame, part: str, whole: str) -> DataFrame:
+    """Adds ``_m``, which sorts as ``part / whole`` of two amounts of money
+    does: the quotient by long division, twelve decimals at a time."""
+    out = df.withColumns({"_rest": F.expr(f"cast({part} * 10000 as decimal(38,0))"),
+                          "_by": F.expr(f"cast({whole} * 10000 as decimal(38,0))")})
+    digits = ["_d0", "_d1", "_d2", "_d3"]
+    for i, name in enumerate(digits):
+        if i:
+            out = out.withColumn("_rest", F.expr("cast(_rest * 1000000000000BD as decimal(38,0))"))
+        out = out.withColumn("_left", F.expr("cast(_rest % _by as decimal(38,0))")).withColumn(
+            name, F.expr("cast((_rest - _left) / _by as decimal(38,0))")).withColumn("_rest", F.col("_left"))
+    return out.withColumn("_m", F.struct(*digits)).drop("_rest", "_by", "_left", *digits)
 
-    Margins are compared exactly: the sort key is the decimal quotient at
-    scale 18, not the rounded double.
-    """
+
+def lowest_margin_products(spark: SparkSession, folder: str) -> DataFrame:
+    """The eight products with the lowest realised margin, compared by the
+    first 36 decimals of the quotient, not by the rounded double."""
     per = _with_margin(_product_measures(spark, folder)).where((F.col("sales") != 0) & F.col("profit").isNotNull())
-    exact = per.withColumn("_m", (F.col("profit").cast("decimal(38,18)") / F.col("sales")))
-    low = ranking.top_n(exact, "_m", 8, "product_id", descending=False)
+    low = ranking.top_n(_with_quotient(per, "profit", "sales"), "_m", 8, "product_id", descending=False)
     return low.join(_product_names(spark, folder), "product_id", "left").select(
         "position", "product_id", "product_name", "sales", "margin"
     )

@@ -17,7 +17,7 @@ from starledger.functions.numbers import money_label, percent_label, signed_perc
 from starledger.operators import aggregates as agg
 from starledger.plans import budget as budget_jobs
 from starledger.plans import measures, periods, rankings
-from starledger.plans.common import analysed, shared_analysed
+from starledger.plans.common import analysed, shared_analysed, tables
 
 
 def kpi_cards(spark: SparkSession, folder: str) -> DataFrame:
@@ -133,14 +133,15 @@ def _answers(spark: SparkSession, folder: str) -> list[DataFrame]:
     seas = measures.seasonality(spark, folder)
     bw = rankings.best_worst_months(spark, folder)
     days = rankings.biggest_sales_days(spark, folder)
+    states = tables(spark, folder).locations.where("state is not null").select("state").distinct()
     metric = F.col("metric")
     return [
         _answer(1, "total_sales", k, None, "total_sales"),
         _answer(2, "gross_profit", k, None, "gross_profit"),
-        _answer(2, "gross_margin", k, None, "gross_margin"),
-        _answer(3, "total_orders", k, None, "total_orders"),
-        _answer(3, "avg_order_value", k, None, "avg_order_value"),
-        _answer(3, "total_quantity", k, None, "total_quantity"),
+        _answer(3, "gross_margin", k, None, "gross_margin"),
+        _answer(1, "total_orders", k, None, "total_orders"),
+        _answer(1, "avg_order_value", k, None, "avg_order_value"),
+        _answer(1, "total_quantity", k, None, "total_quantity"),
         _answer(4, "full_year_growth", yoy, None, "full_year_growth"),
         _answer(4, "ytd_vs_prior", yoy, None, "ytd_vs_prior"),
         _answer(4, "ytd_vs_two_back", yoy, None, "ytd_vs_two_back"),
@@ -155,13 +156,15 @@ def _answers(spark: SparkSession, folder: str) -> list[DataFrame]:
         _answer(9, "top_ten_product_share", pc, None, "top_ten_share"),
         _answer(10, "top_customers_by_sales", tc.where(metric == "sales"), "customer_label", "value", "position"),
         _answer(11, "top_ten_customer_share", share, None, "top_ten_share"),
+        _answer(11, "customers", share, None, "customers"),
         _answer(12, "top_customers_by_profit", tc.where(metric == "profit"), "customer_label", "value", "position"),
         _answer(13, "best_salesperson", ts.where((metric == "sales") & (F.col("position") == 1)),
                 "salesperson_name", "value"),
         _answer(14, "top_salespeople_by_profit", ts.where(metric == "profit"), "salesperson_name", "value", "position"),
-        _answer(14, "top_salespeople_by_orders", ts.where(metric == "orders"), "salesperson_name", "value", "position"),
+        _answer(15, "top_salespeople_by_orders", ts.where(metric == "orders"), "salesperson_name", "value", "position"),
         _answer(15, "improvers", imp.where(F.col("kind") == "improver"), "salesperson_name", "growth", "position"),
         _answer(15, "decliners", imp.where(F.col("kind") == "decliner"), "salesperson_name", "growth", "position"),
+        _answer(16, "states", states, "state", F.lit(None), F.row_number().over(_by_id("state"))),
         _answer(16, "top_counties", terr.where(F.col("level") == "county").where(F.col("position") <= 5),
                 "name", "sales", "position"),
         _answer(16, "top_cities", terr.where(F.col("level") == "location"), "name", "sales", "position"),
@@ -169,6 +172,7 @@ def _answers(spark: SparkSession, folder: str) -> list[DataFrame]:
         _answer(17, "bottom_products", bottom.where(F.col("level") == "product"), "name", "sales", "position"),
         _answer(18, "population_sales_r", corr, None, "r"),
         _answer(18, "underpenetrated_cities", under, "city", "per_1k", "position"),
+        _answer(18, "underpenetrated_population", under, "city", "population", "position"),
         _answer(19, "budget_achievement", ach, None, "achievement"),
         _answer(20, "locations_above_budget", status, None, "above"),
         _answer(21, "locations_below_budget", status, None, "below"),
@@ -199,11 +203,14 @@ def management_answers(spark: SparkSession, folder: str) -> DataFrame:
 
 # --------------------------------------------------------------- dashboard
 
-CHART_COLUMNS = ["page", "chart", "series", "category", "position", "value"]
+CHART_COLUMNS = ["page", "chart", "series", "category", "name", "position", "value"]
 
 
 def _chart(page: str, chart: str, df: DataFrame, series: Column | str, category: Column | str,
-           value: Column | str, position: Column | str | None = None) -> DataFrame:
+           value: Column | str, position: Column | str | None = None, name: str | None = None) -> DataFrame:
+    """One series. ``category`` tells its points apart; ``name`` is what a
+    reader sees where that is an id."""
+
     def c(x):
         return F.col(x) if isinstance(x, str) else x
 
@@ -212,6 +219,7 @@ def _chart(page: str, chart: str, df: DataFrame, series: Column | str, category:
         F.lit(chart).alias("chart"),
         c(series).cast("string").alias("series"),
         c(category).cast("string").alias("category"),
+        c(category if name is None else name).cast("string").alias("name"),
         (F.lit(None) if position is None else c(position)).cast("int").alias("position"),
         c(value).cast("double").alias("value"),
     )
@@ -247,9 +255,12 @@ def _charts(spark: SparkSession, folder: str) -> list[DataFrame]:
     hist = measures.customer_sales_histogram(spark, folder)
     ts = rankings.top_salespeople(spark, folder).where(F.col("metric") == "sales")
     growth = periods.salesperson_yoy_growth(spark, folder)
-    team = agg.sales_by(a, ["salesperson_id"], None)
+    team = measures.sales_by_salesperson_dimension(spark, folder)
     territory = measures.territory_table(spark, folder)
     trend = measures.population_sales_trendline(spark, folder)
+    quarters = a.groupBy(F.year("order_date").alias("y"), F.quarter("order_date").alias("q")).agg(
+        F.sum("line_sales").alias("sales"))
+    customers = measures.sales_by_customer_dimension(spark, folder)
     bvl = budget_jobs.budget_by_location(spark, folder)
     bvm = budget_jobs.budget_by_month(spark, folder)
     low = budget_jobs.lowest_achievement_locations(spark, folder)
@@ -258,46 +269,53 @@ def _charts(spark: SparkSession, folder: str) -> list[DataFrame]:
         _chart("pulse", "monthly_trend", ma3, lit("sales"), F.date_format("month_start", "yyyy-MM"), "monthly_sales"),
         _chart("pulse", "monthly_trend", ma3, lit("ma3"), F.date_format("month_start", "yyyy-MM"), "ma3"),
         _chart("pulse", "sales_by_year", by_year, lit("sales"), "year", "sales"),
-        _chart("pulse", "top_products", tp, lit("sales"), "product_name", "value", "position"),
-        _chart("pulse", "top_counties", terr.where((F.col("level") == "county") & (F.col("position") <= 5)),
-               lit("sales"), "name", "sales", "position"),
+        _chart("pulse", "top_products", tp, lit("sales"), "product_id", "value", "position", "product_name"),
+        _chart("pulse", "top_counties", terr.where(F.col("level") == "county"),
+               lit("sales"), "member", "sales", "position", "name"),
         _chart("momentum", "monthly_by_year", mby_long, "y", "month", "v"),
+        _chart("momentum", "quarterly_by_year", quarters, "y", "q", "sales", "q"),
         _chart("momentum", "daily_sales", ma30, lit("sales"), "order_date", "daily_sales"),
         _chart("momentum", "daily_sales", ma30, lit("ma30"), "order_date", "ma30"),
         _chart("momentum", "spike_days", spikes, lit("sales"), "order_date", "daily_sales"),
         _chart("momentum", "running_total", running, lit("running_total"), "order_date", "running_total"),
-        _chart("product_lab", "pareto", pareto, lit("cum_share"), "product_name", "cum_share", "position"),
-        _chart("product_lab", "sales_vs_margin", prod, lit("margin"), "product_name", "margin"),
-        _chart("product_lab", "sales_vs_margin", prod, lit("sales"), "product_name", "sales"),
-        _chart("product_lab", "high_sales_below_median_margin", hsbm, lit("sales"), "product_name", "sales",
-               "position"),
-        _chart("product_lab", "bottom_products", bottom.where(F.col("level") == "product"), lit("sales"), "name",
-               "sales", "position"),
-        _chart("customers", "top_customers", tc, lit("sales"), "customer_label", "value", "position"),
+        _chart("product_lab", "pareto", pareto, lit("cum_share"), "product_id", "cum_share", "position", "product_name"),
+        _chart("product_lab", "pareto", pareto, lit("sales"), "product_id", "sales", "position", "product_name"),
+        *[_chart("product_lab", "sales_vs_margin", prod, lit(m), "product_id", m, name="product_name")
+          for m in ("sales", "margin", "profit", "quantity")],
+        _chart("product_lab", "high_sales_below_median_margin", hsbm, lit("sales"), "product_id", "sales",
+               "position", "product_name"),
+        _chart("product_lab", "bottom_products", bottom.where(F.col("level") == "product"), lit("sales"), "member",
+               "sales", "position", "name"),
+        _chart("customers", "top_customers", tc, lit("sales"), "customer_id", "value", "position", "customer_label"),
+        *[_chart("customers", "sales_vs_margin", customers, lit(m), "customer_id", m, name="customer_label")
+          for m in ("sales", "margin")],
         _chart("customers", "top_ten_share", share, lit("share"), lit("top ten"), "top_ten_share"),
         _chart("customers", "sales_histogram", hist, lit("customers"), "bin", "customers", "bin"),
-        _chart("sales_team", "top_salespeople", ts, lit("sales"), "salesperson_name", "value", "position"),
-        _chart("sales_team", "growth", growth, lit("growth"), "salesperson_name", "growth"),
-        _chart("sales_team", "margin", team, lit("margin"), "salesperson_id", "margin"),
-        _chart("territory", "map", territory, lit("sales"), "city", "sales"),
-        _chart("territory", "population_scatter", territory, lit("population"), "city", "population"),
-        _chart("territory", "population_trend", trend, lit("slope"), lit("slope"), "slope"),
-        _chart("territory", "top_cities", terr.where(F.col("level") == "location"), lit("sales"), "name", "sales",
-               "position"),
-        _chart("territory", "bottom_cities", bottom.where(F.col("level") == "location"), lit("sales"), "name",
-               "sales", "position"),
-        _chart("target_tracker", "budget_by_location", bvl, lit("actual"), "city", "actual"),
-        _chart("target_tracker", "budget_by_location", bvl, lit("budget"), "city", "budget"),
+        _chart("sales_team", "top_salespeople", ts, lit("sales"), "salesperson_id", "value", "position", "salesperson_name"),
+        _chart("sales_team", "growth", growth, lit("growth"), "salesperson_id", "growth", name="salesperson_name"),
+        *[_chart("sales_team", "members", team, lit(m), "salesperson_id", m, name="salesperson_name")
+          for m in ("orders", "sales", "profit", "margin")],
+        *[_chart("territory", "map", territory, lit(m), "location_id", m, name="city")
+          for m in ("latitude", "longitude", "sales", "sales_per_1k")],
+        *[_chart("territory", "population_scatter", territory, lit(m), "location_id", m, name="city")
+          for m in ("population", "sales")],
+        *[_chart("territory", "population_trend", trend, lit(m), lit(m), m) for m in ("slope", "intercept")],
+        _chart("territory", "top_cities", terr.where(F.col("level") == "location"), lit("sales"), "member", "sales",
+               "position", "name"),
+        _chart("territory", "bottom_cities", bottom.where(F.col("level") == "location"), lit("sales"), "member",
+               "sales", "position", "name"),
+        _chart("target_tracker", "budget_by_location", bvl, lit("actual"), "location_id", "actual", name="city"),
+        _chart("target_tracker", "budget_by_location", bvl, lit("budget"), "location_id", "budget", name="city"),
         _chart("target_tracker", "budget_by_month", bvm, lit("actual"), "month_start", "actual"),
         _chart("target_tracker", "budget_by_month", bvm, lit("budget"), "month_start", "budget"),
-        _chart("target_tracker", "lowest_achievement", low, lit("achievement"), "city", "achievement",
-               "position"),
+        _chart("target_tracker", "lowest_achievement", low, lit("achievement"), "location_id", "achievement",
+               "position", "city"),
     ]
 
 
 def dashboard_chart_data(spark: SparkSession, folder: str) -> DataFrame:
     """The data behind the dashboard charts as one long table of
-    (page, chart, series, category, position, value)."""
+    (page, chart, series, category, name, position, value)."""
     with shared_analysed(spark, folder):
         return _union(_charts(spark, folder))
 
