@@ -171,13 +171,14 @@ def candidate_pairs(unique: DataFrame, key: str) -> DataFrame:
     following = F.concat(F.slice("bands", 2, BANDS), F.slice("bands", 1, 1))
     entries = unique.select(F.col(key).alias("id"), F.explode(F.arrays_zip(
         F.col("bands").alias("band"), following.alias("next"))).alias("at")).select("id", "at.band", "at.next")
-    shared = entries.groupBy("band").agg(F.count("*").alias("size")).where("size > 1")
+    # Written first, as the leaders below: Spark splits a hot key only in a join of two plain exchanges.
+    shared = stored(entries.groupBy("band").agg(F.count("*").alias("size")).where("size > 1"), "shared_bands")
     entries = stored(entries.join(shared, "band"), "bands")
     weights = entries.groupBy("id").agg(F.sum("size").alias("weight"))
     entries = entries.select("id", F.explode(F.array("band", F.xxhash64("band", "next"))).alias("bucket")).join(weights, "id")
-    leader = entries.groupBy("bucket").agg(
+    leader = stored(entries.groupBy("bucket").agg(
         F.max(F.struct("weight", F.xxhash64("id").alias("order"), "id")).alias("top")).select(
-        "bucket", F.col("top.id").alias("leader"))
+        "bucket", F.col("top.id").alias("leader")), "leaders")
     return entries.join(leader, "bucket").where(F.col("id") != F.col("leader")).select(
         F.least("id", "leader").alias("a"), F.greatest("id", "leader").alias("b")).distinct()
 

@@ -120,7 +120,8 @@ def gather(docs: DataFrame, key: str, text: str, units: Units) -> Sorted:
     anew by nearly all of their content.
     """
     rows = stored(key_stretches(docs, key, text, units), "stretches")
-    shared = rows.groupBy("key").agg(F.count("*").alias("rows")).where("rows > 1").select("key")
+    # Written first: Spark splits a hot key only in a join of two plain exchanges.
+    shared = stored(rows.groupBy("key").agg(F.count("*").alias("rows")).where("rows > 1").select("key"), "shared_keys")
     rows = stored(rows.join(shared, "key"), "shared_stretches")
     classes = stored(rows.groupBy("key", "content").agg(
         F.count("*").alias("copies"), F.min(F.struct("id", "first", "n", "anchor")).alias("lead")), "classes")
