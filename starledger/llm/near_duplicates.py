@@ -26,6 +26,8 @@ SIMILARITY = 0.8
 # Texts of similarity 0.8 share one of the 24 in over 99 % of cases, closer ones almost always.
 BANDS, SKETCHES = 24, 3
 STEPS = (1, 5)
+# Factor by which the texts that lead in a band at once grow.
+MORE_LEADERS = 8
 LARGEST = np.uint64(0xFFFFFFFFFFFFFFFF)
 
 
@@ -160,35 +162,81 @@ def verify(pairs: DataFrame, texts: DataFrame, key: str, text: str, least: float
     return map_slices(joined.select("a", "b", "text_a", "text_b"), work, f"a {kind}, b {kind}, similar boolean")
 
 
-def candidate_pairs(unique: DataFrame, key: str) -> DataFrame:
-    """Pairs (``a``, ``b``) of different texts to compare.
-
-    Of the texts that share a band, the one that shares most bands with others
-    is compared with each of them. The same happens among those of them that
-    share the next band too, so that like texts still meet where a band holds
-    unlike ones. A band costs two comparisons a text, never all pairs.
-    """
+def shared_bands(unique: DataFrame, key: str) -> DataFrame:
+    """``id``, ``band`` and the ``next`` band of every text for each band that
+    it shares with another, and how many do (``size``)."""
     following = F.concat(F.slice("bands", 2, BANDS), F.slice("bands", 1, 1))
     entries = unique.select(F.col(key).alias("id"), F.explode(F.arrays_zip(
         F.col("bands").alias("band"), following.alias("next"))).alias("at")).select("id", "at.band", "at.next")
     # Written first, as the leaders below: Spark splits a hot key only in a join of two plain exchanges.
     shared = stored(entries.groupBy("band").agg(F.count("*").alias("size")).where("size > 1"), "shared_bands")
-    entries = stored(entries.join(shared, "band"), "bands")
+    return stored(entries.join(shared, "band"), "bands")
+
+
+def first_leaders(entries: DataFrame) -> DataFrame:
+    """The texts of each ``bucket`` with its ``leader``, the one that shares
+    most bands with others. A bucket is a band, or a band and the next one, so
+    that like texts meet early where a band holds unlike ones."""
     weights = entries.groupBy("id").agg(F.sum("size").alias("weight"))
-    entries = entries.select("id", F.explode(F.array("band", F.xxhash64("band", "next"))).alias("bucket")).join(weights, "id")
+    entries = entries.select("id", "band", "size", F.explode(F.array("band", F.xxhash64("band", "next"))).alias("bucket")).join(
+        weights, "id")
     leader = stored(entries.groupBy("bucket").agg(
         F.max(F.struct("weight", F.xxhash64("id").alias("order"), "id")).alias("top")).select(
         "bucket", F.col("top.id").alias("leader")), "leaders")
-    return entries.join(leader, "bucket").where(F.col("id") != F.col("leader")).select(
-        F.least("id", "leader").alias("a"), F.greatest("id", "leader").alias("b")).distinct()
-
-
-def duplicate_links(unique: DataFrame, docs: DataFrame, key: str, text: str, least: float) -> DataFrame:
-    """Links between different texts, each candidate pair aligned once."""
-    pairs = stored(candidate_pairs(unique, key), "pairs")
-    asked = pairs.select(F.explode(F.array("a", "b")).alias(key)).distinct()
-    texts = stored(docs.select(key, text).join(asked, key, "left_semi"), "candidates")
-    return verify(pairs, texts, key, text, least).where("similar").select("a", "b")
+    return entries.join(leader, "bucket").where(F.col("id") != F.col("leader"))
+
+
+def pairs_of(met: DataFrame) -> DataFrame:
+    """Each pair of ``id`` and ``leader`` once, as ``a`` and ``b``."""
+    return met.select(F.least("id", "leader").alias("a"), F.greatest("id", "leader").alias("b")).distinct()
+
+
+def still_apart(waiting: DataFrame, groups: DataFrame, leaders: int) -> DataFrame:
+    """The ``waiting`` texts of bands that hold several groups, with their
+    ``group``. About ``leaders`` of those outside a band's largest group lead."""
+    grouped = stored(waiting.select("band", "id").join(groups.withColumnRenamed("node", "id"), "id", "left").select(
+        "band", "id", F.coalesce("component", "id").alias("group")), "grouped")
+    sizes = grouped.groupBy("band", "group").agg(F.count("*").alias("size"))
+    bands = stored(sizes.groupBy("band").agg(
+        F.max(F.struct("size", "group")).alias("top"), F.sum("size").alias("all")).select(
+        "band", F.col("top.group").alias("largest"), (F.col("all") - F.col("top.size")).alias("outside")).where(
+        "outside > 0"), "open_bands")
+    drawn = F.pmod(F.xxhash64("id", "band", F.lit(leaders)), F.col("outside")) < leaders
+    return stored(grouped.join(bands, "band").select(
+        "band", "id", "group", ((F.col("group") != F.col("largest")) & drawn).alias("leads")), "waiting")
+
+
+def linked_groups(unique: DataFrame, docs: DataFrame, key: str, text: str, least: float) -> DataFrame:
+    """``node`` and ``component`` of the texts linked to others, directly or
+    through others.
+
+    Any two texts that share a band are compared, unless they are known to be
+    in one group by then. One text of a band leads first and is compared with
+    all others, which joins most of a group. Then texts outside the band's
+    largest group lead, more of them each time, until one group is left among
+    those that have not led.
+    """
+    entries = shared_bands(unique, key)
+    texts = stored(docs.select(key, text).join(entries.select(F.col("id").alias(key)).distinct(), key, "left_semi"), "candidates")
+    met = first_leaders(entries)
+    pairs = stored(pairs_of(met), "pairs")
+    # Whoever met the leader of the band itself has not led there.
+    waiting = met.where("bucket = band and size > 2").select("band", "id")
+    compared, groups, leaders = pairs, None, 1
+    while True:
+        links = verify(pairs, texts, key, text, least).where("similar").select("a", "b")
+        if groups is not None:
+            links = links.unionAll(groups.select("node", "component"))
+        groups = stored(connected_components(links), "groups")
+        leaders *= MORE_LEADERS
+        waiting = still_apart(waiting, groups, leaders)
+        if waiting.isEmpty():
+            return groups
+        leading = waiting.where("leads").select("band", F.col("id").alias("leader"), F.col("group").alias("other"))
+        met = waiting.join(leading, "band").where(F.col("group") != F.col("other"))
+        pairs = stored(pairs_of(met).join(compared, ["a", "b"], "left_anti"), "pairs")
+        compared = compared.unionAll(pairs)
+        waiting = waiting.where("not leads")
 
 
 def group_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", least: float = SIMILARITY) -> DataFrame:
@@ -206,8 +254,8 @@ def group_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", l
     members = sketches.select(key, "digest").join(first, "digest", "left").select(
         key, F.coalesce("first", key).alias("first"))
     unique = sketches.where("digest is not null").join(first, "digest").where(F.col(key) == F.col("first"))
-    links = duplicate_links(unique.dropDuplicates([key]).select(key, "bands"), docs, key, text, least)
-    groups = connected_components(links).withColumnsRenamed({"node": "first", "component": "group_id"})
+    groups = linked_groups(unique.dropDuplicates([key]).select(key, "bands"), docs, key, text, least).withColumnsRenamed(
+        {"node": "first", "component": "group_id"})
     return members.join(groups, "first", "left").select(key, F.coalesce("group_id", "first").alias("group_id"))
 
 

@@ -122,6 +122,19 @@ def test_near_copies_share_a_group_and_others_do_not(spark):
     assert (groups[44], groups[46]) == (43, 45)
 
 
+def test_all_texts_of_a_band_meet(spark):
+    """Pairs of near copies, unlike each other, that all share one band only."""
+    draw = random.Random(6)
+    rows = []
+    for i in range(0, 40, 2):  # invented texts
+        own = [f"word{draw.randrange(900)}" for _ in range(60)]
+        rows += [(i, " ".join(own)), (i + 1, " ".join([*own, "more"]))]
+    bands = spark.createDataFrame([(i, [-1, *range(100 * i, 100 * i + near_duplicates.BANDS - 1)]) for i, _ in rows],
+                                  "doc_id long, bands array<long>")
+    found = near_duplicates.linked_groups(bands, frame(spark, rows), "doc_id", "text", 0.8)
+    assert dict(map(tuple, found.collect())) == {i: i - i % 2 for i in range(40)}
+
+
 def test_components_of_chains_stars_and_loops(spark):
     links = [(i, i + 1) for i in range(10, 40)] + [(50, i) for i in range(51, 70)] + [(80, 80), (None, 3), (90, 91), (91, 90)]
     found = dict(map(tuple, connected_components(spark.createDataFrame(links, "a long, b long")).collect()))
