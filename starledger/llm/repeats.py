@@ -5,16 +5,19 @@ that are equal must meet in one task. Each window is keyed by the smallest
 hash among the short runs inside it, which equal windows share. Neighbouring
 windows mostly have the same smallest run, so they travel as one stretch.
 Stretches that occur whole more than once need no closer look; only those that
-share a key but differ are cut out of the text and compared.
+share a key but differ are cut out of the text and compared. Where too many
+differ, they are split into parts that are sorted in the same way.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,8 +26,8 @@ from starledger.llm.words import RangeHash
 
 # Stretches under one key that a single task compares; keys with more are split further.
 MOST_UNDER_KEY = 2_000
-# Windows of a split stretch that share a key made of all they have in common.
-FINE = 16
+# A split stretch is keyed anew every so many parts of a window, then at every window.
+PARTS = 25
 # Ties between the upper halves of hashes go to the leftmost run, in every task alike.
 POSITION_BITS = 32
 
@@ -115,64 +118,91 @@ def gather(docs: DataFrame, key: str, text: str, units: Units) -> Sorted:
     """Find the stretches that may hold repeated windows.
 
     Counting happens where the rows are before they move. Of stretches with
-    equal content only the earliest is cut out, and only if another content
-    shares its key. Under a key with very many contents, windows are keyed
-    anew by nearly all of their content.
+    equal content only the earliest is looked at further, and only if another
+    content shares its key. Under a key with at most ``MOST_UNDER_KEY``
+    contents these are cut out. Under others they are split, at last into
+    single windows, and equal parts are counted again, so that no key brings
+    more than that to one task.
     """
     rows = stored(key_stretches(docs, key, text, units), "stretches")
-    # Written first: Spark splits a hot key only in a join of two plain exchanges.
-    shared = stored(rows.groupBy("key").agg(F.count("*").alias("rows")).where("rows > 1").select("key"), "shared_keys")
-    rows = stored(rows.join(shared, "key"), "shared_stretches")
-    classes = stored(rows.groupBy("key", "content").agg(
-        F.count("*").alias("copies"), F.min(F.struct("id", "first", "n", "anchor")).alias("lead")), "classes")
-    classes = classes.join(classes.groupBy("key").agg(F.count("*").alias("contents")), "key")
-    repeated = classes.where("copies > 1").select("key", "content", F.col("lead.id").alias("lead_id"),
-                                                  F.col("lead.first").alias("lead_first"))
-    whole = rows.join(repeated, ["key", "content"]).select(
-        "id", "first", "n", ((F.col("id") == F.col("lead_id")) & (F.col("first") == F.col("lead_first"))).alias("leads"))
-    asked = classes.where("contents > 1").groupBy(F.col("lead.id").alias(key)).agg(F.collect_list(F.struct(
-        F.col("lead.first").alias("first"), F.col("lead.n").alias("n"), F.col("lead.anchor").alias("anchor"),
-        "key", (F.col("contents") > MOST_UNDER_KEY).alias("fine"))).alias("asked"))
-    return Sorted(whole, cut(docs.select(key, text).join(asked, key), key, text, units))
-
-
-def cut(asked: DataFrame, key: str, text: str, units: Units) -> DataFrame:
+    whole, few = [], []
+    block = max(units.window // PARTS, 1)
+    while True:
+        # Written first: Spark splits a hot key only in a join of two plain exchanges.
+        shared = stored(rows.groupBy("key").agg(F.count("*").alias("rows")).where("rows > 1").select("key"), "shared_keys")
+        rows = stored(rows.join(shared, "key"), "shared_stretches")
+        classes = stored(rows.groupBy("key", "content").agg(
+            F.count("*").alias("copies"), F.min(F.struct("id", "first", "n", "anchor")).alias("lead")), "classes")
+        repeated = classes.where("copies > 1").select("key", "content", F.col("lead.id").alias("lead_id"),
+                                                      F.col("lead.first").alias("lead_first"))
+        whole.append(rows.join(repeated, ["key", "content"]).select("id", "first", "n", (
+            (F.col("id") == F.col("lead_id")) & (F.col("first") == F.col("lead_first"))).alias("leads")))
+        contents = stored(classes.groupBy("key").agg(F.count("*").alias("contents")).where("contents > 1"), "contents")
+        differ = classes.join(contents, "key").select("lead.*", "key", "contents")
+        few.append(differ.where(F.col("contents") <= MOST_UNDER_KEY))
+        if contents.where(F.col("contents") > MOST_UNDER_KEY).isEmpty():
+            break
+        many = differ.where(F.col("contents") > MOST_UNDER_KEY)
+        rows = stored(split(asked_of(docs, many, key, text), units, block), "parts")
+        block = 1
+    return Sorted(reduce(DataFrame.unionAll, whole), cut(asked_of(docs, reduce(DataFrame.unionAll, few), key, text), units))
+
+
+def asked_of(docs: DataFrame, asked: DataFrame, key: str, text: str) -> DataFrame:
+    """``id`` and ``text`` of the documents with ``asked`` stretches, and these."""
+    gathered = asked.groupBy("id").agg(F.collect_list(F.struct("first", "n", "anchor", "key")).alias("asked"))
+    return docs.select(F.col(key).alias("id"), F.col(text).alias("text")).join(gathered, "id").select("id", "text", "asked")
+
+
+def split(asked: DataFrame, units: Units, block: int) -> DataFrame:
+    """The asked stretches in parts of up to ``block`` windows, as rows like
+    those of ``key_stretches``. Windows equally far from the keying run, in
+    blocks, share a part; its key is made of all that such windows have in common."""
+
+    def work(batch: pa.RecordBatch):
+        sequence, begins = units.split(batch.column(1))
+        ranges = RangeHash(sequence)
+        text = np.repeat(np.arange(batch.num_rows), pc.list_value_length(batch.column(2)).to_numpy(zero_copy_only=False))
+        rows = batch.column(2).flatten()
+        first, n, anchor, key = (pc.struct_field(rows, name).to_numpy(zero_copy_only=False).astype(np.int64)
+                                 for name in ("first", "n", "anchor", "key"))
+        own = np.repeat(np.arange(len(n)), n)
+        place = np.arange(len(own)) - np.repeat(np.cumsum(n) - n - first, n)
+        away = (anchor[own] - place) // block
+        change = np.ones(len(own), bool)
+        change[1:] = (own[1:] != own[:-1]) | (away[1:] != away[:-1])
+        heads = np.flatnonzero(change)
+        count = np.diff(np.append(heads, len(own)))
+        own, place = own[heads], place[heads]
+        begin = begins[text[own]]
+        last = begin + anchor[own] - away[heads] * block
+        common = ranges.of(last, last - block + 1 + units.window)
+        content = ranges.of(begin + place, begin + place + count + units.window - 1)
+        yield {"id": batch.column(0).take(pa.array(text[own])), "first": place, "n": count, "anchor": anchor[own],
+               "key": common.view(np.int64) ^ key[own], "content": content.view(np.int64)}
+
+    kind = asked.schema["id"].dataType.simpleString()
+    return map_slices(asked, work, f"id {kind}, first int, n int, anchor int, key bigint, content bigint")
+
+
+def cut(asked: DataFrame, units: Units) -> DataFrame:
     """The asked stretches with their content: ``key``, ``id``, ``first``,
     ``n`` windows, ``units`` (packed sequence)."""
 
-    def parts(begin: int, row: dict, ranges: RangeHash) -> Iterator[tuple[int, int, int]]:
-        first, last = row["first"], row["first"] + row["n"]
-        if not row["fine"]:
-            yield first, row["n"], row["key"]
-            return
-        while first < last:
-            # Windows as far from the keying run as these share the rest of it.
-            block = (row["anchor"] - first) // FINE
-            stop = min(last, row["anchor"] - block * FINE + 1)
-            low = row["anchor"] - block * FINE
-            common = ranges.of(np.array([begin + low]), np.array([begin + low - FINE + 1 + units.window]))[0]
-            yield first, stop - first, int(common.astype(np.int64)) ^ row["key"]
-            first = stop
-
     def work(batch: pa.RecordBatch):
         sequence, begins = units.split(batch.column(1))
-        ranges = None
         out = {name: [] for name in ("key", "id", "first", "n", "units")}
-        for i, (id_, rows) in enumerate(zip(batch.column(0).to_pylist(), batch.column(2).to_pylist())):
+        for begin, id_, rows in zip(begins.tolist(), batch.column(0).to_pylist(), batch.column(2).to_pylist()):
             for row in rows:
-                if row["fine"] and ranges is None:
-                    ranges = RangeHash(sequence)
-                for first, n, own in parts(int(begins[i]), row, ranges):
-                    at = int(begins[i]) + first
-                    out["key"].append(own)
-                    out["id"].append(id_)
-                    out["first"].append(first)
-                    out["n"].append(n)
-                    out["units"].append(sequence[at : at + n + units.window - 1].tobytes())
+                at = begin + row["first"]
+                out["id"].append(id_)
+                for name in ("key", "first", "n"):
+                    out[name].append(row[name])
+                out["units"].append(sequence[at : at + row["n"] + units.window - 1].tobytes())
         yield out
 
-    kind = asked.schema[key].dataType.simpleString()
-    return map_slices(asked.select(key, text, "asked"), work, f"key bigint, id {kind}, first int, n int, units binary")
+    kind = asked.schema["id"].dataType.simpleString()
+    return map_slices(asked, work, f"key bigint, id {kind}, first int, n int, units binary")
 
 
 def by_key(pieces: DataFrame, work: Callable[[list[dict]], dict], schema: str, most: int) -> DataFrame:

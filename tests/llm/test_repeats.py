@@ -73,6 +73,17 @@ def test_only_passages_seen_earlier_are_cut(spark, texts, monkeypatch, split_fro
         assert (found[i].n_words, found[i].n_removed) == (len(words), sum(covered))
 
 
+@pytest.mark.parametrize("split_text, window", [(suffix_array.flat, 100), (suffix_automaton.word_hashes, 20)])
+def test_a_passage_of_many_documents_does_not_meet_in_one_task(spark, monkeypatch, split_text, window):
+    monkeypatch.setattr(repeats, "MOST_UNDER_KEY", 10)
+    passage = " ".join(f"shared{i}" for i in range(24))
+    rows = [(i, " ".join([*(f"a{i}b{k}" for k in range(25)), passage, *(f"c{i}d{k}" for k in range(25))]))
+            for i in range(60)]  # invented texts around one passage
+    found = repeats.gather(frame(spark, rows), "doc_id", "text", repeats.Units(split_text, window))
+    assert max((r["count"] for r in found.pieces.groupBy("key").count().collect()), default=0) <= 10
+    assert found.whole.select("id").distinct().count() == 60
+
+
 def test_no_documents_have_no_repeats(spark):
     empty = spark.createDataFrame([], SCHEMA)
     assert suffix_array.remove_repeats(empty).count() == 0
