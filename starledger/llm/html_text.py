@@ -43,6 +43,7 @@ CLOSES = {"p": {"p"}, "li": {"li"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}
 SCOPES = frozenset("ul ol table dl div section article body select".split())
 ENDS_P = frozenset("address article aside blockquote div dl fieldset figure footer form h1 h2 h3 h4 h5 h6 header hr"
                    " main nav ol p pre section table ul".split())
+LISTS = frozenset("ul ol dl table".split())
 PUNCTUATION = re.compile(r"[.,;:!?…。，、！？；：]")
 SMOOTHING = np.array([0.25, 0.5, 0.25])
 # Share of the page's mean score, weighted by text, that a path must reach.
@@ -55,12 +56,14 @@ def is_box(attributes: str) -> bool:
                for part in NAME_PARTS.findall("".join(found)))
 
 
-def pieces(page: str) -> list[tuple[tuple[str, ...], str]]:
-    """Text blocks in page order, each with its path of tags. Text outside the
-    article by the meaning of a tag or name is left out."""
-    found: list[tuple[tuple[str, ...], str]] = []
-    stack: list[tuple[str, bool]] = []
+def pieces(page: str) -> list[tuple[tuple[str, ...], str, tuple[int, ...]]]:
+    """Text blocks in page order, each with its path of tags and where these
+    elements begin. Text outside the article by the meaning of a tag or name
+    is left out."""
+    found: list[tuple[tuple[str, ...], str, tuple[int, ...]]] = []
+    stack: list[tuple[str, bool, int]] = []
     path: tuple[str, ...] = ()
+    places: tuple[int, ...] = ()
     text: list[str] = []
     hidden, at = 0, 0
 
@@ -68,13 +71,14 @@ def pieces(page: str) -> list[tuple[tuple[str, ...], str]]:
         block = " ".join(entities.unescape("".join(text)).split())
         text.clear()
         if block:
-            found.append((path, block))
+            found.append((path, block, places))
 
     def pop(to: int) -> None:
-        nonlocal hidden, path
-        hidden -= sum(box for _, box in stack[to:])
+        nonlocal hidden, path, places
+        hidden -= sum(box for _, box, _ in stack[to:])
         del stack[to:]
-        path = tuple(tag for tag, _ in stack if tag not in INLINE)
+        path = tuple(tag for tag, _, _ in stack if tag not in INLINE)
+        places = tuple(place for tag, _, place in stack if tag not in INLINE)
 
     for mark in MARKUP.finditer(page):
         if not hidden:
@@ -100,20 +104,23 @@ def pieces(page: str) -> list[tuple[tuple[str, ...], str]]:
                 break
         if tag not in VOID and not mark[4].endswith("/"):
             box = tag in OUTSIDE or tag not in ("html", "body", "main", "article") and is_box(mark[4])
-            stack.append((tag, box))
+            stack.append((tag, box, at))
             hidden += box
             if tag not in INLINE:
-                path = (*path, tag)
+                path, places = (*path, tag), (*places, at)
     if not hidden:
         text.append(page[at:])
     flush()
     return found
 
 
-def content(blocks: list[tuple[tuple[str, ...], str]]) -> list[str]:
-    """The blocks on paths whose smoothed and fused ratios mark content."""
-    if not blocks:
+def content(found: list[tuple[tuple[str, ...], str, tuple[int, ...]]]) -> list[str]:
+    """The blocks on paths whose smoothed and fused ratios mark content, and
+    the lists and tables that belong to such text: their items are short, so
+    the nearest enclosing element that holds paragraphs decides for them."""
+    if not found:
         return []
+    blocks = [(path, text) for path, text, _ in found]
     sizes = np.array([len(text) for _, text in blocks], float)
     marks = np.array([len(PUNCTUATION.findall(text)) for _, text in blocks], float)
 
@@ -135,7 +142,16 @@ def content(blocks: list[tuple[tuple[str, ...], str]]) -> list[str]:
         by_path[path].append(i)
     least = THRESHOLD * np.average(score, weights=sizes)
     chosen = {path for path, own in by_path.items() if score[own].mean() >= least}
-    return [text for path, text in blocks if path in chosen]
+    holds: dict[tuple[int, ...], bool] = {}
+    for path, _, places in found:
+        if path[-1:] == ("p",) and not LISTS.intersection(path):
+            holds[places[:-1]] = holds.get(places[:-1], False) or path in chosen
+
+    def belongs(path: tuple[str, ...], places: tuple[int, ...]) -> bool:
+        outer = next((i for i, tag in enumerate(path) if tag in LISTS), 0)
+        return next((holds[places[:i]] for i in range(outer, 0, -1) if places[:i] in holds), False)
+
+    return [text for path, text, places in found if path in chosen or belongs(path, places)]
 
 
 def extract(pages: DataFrame, key: str = "page_id", html: str = "html", keep: tuple[str, ...] = ("url",)) -> DataFrame:

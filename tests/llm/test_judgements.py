@@ -75,6 +75,15 @@ def test_only_the_article_is_left_of_a_page(spark):
     assert [found[i] for i in range(2, 6)] == ["", "", "bare <text", ""]
 
 
+def test_short_items_beside_long_paragraphs_stay():
+    long = "A clause of this invented text, and one more. " * 9
+    items, cells = [f"Item number {i}" for i in range(6)], [f"{i} kg" for i in range(6)]
+    page = (f"<body><div><ul><li>Home<li>News</ul></div><article><p>{long}<p>{long}<ul><li>{'<li>'.join(items)}</ul>"
+            f"<div><table><tr><td>{'<td>'.join(cells)}</table></div><p>{long}</article>")
+    found = html_text.content(html_text.pieces(page))
+    assert found == [long.strip()] * 2 + items + cells + [long.strip()]
+
+
 def test_links_match_all_cosines(spark):
     draw = np.random.default_rng(7)
     centres = draw.normal(size=(12, 24))
