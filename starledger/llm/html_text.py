@@ -37,6 +37,8 @@ BOXES = frozenset(
     " cookies disqus footer header login masthead menu modal nav navbar navigation newsletter notice pagination popup"
     " promo related replies reply share sharing sidebar social sponsor sponsored subscribe toolbar widget"
     " complementary contentinfo search".split())
+# First parts of names that tell what an element has or lacks, not what it is.
+ABOUT = frozenset("no not has have with without hide show".split())
 NAME_PARTS = re.compile(r"[a-z]+|[A-Z][a-z]*")
 CLOSES = {"p": {"p"}, "li": {"li"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"},
           "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "option": {"option"}}
@@ -51,21 +53,28 @@ THRESHOLD = 0.1
 
 
 def is_box(attributes: str) -> bool:
-    """Whether the names of an element call it something around the article."""
-    return any(part.lower() in BOXES for found in NAMES.findall(attributes)
-               for part in NAME_PARTS.findall("".join(found)))
+    """Whether a name of an element, or its first or last part, calls it
+    something around the article. Names like ``no-sidebar`` do not."""
+    for name in " ".join("".join(found) for found in NAMES.findall(attributes)).split():
+        parts = [part.lower() for part in NAME_PARTS.findall(name)]
+        if parts and parts[0] not in ABOUT and (parts[0] in BOXES or parts[-1] in BOXES):
+            return True
+    return False
 
 
 def pieces(page: str) -> list[tuple[tuple[str, ...], str, tuple[int, ...]]]:
     """Text blocks in page order, each with its path of tags and where these
     elements begin. Text outside the article by the meaning of a tag or name
-    is left out."""
+    is left out. A name does not count if the element holds the main
+    part or first article of the page or, without these, most paragraph text."""
     found: list[tuple[tuple[str, ...], str, tuple[int, ...]]] = []
     stack: list[tuple[str, bool, int]] = []
     path: tuple[str, ...] = ()
     places: tuple[int, ...] = ()
     text: list[str] = []
-    hidden, at = 0, 0
+    named: set[int] = set()
+    holders: set[int] = set()
+    hidden, at, marked = 0, 0, False
 
     def flush() -> None:
         block = " ".join(entities.unescape("".join(text)).split())
@@ -103,7 +112,13 @@ def pieces(page: str) -> list[tuple[tuple[str, ...], str, tuple[int, ...]]]:
             if stack[i][0] in SCOPES:
                 break
         if tag not in VOID and not mark[4].endswith("/"):
-            box = tag in OUTSIDE or tag not in ("html", "body", "main", "article") and is_box(mark[4])
+            named_box = tag not in ("html", "body", "main") and is_box(mark[4])
+            box = tag in OUTSIDE or tag in INLINE and named_box
+            if not hidden and (tag == "main" or tag == "article" and not marked and not named_box):
+                holders.update(places)
+                marked = True
+            if named_box and tag != "article":
+                named.add(at)
             stack.append((tag, box, at))
             hidden += box
             if tag not in INLINE:
@@ -111,7 +126,12 @@ def pieces(page: str) -> list[tuple[tuple[str, ...], str, tuple[int, ...]]]:
     if not hidden:
         text.append(page[at:])
     flush()
-    return found
+    if named and not marked:
+        sizes = [(len(block), own) for path, block, own in found if path[-1:] == ("p",)]
+        half = sum(size for size, _ in sizes) / 2
+        holders.update(box for box in named if sum(size for size, own in sizes if box in own) > half)
+    named -= holders
+    return [piece for piece in found if not named.intersection(piece[2])]
 
 
 def content(found: list[tuple[tuple[str, ...], str, tuple[int, ...]]]) -> list[str]:

@@ -84,6 +84,14 @@ def test_short_items_beside_long_paragraphs_stay():
     assert found == [long.strip()] * 2 + items + cells + [long.strip()]
 
 
+@pytest.mark.parametrize("name", ["layout no-sidebar", "has-header", "sidebar-left-layout", "search"])
+@pytest.mark.parametrize("tag", ["main", "article", "div"])
+def test_wrappers_named_after_boxes_keep_the_article(name, tag):
+    page = (f'<body><div class="{name}"><{tag}><p>{ARTICLE}</p></{tag}><div class="related-posts"><p>More, here.</p></div>'
+            '</div><div class="comments"><p>Nice, thanks.</p></div>')
+    assert html_text.content(html_text.pieces(page)) == [ARTICLE]
+
+
 def test_links_match_all_cosines(spark):
     draw = np.random.default_rng(7)
     centres = draw.normal(size=(12, 24))
