@@ -39,6 +39,12 @@ def money_label(value: Column | str) -> Column:
     return F.concat(F.lit("$"), F.format_number(F.bround(_col(value), 0), 0))
 
 
+def millions_label(value: Column | str) -> Column:
+    """'$1.23M': millions with two decimals, half to even, of a decimal value."""
+    millions = _col(value).cast("decimal(31,4)") * F.lit("0.000001").cast("decimal(6,6)")
+    return F.concat(F.lit("$"), F.bround(millions, 2).cast("decimal(38,2)").cast("string"), F.lit("M"))
+
+
 def percent_label(fraction: Column | str, decimals: int) -> Column:
     """fraction * 100 with ``decimals`` places and a '%' sign, half to even."""
     pct = F.bround(_col(fraction).cast("double") * 100.0, decimals)

@@ -152,3 +152,24 @@ def status_counts(per_location: DataFrame) -> DataFrame:
         F.count_if(F.col("budget") == 0).cast("bigint").alias("no_budget"),
         F.min("achievement").alias("lowest_achievement"),
     )
+
+
+def budget_from_sales(sales: DataFrame, locations: DataFrame) -> DataFrame:
+    """A budget learned from analysed sales: every location's sales of the last
+    complete year, spread over the months by their share of all sales of the
+    complete years.
+
+    The twelve weights add up to 1 unless the complete years have no sales,
+    when all are 0. Locations that never sold have a budget of 0.
+    """
+    zero = F.lit(0).cast("decimal(38,4)")
+    complete = in_complete_years(sales)
+    months = complete.groupBy("month").agg(F.sum("line_sales").alias("_sales"))
+    total = complete.agg(F.sum("line_sales").alias("_total"))
+    weights = sales.sparkSession.range(1, 13).select(F.col("id").cast("int").alias("month")).join(months, "month", "left").crossJoin(
+        total).select("month", F.coalesce(ratio("_sales", "_total"), F.lit(0.0)).alias("weight"))
+    last = sales.agg((F.year(F.max("order_date")) - 1).alias("_year"))
+    annual = sales.join(F.broadcast(last), F.col("year") == F.col("_year")).groupBy("location_id").agg(F.sum("line_sales").alias("_annual"))
+    return locations.select("location_id").join(annual, "location_id", "left").crossJoin(F.broadcast(weights)).select(
+        "location_id", "month", F.coalesce("_annual", zero).cast("decimal(38,4)").alias("annual_budget"), "weight",
+        (F.coalesce("_annual", zero).cast("double") * F.col("weight")).alias("budget"))

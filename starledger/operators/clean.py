@@ -29,15 +29,18 @@ def require_same_columns(frames: Sequence[DataFrame]) -> list[str]:
     return columns[0] if columns else []
 
 
-def sheet_column_lists(sales_orders: DataFrame) -> DataFrame:
-    """The distinct non-null column sets per sheet, one row per (sheet, columns).
+def sheet_report(sales_orders: DataFrame) -> DataFrame:
+    """Per sheet: its rows, the business columns it lacks and its incomplete rows.
 
-    Appended sheets arrive typed into one table, so the check here is that
-    every yearly sheet fills the same business columns: a sheet whose column
-    list differed would leave whole columns null.
+    Appended sheets arrive typed into one table, where a column that a sheet
+    lacks is null in all of its rows. A column with any value is there,
+    however many of its cells are empty.
     """
-    filled = [F.when(F.count(F.col(c)) > 0, F.lit(c)) for c in ORDER_COLUMNS]
-    return sales_orders.groupBy("sheet").agg(F.array_compact(F.array(*filled)).alias("columns"))
+    lacking = F.array(*[F.when(F.count(c) == 0, F.lit(c)) for c in ORDER_COLUMNS])
+    incomplete = " OR ".join(f"`{c}` IS NULL" for c in ORDER_COLUMNS)
+    return sales_orders.groupBy("source_file", "sheet").agg(
+        F.count("*").alias("rows_read"), F.array_compact(lacking).alias("missing_columns"),
+        F.expr(f"count_if({incomplete})").alias("incomplete"))
 
 
 def complete_rows(df: DataFrame, required: Sequence[str] = ORDER_COLUMNS) -> DataFrame:
@@ -60,11 +63,12 @@ def first_per_key(df: DataFrame, key: str | Sequence[str], order: Sequence[str])
     return df.withColumn("_rn", F.expr(rn)).where("_rn = 1").drop("_rn")
 
 
-def clean_sales(sales_orders: DataFrame) -> DataFrame:
+def clean_sales(sales_orders: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """The cleaned sales fact: complete lines, one per order id, with line sales.
 
     Columns: the eight order columns with price renamed unit_price, and
-    line_sales = quantity * unit_price, exact in decimal(38,4).
+    line_sales = quantity * unit_price, exact in decimal(38,4). ``keep`` names
+    columns of a row's origin (sheet, source_file, row_no) to carry along.
     """
     complete = complete_rows(sales_orders.select(*ORDER_COLUMNS, *PROVENANCE_COLUMNS))
     survivors = first_per_key(complete, "order_id", PROVENANCE_COLUMNS)
@@ -78,6 +82,7 @@ def clean_sales(sales_orders: DataFrame) -> DataFrame:
         "quantity",
         "price AS unit_price",
         "CAST(quantity * price AS DECIMAL(38,4)) AS line_sales",
+        *keep,
     )
 
 

@@ -11,7 +11,8 @@ from itertools import combinations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starledger.schemas import ORDER_COLUMNS
+from starledger.operators.clean import complete_rows
+from starledger.schemas import ORDER_COLUMNS, PROVENANCE_COLUMNS
 
 STANDARD_HEADER = [
     "Order ID",
@@ -165,3 +166,26 @@ def null_counts(sales_orders: DataFrame) -> DataFrame:
     return sales_orders.agg(
         *[F.count_if(F.col(c).isNull()).cast("bigint").alias(f"null_{c}") for c in ORDER_COLUMNS]
     )
+
+
+CONTENT_COLUMNS = [c for c in ORDER_COLUMNS if c != "order_id"]
+
+
+def conflicting_orders(sales_orders: DataFrame) -> DataFrame:
+    """Orders whose complete rows differ in content: how many versions there
+    are, the columns that differ, and the sales of the first row by place and
+    of the latest row by arrival.
+
+    Rows are reduced to one per order and content, then to one per order.
+    Both steps keep only counts, extremes and two rows, so they merge on the
+    map side and an order repeated millions of times is never gathered.
+    """
+    place = [F.col(c) for c in PROVENANCE_COLUMNS]
+    sales = (F.col("quantity") * F.col("price")).cast("decimal(38,4)").alias("sales")
+    versions = complete_rows(sales_orders).groupBy("order_id", *CONTENT_COLUMNS).agg(
+        F.min(F.struct(*place)).alias("first"), F.max(F.struct("loaded_at", *place)).alias("latest"))
+    orders = versions.groupBy("order_id").agg(
+        F.count("*").alias("versions"),
+        F.array_compact(F.array(*[F.when(F.min(c) != F.max(c), F.lit(c)) for c in CONTENT_COLUMNS])).alias("differing"),
+        F.min_by(sales, "first").alias("kept_sales"), F.max_by(sales, "latest").alias("latest_sales"))
+    return orders.where("versions > 1")

@@ -11,12 +11,16 @@ one task.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from decimal import Decimal, localcontext
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starledger.functions.numbers import ratio
-from starledger.session import run_dir
+from starledger.session import run_dir, written_once
+
+# Parts that each pass of the median divides its range into.
+MEDIAN_PARTS = 1000
 
 
 def _order(value: str, tie_key: str | Sequence[str], descending: bool) -> list[Column]:
@@ -104,6 +108,30 @@ def dense_rank_desc(df: DataFrame, value: str, name: str) -> DataFrame:
     return joined.withColumn(name, rank).drop("_v", "_r", "_nv")
 
 
+def dense_rank_within(df: DataFrame, groups: Sequence[str], value: str, name: str, tie_key: str) -> DataFrame:
+    """Dense rank by ``value`` descending within each of ``groups`` (columns
+    without nulls), for groups of any size.
+
+    Rows are range-partitioned by group, value and ``tie_key``, so a large
+    group or a value that many rows share is spread over partitions. Each
+    partition ranks its own rows; a group's rank continues from the distinct
+    values of the partitions before, less one wherever a partition starts with
+    the value that the one before it ended with. Only one row per partition
+    and group takes part in that step.
+    """
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # Written once, as a range partitioning computed twice need not cut at the same places.
+    ranged = written_once(
+        df.repartitionByRange(n, *groups, F.col(value).desc(), tie_key).withColumn("_pid", F.spark_partition_id()), "ranked")
+    ranked = ranged.withColumn("_local", F.dense_rank().over(Window.partitionBy("_pid", *groups).orderBy(F.col(value).desc())))
+    order = Window.partitionBy(*groups).orderBy("_pid")
+    parts = ranked.groupBy("_pid", *groups).agg(F.max("_local").alias("_values"), F.max(value).alias("_top"), F.min(value).alias("_low"))
+    parts = parts.withColumn("_new", F.col("_values") - F.coalesce(F.col("_top") == F.lag("_low").over(order), F.lit(False)).cast("int"))
+    parts = parts.select("_pid", *groups, (F.sum("_new").over(order) - F.col("_values")).alias("_before"))
+    return ranked.join(parts, ["_pid", *groups]).withColumn(name, (F.col("_before") + F.col("_local")).cast("int")).drop(
+        "_pid", "_local", "_before")
+
+
 def running_share(df: DataFrame, value: str, key: str) -> DataFrame:
     """Pareto steps: position by value descending (ties by key) and the
     cumulative share of the total, one step per row, distributed with
@@ -138,10 +166,35 @@ def share_at_least(df: DataFrame, value: str) -> DataFrame:
     )
 
 
-def exact_median(df: DataFrame, value: str, name: str) -> DataFrame:
-    """One row with the exact median of ``value`` (mean of the middle two for
-    an even count), as a double."""
-    return df.agg(F.median(F.col(value).cast("double")).alias(name))
+def exact_median(df: DataFrame, value: str) -> Decimal | float | None:
+    """The exact median of ``value`` (the mean of the middle two for an even
+    count), in its own type; null and NaN are left out, None if nothing is left.
+
+    Found by counting instead of sorting: each pass divides the range that
+    holds the median into equal parts and keeps the part with the middle row,
+    shrunk to its own smallest and largest value. A pass sends one row per
+    part to the driver, and about five passes separate any two amounts of
+    money, whatever the number of rows. ``df`` should be a written table, as
+    every pass reads it.
+    """
+    v = F.col("v")
+    rows = df.select(F.col(value).alias("v")).where(v.isNotNull() & ~F.isnan(v.cast("double")))
+    low, high, count = rows.agg(F.min(v), F.max(v), F.count(v)).first()
+    before, first, second = 0, (count - 1) // 2, count // 2
+    while count and low != high:
+        share = (v - F.lit(low)).cast("double") / F.lit(float(high - low))
+        part = F.least(F.floor(share * MEDIAN_PARTS), F.lit(MEDIAN_PARTS - 1))
+        parts = rows.where(v.between(low, high)).groupBy(part.alias("part")).agg(
+            F.count(v).alias("n"), F.min(v).alias("low"), F.max(v).alias("high")).orderBy("part").collect()
+        at = 0
+        while before + parts[at].n <= first:
+            before += parts[at].n
+            at += 1
+        low, high = parts[at].low, parts[at].high
+        if second >= before + parts[at].n:
+            with localcontext(prec=60):
+                return (high + parts[at + 1].low) / 2
+    return low
 
 
 def nth_largest_threshold(df: DataFrame, value: str, n: int) -> DataFrame:

@@ -315,3 +315,19 @@ SELECT * FROM (
     SELECT CAST(ROW_NUMBER() OVER (ORDER BY achievement, location_id) AS INTEGER) AS position,
            location_id, city, actual, budget, achievement FROM bl2 WHERE achievement IS NOT NULL
 ) WHERE position <= 15"""
+
+
+def budget_rebuild_from_actuals(spark: SparkSession, folder: str) -> DataFrame:
+    """A budget per known location and month, rebuilt from actual sales."""
+    return bud.budget_from_sales(analysed(spark, folder), tables(spark, folder).locations)
+
+
+BUDGET_REBUILD_FROM_ACTUALS_SQL = ANALYSED_SALES_SQL + """,
+last AS (SELECT year(MAX(order_date)) AS y FROM analysed),
+w AS (SELECT CAST(m AS INTEGER) AS month,
+             COALESCE(CAST((SELECT SUM(line_sales) FROM analysed, last WHERE year < y AND month = m) AS DOUBLE)
+                      / NULLIF(CAST((SELECT SUM(line_sales) FROM analysed, last WHERE year < y) AS DOUBLE), 0), 0) AS weight
+      FROM range(1, 13) AS t(m)),
+a AS (SELECT l.location_id, CAST(COALESCE(SUM(line_sales), 0) AS DECIMAL(38,4)) AS annual_budget
+      FROM locations l LEFT JOIN analysed s ON s.location_id = l.location_id AND s.year = (SELECT y - 1 FROM last) GROUP BY 1)
+SELECT a.location_id, w.month, a.annual_budget, w.weight, CAST(a.annual_budget AS DOUBLE) * w.weight AS budget FROM a CROSS JOIN w"""

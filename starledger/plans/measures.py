@@ -7,15 +7,17 @@ location, salesperson and customer masters) and aggregates it.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starledger.functions.numbers import ratio
 from starledger.operators import aggregates as agg
-from starledger.operators.model import dim_customer, enrich_sales
+from starledger.operators.model import dim_customer, distinct_customers
 from starledger.operators.clean import clean_sales
+from starledger.operators.members import per_member
+from starledger.operators.slicing import Slice
 from starledger.plans.common import ANALYSED_SALES_SQL, CLEAN_SALES_SQL, analysed, tables
 
 _KPI_SELECT = """
@@ -84,40 +86,19 @@ FROM clean_sales s LEFT JOIN products p ON p.product_id = s.product_id"""
 def slice_kpis(
     spark: SparkSession,
     folder: str,
-    years: Iterable[int] | None = None,
-    months: Iterable[int] | None = None,
-    states: Iterable[str] | None = None,
-    counties: Iterable[str] | None = None,
-    cities: Iterable[str] | None = None,
-    product_ids: Iterable[str] | None = None,
-    customer_ids: Iterable[str] | None = None,
-    salesperson_ids: Iterable[str] | None = None,
+    years: Collection[int] | None = None,
+    months: Collection[int] | None = None,
+    states: Collection[str] | None = None,
+    counties: Collection[str] | None = None,
+    cities: Collection[str] | None = None,
+    product_ids: Collection[str] | None = None,
+    customer_ids: Collection[str] | None = None,
+    salesperson_ids: Collection[str] | None = None,
 ) -> DataFrame:
     """Headline measures under a slice: each argument is an optional set of
     allowed values; None does not filter, an empty set selects nothing."""
-    t = tables(spark, folder)
-    fact = clean_sales(t.sales_orders)
-    products, locations, customers, salespeople = t.products, t.locations, t.customers, t.salespeople
-
-    def allowed(df: DataFrame, column: str, values: Iterable | None) -> DataFrame:
-        if values is None:
-            return df
-        values = list(values)
-        return df.where(F.col(column).isin(values)) if values else df.where(F.lit(False))
-
-    # Filters on the fact's own columns and on the masters reach the scans;
-    # master filters then reduce the fact through the inner joins.
-    fact = allowed(fact, "product_id", product_ids)
-    fact = allowed(fact, "customer_id", customer_ids)
-    fact = allowed(fact, "salesperson_id", salesperson_ids)
-    if years is not None:
-        fact = allowed(fact.withColumn("_y", F.year("order_date")), "_y", years).drop("_y")
-    if months is not None:
-        fact = allowed(fact.withColumn("_m", F.month("order_date")), "_m", months).drop("_m")
-    locations = allowed(locations, "state", states)
-    locations = allowed(locations, "county", counties)
-    locations = allowed(locations, "city", cities)
-    return agg.kpi_row(enrich_sales(fact, products, locations, customers, salespeople))
+    chosen = Slice(years, months, states, counties, cities, product_ids, customer_ids, salesperson_ids)
+    return agg.kpi_row(chosen.sales(analysed(spark, folder)))
 
 
 SLICE_KPIS_SQL = KPI_SUMMARY_SQL
@@ -426,6 +407,26 @@ SELECT county, product_id, sales,
 FROM p"""
 
 
+def customer_and_salesperson_share_within_county(spark: SparkSession, folder: str) -> DataFrame:
+    """Each customer's and each salesperson's share of sales within each
+    county. A county's total is added up from its members and joined back, so
+    no task holds all customers of a county."""
+    pairs = per_member(analysed(spark, folder), ("customer", "salesperson")).groupBy("county", "dimension", "member_id").agg(
+        F.sum("line_sales").cast("decimal(38,4)").alias("sales"))
+    totals = pairs.where("dimension = 'salesperson'").groupBy(F.col("county").alias("_county")).agg(F.sum("sales").alias("_total"))
+    return pairs.join(totals, F.col("county").eqNullSafe(F.col("_county"))).select(
+        "county", "dimension", "member_id", "sales", ratio("sales", "_total").alias("share"))
+
+
+CUSTOMER_AND_SALESPERSON_SHARE_WITHIN_COUNTY_SQL = ANALYSED_SALES_SQL + """,
+p AS (
+    SELECT county, 'customer' AS dimension, customer_id AS member_id, CAST(SUM(line_sales) AS DECIMAL(38,4)) AS sales
+    FROM analysed GROUP BY ALL
+    UNION ALL SELECT county, 'salesperson', salesperson_id, CAST(SUM(line_sales) AS DECIMAL(38,4)) FROM analysed GROUP BY ALL
+)
+SELECT *, CAST(sales AS DOUBLE) / NULLIF(CAST(SUM(sales) OVER (PARTITION BY county, dimension) AS DOUBLE), 0) AS share FROM p"""
+
+
 def product_profit_rank(spark: SparkSession, folder: str) -> DataFrame:
     """Products ranked by profit, dense ranks."""
     per = analysed(spark, folder).groupBy("product_id").agg(F.sum("profit").cast("decimal(38,4)").alias("profit"))
@@ -495,18 +496,43 @@ def entity_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 def entity_profile_customers(spark: SparkSession, folder: str) -> DataFrame:
     """The profile of every customer, salesperson and location, told apart by
-    id. A line of unknown cost adds no profit."""
+    id. A line of unknown cost adds no profit. The sales are read once and
+    reduced to members and months before any member's series is gathered."""
     t = tables(spark, folder)
-    parts = []
-    for dimension, names in (("customer", t.customers.select("customer_id", "customer_name")),
-                             ("salesperson", t.salespeople.select("salesperson_id", "salesperson_name")),
-                             ("location", t.locations.select("location_id", "city"))):
-        key, label = names.columns
-        profit = F.coalesce("profit", F.lit(0)).cast("decimal(38,4)")
-        parts.append(profile(spark, folder, names).select(
-            F.lit(dimension).alias("dimension"), F.col(key).alias("member_id"), F.col(label).alias("member_name"), "sales",
-            profit.alias("profit"), ratio(profit, "sales").alias("margin"), "orders", "monthly"))
-    return parts[0].unionAll(parts[1]).unionAll(parts[2])
+    names = [df.select(F.lit(dimension).alias("dimension"), F.col(key).alias("member_id"), F.col(label).alias("member_name"))
+             for dimension, df, key, label in (
+                 ("customer", distinct_customers(t.customers), "customer_id", "customer_name"),
+                 ("salesperson", t.salespeople, "salesperson_id", "salesperson_name"), ("location", t.locations, "location_id", "city"))]
+    months = per_member(analysed(spark, folder), ("customer", "salesperson", "location")).groupBy(
+        "dimension", "member_id", F.date_format("order_date", "yyyy-MM").alias("year_month")).agg(
+        F.sum("line_sales").cast("decimal(38,4)").alias("sales"), F.sum("profit").alias("profit"), F.count("*").alias("orders"))
+    members = months.groupBy("dimension", "member_id").agg(
+        F.sum("sales").cast("decimal(38,4)").alias("sales"),
+        F.coalesce(F.sum("profit"), F.lit(0)).cast("decimal(38,4)").alias("profit"), F.sum("orders").alias("orders"),
+        F.array_sort(F.collect_list(F.struct("year_month", "sales"))).alias("monthly"))
+    return members.join(names[0].unionAll(names[1]).unionAll(names[2]), ["dimension", "member_id"], "left").select(
+        "dimension", "member_id", "member_name", "sales", "profit", ratio("profit", "sales").alias("margin"), "orders", "monthly")
+
+
+ENTITY_PROFILE_CUSTOMERS_SQL = ANALYSED_SALES_SQL + """,
+members AS (
+    SELECT 'customer' AS dimension, customer_id AS member_id, a.* FROM analysed a
+    UNION ALL SELECT 'salesperson', salesperson_id, a.* FROM analysed a
+    UNION ALL SELECT 'location', location_id, a.* FROM analysed a
+),
+names AS (
+    SELECT 'customer' AS dimension, customer_id AS member_id, customer_name AS member_name FROM distinct_customers
+    UNION ALL SELECT 'salesperson', salesperson_id, salesperson_name FROM salespeople
+    UNION ALL SELECT 'location', location_id, city FROM locations
+),
+months AS (SELECT dimension, member_id, strftime(order_date, '%Y-%m') AS year_month, CAST(SUM(line_sales) AS DECIMAL(38,4)) AS sales
+           FROM members GROUP BY ALL),
+series AS (SELECT dimension, member_id, LIST({'year_month': year_month, 'sales': sales} ORDER BY year_month) AS monthly FROM months GROUP BY ALL)
+SELECT m.dimension, m.member_id, n.member_name, CAST(SUM(line_sales) AS DECIMAL(38,4)) AS sales,
+       CAST(COALESCE(SUM(profit), 0) AS DECIMAL(38,4)) AS profit,
+       CAST(COALESCE(SUM(profit), 0) AS DOUBLE) / NULLIF(CAST(SUM(line_sales) AS DOUBLE), 0) AS margin, COUNT(*) AS orders, s.monthly
+FROM members m JOIN series s ON s.dimension = m.dimension AND s.member_id = m.member_id
+LEFT JOIN names n ON n.dimension = m.dimension AND n.member_id = m.member_id GROUP BY m.dimension, m.member_id, n.member_name, s.monthly"""
 
 
 ENTITY_PROFILE_SQL = ANALYSED_SALES_SQL + """,

@@ -11,12 +11,12 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starledger import schemas
 from starledger.operators import budget as bud
-from starledger.operators.clean import SchemaMismatchError, clean_sales
+from starledger.operators.clean import SchemaMismatchError, clean_sales, sheet_report
 from starledger.operators.model import (
     ANALYSED_COLUMNS,
     dim_customer,
@@ -34,6 +34,9 @@ from starledger.sources.csv_export import export_and_check
 
 log = logging.getLogger("starledger")
 
+# Sheets named in the log; the report table lists all.
+LOGGED_SHEETS = 20
+
 
 def require_order_columns(sales_orders: DataFrame) -> None:
     """Raise unless the sheets carry every business column. Only column lists
@@ -43,32 +46,43 @@ def require_order_columns(sales_orders: DataFrame) -> None:
         raise SchemaMismatchError(f"the sales sheets lack the columns {missing}")
 
 
-def build_fact(spark: SparkSession, sales_orders: DataFrame, path: str | None = None) -> DataFrame:
-    """Clean and write the fact partitioned by order year; the row counts
-    logged are observed during that same write, so the raw sales are scanned
-    once."""
+def load_fact(spark: SparkSession, sales_orders: DataFrame, path: str | None = None) -> tuple[DataFrame, DataFrame]:
+    """Clean and write the fact partitioned by order year, and account for it
+    sheet by sheet; both tables are read back.
+
+    The report compares what was read with what the written fact holds. Sheets
+    that lack a business column, and so load no row, are logged by name. The
+    fact is published after the report is complete.
+    """
     require_order_columns(sales_orders)
-    metrics = Observation(f"sales_sheets_{new_version()}")
-    complete = " AND ".join(f"`{c}` IS NOT NULL" for c in ORDER_COLUMNS)
-    observed = sales_orders.observe(metrics, F.count(F.lit(1)).alias("rows"),
-                                    F.expr(f"count_if({complete})").alias("complete_rows"))
-    fact = clean_sales(observed).withColumn("year", F.year("order_date"))
-    schema = schemas.FACT_SALES
-    out = fact.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields], "year")
-    table = VersionedTable(spark, output_dir(spark, "tables", "fact_sales")) if path is None else None
     version = new_version()
+    table = VersionedTable(spark, output_dir(spark, "tables", "fact_sales")) if path is None else None
     target = table.path(version) if table is not None else path
-    out.write.partitionBy("year").parquet(target)
-    got = metrics.get
+    fact = clean_sales(sales_orders, keep=("source_file", "sheet")).withColumn("year", F.year("order_date"))
+    fact.write.partitionBy("year").parquet(target)
+    loaded = spark.read.parquet(target).groupBy("source_file", "sheet").agg(
+        F.count("*").alias("loaded"), F.sum("line_sales").alias("loaded_sales"))
+    report = sheet_report(sales_orders).join(loaded, ["source_file", "sheet"], "left").withColumns({
+        "loaded": F.coalesce("loaded", F.lit(0)),
+        "loaded_sales": F.coalesce("loaded_sales", F.lit(0)).cast("decimal(38,4)")}).select(
+        "source_file", "sheet", "rows_read", "missing_columns", "incomplete",
+        (F.col("rows_read") - F.col("incomplete") - F.col("loaded")).alias("repeated"), "loaded", "loaded_sales")
+    reports = VersionedTable(spark, output_dir(spark, "quality", "sales_sheets")).write(report)
+    report = spark.read.schema(report.schema).parquet(reports)
+    lacking = report.where(F.size("missing_columns") > 0)
+    for row in lacking.orderBy(F.col("rows_read").desc(), "source_file", "sheet").limit(LOGGED_SHEETS).collect():
+        log.warning("sheet %s of %s lacks %s: its %d rows are dropped", row.sheet, row.source_file,
+                    ", ".join(row.missing_columns), row.rows_read)
+    total = report.agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("rows_read", "incomplete", "repeated", "loaded")]).first()
+    log.info("sales rows: %d read, %d incomplete, %d repeated, %d loaded (sheet by sheet in %s)", *total, reports)
     if table is not None:
         table.publish(version)
-    written = read_table(spark, target, schema)
-    clean_rows = written.count()
-    log.info(
-        "sales rows: %d raw, %d complete, %d clean orders (%d duplicates removed)",
-        got["rows"], got["complete_rows"], clean_rows, got["complete_rows"] - clean_rows,
-    )
-    return written
+    return read_table(spark, target, schemas.FACT_SALES), report
+
+
+def build_fact(spark: SparkSession, sales_orders: DataFrame, path: str | None = None) -> DataFrame:
+    """The cleaned fact, written partitioned by order year."""
+    return load_fact(spark, sales_orders, path)[0]
 
 
 def sales_fact_build(spark: SparkSession, folder: str) -> DataFrame:
@@ -76,6 +90,26 @@ def sales_fact_build(spark: SparkSession, folder: str) -> DataFrame:
     return build_fact(spark, tables(spark, folder).sales_orders)
 
 
+def sales_fact_load_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Build the sales fact and account for it sheet by sheet: columns a sheet
+    lacks, rows dropped and why, rows and sales loaded."""
+    return load_fact(spark, tables(spark, folder).sales_orders)[1]
+
+
+SALES_FACT_LOAD_REPORT_SQL = f"""
+WITH marked AS (
+    SELECT *, {' AND '.join(f"{c} IS NOT NULL" for c in ORDER_COLUMNS)} AS complete,
+           row_number() OVER (PARTITION BY order_id, {' AND '.join(f"{c} IS NOT NULL" for c in ORDER_COLUMNS)}
+                              ORDER BY sheet, source_file, row_no) AS place
+    FROM sales_orders
+)
+SELECT source_file, sheet, COUNT(*) AS rows_read,
+       list_filter([{', '.join(f"CASE WHEN COUNT({c}) = 0 THEN '{c}' END" for c in ORDER_COLUMNS)}], lambda x: x IS NOT NULL) AS missing_columns,
+       COUNT(*) FILTER (WHERE NOT complete) AS incomplete, COUNT(*) FILTER (WHERE complete AND place > 1) AS repeated,
+       COUNT(*) FILTER (WHERE complete AND place = 1) AS loaded,
+       CAST(COALESCE(SUM(quantity * price) FILTER (WHERE complete AND place = 1), 0) AS DECIMAL(38,4)) AS loaded_sales
+FROM marked GROUP BY source_file, sheet"""
+
 SALES_FACT_BUILD_SQL = CLEAN_SALES_SQL + "\nSELECT * FROM clean_sales"
 
 

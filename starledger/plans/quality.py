@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from starledger.operators import budget as bud
 from starledger.operators import quality as dq
 from starledger.operators.clean import clean_sales, row_counts
+from starledger.operators.members import likely_members, master_members, per_member
 from starledger.operators.timeseries import date_bounds
 from starledger.plans.common import CLEAN_SALES_SQL, tables
 from starledger import schemas
@@ -240,3 +241,54 @@ m AS (
 )
 SELECT order_id, product_id, location_id, salesperson_id, customer_id, order_date, quantity, unit_price AS price, missing
 FROM m WHERE len(missing) > 0"""
+
+
+def orphan_id_repair(spark: SparkSession, folder: str) -> DataFrame:
+    """Unknown ids of clean sales, the orders and sales they cost the analysis,
+    and the known id each one most likely means."""
+    t = tables(spark, folder)
+    sold = per_member(clean_sales(t.sales_orders)).groupBy("dimension", "member_id").agg(
+        F.count("*").alias("orders"), F.sum("line_sales").cast("decimal(38,4)").alias("sales"))
+    masters = master_members(t)
+    unknown = sold.join(masters, ["dimension", "member_id"], "left_anti")
+    return likely_members(unknown, masters).withColumnRenamed("member_id", "orphan_id").select(
+        "dimension", "orphan_id", "orders", "sales", "suggested_id")
+
+
+ORPHAN_ID_REPAIR_SQL = CLEAN_SALES_SQL + """,
+ids AS (
+    SELECT 'product' AS dimension, product_id AS id, line_sales FROM clean_sales
+    UNION ALL SELECT 'location', location_id, line_sales FROM clean_sales
+    UNION ALL SELECT 'salesperson', salesperson_id, line_sales FROM clean_sales
+    UNION ALL SELECT 'customer', customer_id, line_sales FROM clean_sales
+),
+masters AS (
+    SELECT 'product' AS dimension, product_id AS id FROM products UNION SELECT 'location', location_id FROM locations
+    UNION SELECT 'salesperson', salesperson_id FROM salespeople UNION SELECT 'customer', customer_id FROM customers
+),
+spelled AS (SELECT dimension, id, regexp_replace(translate(id, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+                                                 '^\\s+|\\s+$', '', 'g') AS alike
+            FROM (SELECT dimension, id FROM masters UNION SELECT dimension, id FROM ids)),
+orphans AS (SELECT dimension, id, COUNT(*) AS orders, CAST(SUM(line_sales) AS DECIMAL(38,4)) AS sales FROM ids
+            WHERE (dimension, id) NOT IN (SELECT (dimension, id) FROM masters) GROUP BY ALL)
+SELECT o.dimension, o.id AS orphan_id, o.orders, o.sales, CASE WHEN COUNT(m.id) = 1 THEN MIN(m.id) END AS suggested_id
+FROM orphans o JOIN spelled s ON s.dimension = o.dimension AND s.id = o.id
+LEFT JOIN (SELECT s.* FROM spelled s JOIN masters m ON m.dimension = s.dimension AND m.id = s.id) m
+       ON m.dimension = o.dimension AND m.alike = s.alike
+GROUP BY ALL"""
+
+
+def duplicate_order_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders delivered with differing contents, what differs, and the sales
+    of the row the fact keeps next to those of the latest row."""
+    return dq.conflicting_orders(tables(spark, folder).sales_orders)
+
+
+DUPLICATE_ORDER_CONFLICTS_SQL = f"""
+WITH complete AS (SELECT *, CAST(quantity * price AS DECIMAL(38,4)) AS sales FROM sales_orders WHERE {_COMPLETE})
+SELECT order_id, COUNT(DISTINCT ({', '.join(dq.CONTENT_COLUMNS)})) AS versions,
+       list_filter([{', '.join(f"CASE WHEN COUNT(DISTINCT {c}) > 1 THEN '{c}' END" for c in dq.CONTENT_COLUMNS)}],
+                   lambda x: x IS NOT NULL) AS differing,
+       FIRST(sales ORDER BY sheet, source_file, row_no) AS kept_sales,
+       FIRST(sales ORDER BY loaded_at DESC, sheet DESC, source_file DESC, row_no DESC) AS latest_sales
+FROM complete GROUP BY order_id HAVING versions > 1"""

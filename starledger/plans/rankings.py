@@ -14,9 +14,11 @@ from starledger.functions import bands
 from starledger.functions.numbers import ratio
 from starledger.operators import aggregates as agg
 from starledger.operators import ranking
+from starledger.operators.members import master_members, per_member
 from starledger.operators.model import customer_label
 from starledger.plans.common import ANALYSED_SALES_SQL, analysed, tables
-from starledger.plans.periods import SALESPERSON_GROWTH_CTE, salesperson_growth
+from starledger.plans.periods import LAST_N_DAYS, SALESPERSON_GROWTH_CTE, salesperson_growth
+from starledger.session import written_once
 
 
 def _product_measures(spark: SparkSession, folder: str) -> DataFrame:
@@ -279,12 +281,9 @@ SELECT * FROM (
 def high_sales_low_margin_products(spark: SparkSession, folder: str) -> DataFrame:
     """Products selling above the median product with a margin below 20%,
     the margin test done exactly in decimal."""
-    per = _with_margin(_product_measures(spark, folder))
-    med = ranking.exact_median(per, "sales", "_med")
-    picked = per.crossJoin(F.broadcast(med)).where(
-        (F.col("sales").cast("double") > F.col("_med"))
-        & (F.col("profit") < F.col("sales") * F.lit(0.20).cast("decimal(3,2)"))
-    )
+    per = written_once(_with_margin(_product_measures(spark, folder)), "products")
+    picked = per.where(F.col("sales") > F.lit(ranking.exact_median(per, "sales"))).where(
+        F.col("profit") < F.col("sales") * F.lit(0.20).cast("decimal(3,2)"))
     return picked.join(_product_names(spark, folder), "product_id", "left").select(
         "product_id", "product_name", "sales", "margin"
     )
@@ -301,13 +300,9 @@ WHERE CAST(sales AS DOUBLE) > (SELECT MEDIAN(CAST(sales AS DOUBLE)) FROM per) AN
 def high_sales_below_median_margin(spark: SparkSession, folder: str) -> DataFrame:
     """The ten best sellers among products above median sales and below
     median margin."""
-    per = _with_margin(_product_measures(spark, folder))
-    meds = per.agg(
-        F.median(F.col("sales").cast("double")).alias("_ms"), F.median("margin").alias("_mm")
-    )
-    picked = per.crossJoin(F.broadcast(meds)).where(
-        (F.col("sales").cast("double") > F.col("_ms")) & (F.col("margin") < F.col("_mm"))
-    )
+    per = written_once(_with_margin(_product_measures(spark, folder)), "products")
+    picked = per.where((F.col("sales") > F.lit(ranking.exact_median(per, "sales")))
+                       & (F.col("margin") < F.lit(ranking.exact_median(per, "margin"))))
     top = ranking.top_n(picked, "sales", 10, "product_id")
     return top.join(_product_names(spark, folder), "product_id", "left").select(
         "position", "product_id", "product_name", "sales", "margin"
@@ -477,3 +472,39 @@ m AS (SELECT salesperson_id, CAST(SUM(profit) AS DOUBLE) / NULLIF(CAST(SUM(line_
 SELECT (SELECT COUNT(*) FROM m) AS salespeople, (SELECT MIN(margin) FROM m) AS min_margin,
        (SELECT MAX(margin) FROM m) AS max_margin, (SELECT COUNT(*) FILTER (WHERE grew) FROM growth) AS grew,
        (SELECT COUNT(growth) FROM growth) AS with_growth"""
+
+
+def recent_member_ranks(spark: SparkSession, folder: str) -> DataFrame:
+    """Dense sales rank of every product, location, salesperson and customer
+    over the last 7 to 360 days. Members without sales rank as zero."""
+    sales = analysed(spark, folder)
+    last = F.broadcast(sales.agg(F.max("order_date").alias("_last")))
+    age = F.datediff("_last", "order_date")
+    recent = per_member(sales.crossJoin(last).where(age < max(LAST_N_DAYS))).groupBy("dimension", "member_id").agg(
+        *[F.sum(F.when(age < n, F.col("line_sales"))).alias(f"_{n}") for n in LAST_N_DAYS])
+    windows = F.array(*[F.struct(F.lit(n).alias("days"), F.col(f"_{n}").alias("sales")) for n in LAST_N_DAYS])
+    members = master_members(tables(spark, folder)).join(recent, ["dimension", "member_id"], "left").select(
+        "dimension", "member_id", F.inline(windows)).select(
+        "days", "dimension", "member_id", F.coalesce("sales", F.lit(0)).cast("decimal(38,4)").alias("sales"))
+    return ranking.dense_rank_within(members, ["days", "dimension"], "sales", "sales_rank", "member_id")
+
+
+RECENT_MEMBER_RANKS_SQL = ANALYSED_SALES_SQL + """,
+masters AS (
+    SELECT 'product' AS dimension, product_id AS member_id FROM products UNION SELECT 'location', location_id FROM locations
+    UNION SELECT 'salesperson', salesperson_id FROM salespeople UNION SELECT 'customer', customer_id FROM customers
+),
+sold AS (
+    SELECT 'product' AS dimension, product_id AS member_id, order_date, line_sales FROM analysed
+    UNION ALL SELECT 'location', location_id, order_date, line_sales FROM analysed
+    UNION ALL SELECT 'salesperson', salesperson_id, order_date, line_sales FROM analysed
+    UNION ALL SELECT 'customer', customer_id, order_date, line_sales FROM analysed
+),
+n AS (SELECT CAST(unnest([7, 14, 30, 90, 180, 360]) AS INTEGER) AS days),
+s AS (
+    SELECT n.days, m.dimension, m.member_id, CAST(COALESCE(SUM(s.line_sales), 0) AS DECIMAL(38,4)) AS sales
+    FROM n CROSS JOIN masters m LEFT JOIN sold s ON s.dimension = m.dimension AND s.member_id = m.member_id
+         AND (SELECT MAX(order_date) FROM analysed) - s.order_date < n.days
+    GROUP BY ALL
+)
+SELECT *, CAST(DENSE_RANK() OVER (PARTITION BY days, dimension ORDER BY sales DESC) AS INTEGER) AS sales_rank FROM s"""

@@ -13,7 +13,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _PACKAGE_DIR = "starledger"
 
@@ -82,6 +82,15 @@ def run_dir(spark: SparkSession, name: str) -> str:
     return output_dir(spark, "runs", f"{name}-{uuid.uuid4().hex[:12]}")
 
 
+def written_once(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once under the shared folder and read back, so that
+    several uses neither repeat its work nor see different partitions, and
+    lost executors cost a read only."""
+    path = run_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def local_path(path: str) -> str | None:
     """The local file-system path of ``path``, or None for remote schemes."""
     if path.startswith("file:"):

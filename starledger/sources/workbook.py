@@ -28,8 +28,9 @@ HEADER_TO_COLUMN = {
     "Price": "price",
 }
 
-# Day zero of spreadsheet date serials.
+# Day zero of spreadsheet date serials, and the serials of the first and last day of the years 1 to 9999.
 SERIAL_EPOCH = "1899-12-30"
+FIRST_SERIAL, LAST_SERIAL = -693593, 2958465
 
 TYPED_COLUMNS = [
     "source_file",
@@ -56,14 +57,13 @@ def _cell(header_name: str) -> Column:
 
 
 def parse_date(text: Column) -> Column:
-    """'YYYY-MM-DD', or a whole number of days after 1899-12-30."""
+    """'YYYY-MM-DD', or a whole number of days after (or before) 1899-12-30,
+    null beyond the years 1 to 9999."""
     iso = F.when(
         text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(text, "yyyy-MM-dd")
     )
-    serial = F.when(
-        text.rlike(r"^[0-9]{1,7}$"),
-        F.date_add(F.lit(SERIAL_EPOCH).cast("date"), text.cast("int")),
-    )
+    days = F.when(text.rlike(r"^[+-]?[0-9]+$"), text.try_cast("int"))
+    serial = F.when(days.between(FIRST_SERIAL, LAST_SERIAL), F.date_add(F.lit(SERIAL_EPOCH).cast("date"), days))
     return F.coalesce(iso, serial)
 
 
