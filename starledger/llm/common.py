@@ -12,6 +12,7 @@ from pathlib import Path
 import pyarrow as pa
 from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
@@ -46,6 +47,26 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def told_apart(docs: DataFrame, key: str, text: str, name: str) -> DataFrame:
+    """``docs`` with a column ``name`` that differs between documents and is
+    the same in every pass over them.
+
+    That is the key, unless a key is null or repeats; then the text's hash
+    joins it. So rows equal in key and text are one document delivered twice,
+    and one key with two texts stands for two documents.
+    """
+    used = docs.groupBy(F.col(key).alias("key")).agg(F.count("*").alias("rows")).where("rows > 1 OR key IS NULL")
+    if used.isEmpty():
+        return docs.withColumn(name, F.col(key))
+    return docs.withColumn(name, F.struct(F.col(key).alias("key"), F.xxhash64(text).alias("text_hash")))
+
+
+def one_of_each(docs: DataFrame, name: str) -> DataFrame:
+    """One row per document of ``docs``, told apart by the column ``name``
+    that ``told_apart`` gave."""
+    return docs.dropDuplicates([name]) if isinstance(docs.schema[name].dataType, T.StructType) else docs
+
+
 def slices(batch: pa.RecordBatch, most: int = BATCH_BYTES) -> Iterator[pa.RecordBatch]:
     """Consecutive parts of ``batch`` of about ``most`` bytes, a longer row alone."""
     rows = batch.num_rows

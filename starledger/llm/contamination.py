@@ -16,10 +16,11 @@ from functools import reduce
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starledger.llm.common import map_slices, read_table, stored
+from starledger.llm.common import map_batches, map_slices, read_table, slices, stored
 from starledger.llm.words import LOWER_WORDS, split_words
 
 WINDOW = 13
@@ -29,26 +30,31 @@ CANDIDATES = 1 << 20
 
 
 def build_index(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """One row per shard of documents: their keys, the number of words before
+    """One row per shard of documents: its number, their keys, the number of words before
     each (``bounds``), the terms, and where each term's list begins
     (``lists``) in ``positions``. Numbers are packed 32-bit integers. A null
     or empty text has no words."""
 
-    def work(batch: pa.RecordBatch):
+    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+        parts = (part for whole in batches for part in slices(whole))
+        for number, batch in enumerate(parts, TaskContext.get().partitionId() << 32):
+            yield {"shard": [number]} | lists_of(batch)
+
+    def lists_of(batch: pa.RecordBatch) -> dict:
         words = split_words(batch.column(1), LOWER_WORDS, lower=True)
         terms = words.values().dictionary_encode()
         codes = terms.indices.to_numpy(zero_copy_only=False)
         order = np.argsort(codes, kind="stable").astype(np.int32)
         lists = np.searchsorted(codes[order], np.arange(len(terms.dictionary) + 1)).astype(np.int32)
-        yield {
+        return {
             "keys": [batch.column(0).to_pylist()], "bounds": [words.first.astype(np.int32).tobytes()],
             "terms": [b" ".join(terms.dictionary.to_pylist())], "lists": [lists.tobytes()],
             "positions": [order.tobytes()],
         }
 
     kind = docs.schema[key].dataType.simpleString()
-    return map_slices(docs.select(key, text), work,
-                      f"keys array<{kind}>, bounds binary, terms binary, lists binary, positions binary")
+    return map_batches(docs.select(key, text), build,
+                       f"shard bigint, keys array<{kind}>, bounds binary, terms binary, lists binary, positions binary")
 
 
 @dataclass
@@ -172,7 +178,8 @@ def blocks(benchmark: DataFrame, item: str, text: str, most: int) -> Iterator[li
 
 def search(index: DataFrame, benchmark: DataFrame, key: str = "doc_id", item: str = "item_id", text: str = "text",
            window: int = WINDOW, slack: int = 1) -> DataFrame:
-    """Test passages in indexed documents, one row per document.
+    """Test passages in indexed documents, one row per indexed row, also where
+    keys repeat.
 
     Returns the key, ``n_words``, ``items`` and ``spans`` of exact phrase
     matches (spans are merged, in words from 0, both ends included), and
@@ -187,7 +194,7 @@ def search(index: DataFrame, benchmark: DataFrame, key: str = "doc_id", item: st
     context = index.sparkSession.sparkContext
     key_type = index.schema["keys"].dataType.elementType.simpleString()
     item_type = benchmark.schema[item].dataType.simpleString()
-    schema = (f"`{key}` {key_type}, n_words bigint, items array<{item_type}>, near_items array<{item_type}>,"
+    schema = (f"shard bigint, place int, `{key}` {key_type}, n_words bigint, items array<{item_type}>, near_items array<{item_type}>,"
               " spans array<struct<first:int,last:int>>")
 
     def against(block: list[tuple]) -> DataFrame:
@@ -200,7 +207,7 @@ def search(index: DataFrame, benchmark: DataFrame, key: str = "doc_id", item: st
                 near = shard.matches(shared.value, slack) if slack else exact
                 count = range(len(shard.keys))
                 yield {
-                    key: shard.keys, "n_words": np.diff(shard.bounds),
+                    "shard": [row["shard"]] * len(count), "place": count, key: shard.keys, "n_words": np.diff(shard.bounds),
                     "items": [exact.get(i, ([], []))[0] for i in count],
                     "near_items": [near.get(i, ([], []))[0] for i in count],
                     "spans": [exact.get(i, ([], []))[1] for i in count],
@@ -210,9 +217,9 @@ def search(index: DataFrame, benchmark: DataFrame, key: str = "doc_id", item: st
 
     found = [against(block) for block in blocks(benchmark, item, text, BLOCK_BYTES)]
     if len(found) == 1:
-        return found[0]
-    together = reduce(DataFrame.unionAll, found).groupBy(key).agg(
-        F.max("n_words").alias("n_words"),
+        return found[0].drop("shard", "place")
+    together = reduce(DataFrame.unionAll, found).groupBy("shard", "place").agg(
+        F.first(key).alias(key), F.first("n_words").alias("n_words"),
         *[F.array_distinct(F.flatten(F.collect_list(c))).alias(c) for c in ("items", "near_items")],
         F.array_sort(F.flatten(F.collect_list("spans"))).alias("spans"))
     return together.withColumn("spans", F.expr("""
@@ -220,15 +227,16 @@ def search(index: DataFrame, benchmark: DataFrame, key: str = "doc_id", item: st
             if(size(done) > 0 and next.first <= done[size(done) - 1].last + 1,
                concat(slice(done, 1, size(done) - 1), array(named_struct(
                    'first', done[size(done) - 1].first, 'last', greatest(done[size(done) - 1].last, next.last)))),
-               concat(done, array(next))))"""))
+               concat(done, array(next))))""")).drop("shard", "place")
 
 
-def contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+def contamination(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id") -> DataFrame:
     """Per document how many of its words stand in a passage of a benchmark
-    item. It counts as ``contaminated`` when those are a twentieth or more."""
-    index = stored(build_index(docs), "position_index")
+    item. It counts as ``contaminated`` when those are a twentieth or more.
+    Null and empty texts, and all texts beside an empty benchmark, have none."""
+    index = stored(build_index(docs, key), "position_index")
     hit = F.aggregate("spans", F.lit(0).cast("long"), lambda total, s: total + s["last"] - s["first"] + 1)
-    return search(index, benchmark).withColumn("n_hit", hit).withColumn(
+    return search(index, benchmark, key).withColumn("n_hit", hit).withColumn(
         "contaminated", (F.col("n_hit") > 0) & (20 * F.col("n_hit") >= F.col("n_words")))
 
 

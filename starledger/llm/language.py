@@ -28,6 +28,8 @@ LETTER = regex.compile(r"\p{L}")
 PENALTY = 7.0
 # Words whose evidence counts towards the confidence; more of them add nothing.
 EVIDENCE_WORDS = 12
+# Labels whose counts are sent to every task.
+MOST_LABELS = 10_000
 
 
 @dataclass(frozen=True)
@@ -71,7 +73,9 @@ def training_sample(docs: DataFrame, key: str, text: str, lang: str, most: int)
     counts = known.groupBy(F.col(lang).alias("lang")).agg(F.count("*").alias("n"))
     rows = known.select(F.col(lang).alias("lang"), F.col(text).alias("text"),
                         F.pmod(F.xxhash64(key), F.lit(1_000_000)).alias("draw"))
-    return rows.join(counts, "lang").where(F.col("draw") * F.col("n") < most * 1_000_000).select("lang", "text")
+    # So few labels reach every task; otherwise all text would be dealt by language.
+    few = len(counts.limit(MOST_LABELS + 1).collect()) <= MOST_LABELS
+    return rows.join(F.broadcast(counts) if few else counts, "lang").where(F.col("draw") * F.col("n") < most * 1_000_000).select("lang", "text")
 
 
 def most_frequent(counts: DataFrame, group: list[str], item: str, most: int) -> DataFrame:
@@ -171,6 +175,8 @@ def predict(text: str | None, scores: WordScores) -> tuple[str, float]:
     if not text or not languages or not LETTER.search(text):
         return UNKNOWN, 0.0
     words = WORD.findall(text.lower())
+    if not words:
+        return UNKNOWN, 0.0
     mean = scores.text(words)
     best = int(mean.argmin())
     odds = np.exp((mean[best] - mean) * math.log(10) * min(len(words), EVIDENCE_WORDS))

@@ -21,7 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starledger.llm.common import map_batches, map_slices, slices, stored
+from starledger.llm.common import map_batches, map_slices, one_of_each, slices, stored, told_apart
 from starledger.llm.words import RangeHash
 
 # Stretches under one key that a single task compares; keys with more are split further.
@@ -238,16 +238,18 @@ def merged(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return starts[np.append(0, breaks + 1)], reach[np.append(breaks, len(starts) - 1)]
 
 
-def remove(docs: DataFrame, spans: DataFrame, key: str, text: str, keep: tuple[str, ...], work: Callable,
+def remove(docs: DataFrame, find: Callable[[DataFrame], DataFrame], key: str, text: str, keep: tuple[str, ...], work: Callable,
            schema: str) -> DataFrame:
-    """Join every document with its spans (``id``, ``first``, ``last``) and
-    apply ``work`` to texts and merged spans of a batch. Returns the key, the
-    columns to ``keep`` and those of ``schema``, which take precedence."""
-    gathered = spans.groupBy(F.col("id").alias("span_key")).agg(
+    """Apply ``work`` to the texts of a batch and their merged spans. ``find``
+    gives the spans (``id``, ``first``, ``last``) of documents with ``id`` and
+    ``text``. Returns the key, the columns to ``keep`` and those of ``schema``,
+    which take precedence over columns of the same name."""
+    new = [part.split()[0] for part in schema.split(", ")]
+    names = [key, *(c for c in keep if c not in new)]
+    read = told_apart(docs.select(F.col(text).alias("text"), *[F.col(c).alias(f"c{i}") for i, c in enumerate(names)]), "c0", "text", "id")
+    gathered = find(one_of_each(read, "id").select("id", "text")).groupBy(F.col("id").alias("span_key")).agg(
         F.collect_list("first").alias("firsts"), F.collect_list("last").alias("lasts"))
-    names = [key, *keep]
-    read = docs.select(F.col(text).alias("text"), *[F.col(c).alias(f"c{i}") for i, c in enumerate(names)])
-    joined = read.join(gathered, F.col("c0") == F.col("span_key"), "left")
+    joined = read.join(gathered, F.col("id") == F.col("span_key"), "left")
 
     def run(batch: pa.RecordBatch):
         ranges = [merged(np.array(a or [], np.int64), np.array(b or [], np.int64))

@@ -122,7 +122,9 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", len
     bytes), ``kept_text`` (the same without characters cut in two), ``n_bytes``,
     ``n_removed`` and ``n_spans`` (runs cut out). A null or empty text, or one
     shorter than ``length``, keeps what it has. All occurrences go, the first
-    one too. Keys are taken to be unique; other columns are not read.
+    one too. Rows equal in key and text are one document: they are no repeats of each
+    other and get the same result. One key with two texts stands for two
+    documents. Other columns are not read.
     """
 
     def work(texts: pa.Array, ranges: list):
@@ -134,7 +136,7 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", len
         return {"kept": kept, "kept_text": [k.decode(errors="ignore") for k in kept], "n_bytes": [len(r) for r in rows],
                 "n_removed": [len(r) - len(k) for r, k in zip(rows, kept)], "n_spans": [len(r[0]) for r in ranges]}
 
-    return remove(docs, repeated_spans(docs, key, text, length), key, text, keep, work,
+    return remove(docs, lambda rows: repeated_spans(rows, "id", "text", length), key, text, keep, work,
                   "kept binary, kept_text string, n_bytes bigint, n_removed bigint, n_spans bigint")
 
 

@@ -105,6 +105,16 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return words.hashes(), words.first
 
 
+def seen_spans(docs: DataFrame, words: int) -> DataFrame:
+    """Word ranges (``id``, ``first``, ``last``) of passages seen earlier."""
+    found = gather(docs, "id", "text", Units(word_hashes, words))
+    kind = docs.schema["id"].dataType.simpleString()
+    near = by_key(found.pieces, lambda columns: seen_before(columns, words), f"id {kind}, first bigint, last bigint", BLOCK)
+    whole = found.whole.where("not leads").select(
+        "id", F.col("first").cast("long").alias("first"), (F.col("first") + F.col("n") + words - 1).cast("long").alias("last"))
+    return whole.unionAll(near)
+
+
 def remove_seen_passages(docs: DataFrame, key: str = "doc_id", text: str = "text", words: int = WORDS) -> DataFrame:
     """Cut out every word covered by a passage of ``words`` words that starts
     earlier in the texts: under a smaller key, or further left in the same text.
@@ -112,15 +122,10 @@ def remove_seen_passages(docs: DataFrame, key: str = "doc_id", text: str = "text
     Words are what stands between white space, compared as they are. Returns
     the key, ``kept`` (remaining words with one space between), ``n_words`` and
     ``n_removed``. A null or blank text has no words; one of fewer than
-    ``words`` keeps all. Keys are taken to be unique; other columns are not read.
+    ``words`` keeps all. Rows equal in key and text are one document: they are no repeats of each
+    other and get the same result. One key with two texts stands for two
+    documents. Other columns are not read.
     """
-    found = gather(docs, key, text, Units(word_hashes, words))
-    kind = docs.schema[key].dataType.simpleString()
-    near = by_key(found.pieces, lambda columns: seen_before(columns, words),
-                  f"id {kind}, first bigint, last bigint", BLOCK)
-    whole = found.whole.where("not leads").select(
-        "id", F.col("first").cast("long").alias("first"), (F.col("first") + F.col("n") + words - 1).cast("long").alias("last"))
-
     def work(texts: pa.Array, ranges: list):
         kept, counts, removed = [], [], []
         for row, (firsts, lasts) in zip(texts.to_pylist(), ranges):
@@ -132,7 +137,7 @@ def remove_seen_passages(docs: DataFrame, key: str = "doc_id", text: str = "text
             removed.append(len(all_words) - len(left))
         return {"kept": kept, "n_words": counts, "n_removed": removed}
 
-    return remove(docs, whole.unionAll(near), key, text, (), work, "kept string, n_words bigint, n_removed bigint")
+    return remove(docs, lambda rows: seen_spans(rows, words), key, text, (), work, "kept string, n_words bigint, n_removed bigint")
 
 
 def documents_without_seen_passages(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import random
 
 import numpy as np
 import pytest
@@ -49,12 +50,16 @@ def test_exact_and_near_passages(spark):
 
 def test_search_in_blocks_gives_the_same(spark, folder, monkeypatch):
     docs = spark.read.parquet(f"{folder}/documents.parquet")
+    docs = docs.unionAll(docs.limit(20))  # keys may repeat
     tests = spark.read.parquet(f"{folder}/benchmark.parquet")
     index = contamination.build_index(docs).cache()
-    rows = [{r.doc_id: (r.n_words, sorted(r.items), [tuple(s) for s in r.spans]) for r in contamination.search(index, tests).collect()}]
+
+    def found() -> list:
+        return sorted((r.doc_id, r.n_words, sorted(r.items), [tuple(s) for s in r.spans]) for r in contamination.search(index, tests).collect())
+
+    rows = found()
     monkeypatch.setattr(contamination, "BLOCK_BYTES", 3000)
-    rows.append({r.doc_id: (r.n_words, sorted(r.items), [tuple(s) for s in r.spans]) for r in contamination.search(index, tests).collect()})
-    assert rows[0] == rows[1] and any(r[1] for r in rows[0].values())
+    assert found() == rows and len(rows) == docs.count() and any(r[2] for r in rows)
 
 
 ARTICLE = "A first paragraph, long enough to read. It has two sentences."
@@ -135,3 +140,30 @@ def test_pipeline_runs_through(spark, data_dir):
 
     out = corpus_pipeline.run(spark, os.path.join(data_dir, "sf0.001"))
     assert 0 < out.count() < 200 and out.where("n_tokens is null").count() == 0
+
+
+def test_pipeline_keeps_one_of_equal_rows_and_every_other_text(spark, tmp_path):
+    """Invented documents: equal rows, one id with two texts, a near copy, a
+    shared passage, a benchmark passage, a text without letters and nulls."""
+    import corpus_pipeline
+
+    draw = random.Random(9)
+    words = [f"{a}{b}{c}" for a in ("lor", "mip", "dan", "ket") for b in ("an", "em", "ol", "us") for c in ("ta", "re", "vi", "so", "ne")]
+
+    def prose(count: int) -> str:
+        return " ".join(draw.choice(words) for _ in range(count))
+
+    plain, copied, passage, question = prose(80), prose(90), prose(60), prose(30)
+    texts = [(1, plain), (1, plain), (2, prose(70)), (2, prose(75)), (3, copied), (4, copied + " end"), (5, f"{prose(50)} | {passage} | {prose(50)}"),
+             (6, f"{prose(50)} ~ {passage} ~ {prose(50)}"), (7, f"{prose(20)} {question} {prose(20)}"), (8, "12 34"), (9, None), (9, None)]
+    texts += [(i, prose(40)) for i in range(10, 40)]
+    rows = [(i, t, "xx", "web", len(t or ""), "a", 1) for i, t in texts]
+    spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long, kept_text string, n_bytes int").write.parquet(
+        str(tmp_path / "documents.parquet"))
+    spark.createDataFrame([("q", question), (None, None)], "item_id string, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    found = [(r.doc_id, r.decoded) for r in corpus_pipeline.run(spark, str(tmp_path)).collect()]
+    whole = {(i, t) for i, t in texts if i in (1, 2, 3) or i >= 10}
+    assert whole <= set(found) and len(found) == len(whole) + 2
+    for i, mark in ((5, "|"), (6, "~")):  # only the shared passage and the spaces beside it went
+        left = dict(found)[i]
+        assert passage not in left and left == dict(texts)[i].replace(f" {passage} ", "")

@@ -91,6 +91,20 @@ def test_no_documents_have_no_repeats(spark):
     assert near_duplicates.group_duplicates(empty).count() == 0
 
 
+def test_rows_delivered_twice_and_keys_used_twice(spark):
+    """Invented texts: 1 comes twice, 2 and a null key stand for two texts each."""
+    draw = random.Random(8)
+    own = [" ".join(str(draw.random()) for _ in range(40)) for _ in range(5)]
+    rows = [(1, own[0]), (1, own[0]), (2, own[1]), (2, own[2]), (None, own[3]), (None, own[4]), (3, own[1] + " and more"), (4, None)]
+    docs = spark.createDataFrame([(i, t, "a", 7) for i, t in rows], "doc_id long, text string, kept_text string, n_bytes int")
+    cut = [(r.doc_id, r.n_removed, r.n_bytes) for r in suffix_array.remove_repeats(docs, keep=("kept_text", "n_bytes")).collect()]
+    size = [len(t) for t in own]
+    assert sorted(cut, key=str) == sorted([(1, 0, size[0]), (1, 0, size[0]), (2, size[1], size[1]), (2, 0, size[2]), (None, 0, size[3]),
+                                           (None, 0, size[4]), (3, size[1], size[1] + 9), (4, 0, 0)], key=str)
+    seen = [(r.doc_id, r.n_removed) for r in suffix_automaton.remove_seen_passages(docs).collect()]
+    assert sorted(seen, key=str) == sorted([(1, 0), (1, 0), (2, 0), (2, 0), (None, 0), (None, 0), (3, 40), (4, 0)], key=str)
+
+
 def common_subsequence(a: list, b: list) -> int:
     row = [0] * (len(b) + 1)
     for x in a:
