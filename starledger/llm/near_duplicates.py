@@ -26,8 +26,11 @@ SIMILARITY = 0.8
 # Texts of similarity 0.8 share one of the 24 in over 99 % of cases, closer ones almost always.
 BANDS, SKETCHES = 24, 3
 STEPS = (1, 5)
-# Factor by which the texts that lead in a band at once grow.
-MORE_LEADERS = 8
+# Texts that share a band are aligned if at least so many of their 24 sketches are equal.
+# On crowded bands, 1 in 500 pairs of similarity 0.8 or more had fewer.
+LEAST_EQUAL = 10
+# Texts, and bytes of text, that a task compares at once with as many others.
+TILE_TEXTS, TILE_BYTES = 512, 1 << 20
 LARGEST = np.uint64(0xFFFFFFFFFFFFFFFF)
 
 
@@ -55,8 +58,8 @@ def numbered(values: np.ndarray, text: np.ndarray) -> np.ndarray:
     return mixed(values + occurrence * np.uint64(0xA24BAED4963EE407))
 
 
-def band_hashes(values: np.ndarray, before: np.ndarray, bands: int, sketches: int) -> np.ndarray:
-    """One row per text that has shingles: its band hashes."""
+def text_sketches(values: np.ndarray, before: np.ndarray, bands: int) -> np.ndarray:
+    """One row per text that has shingles: its sketches, one per band."""
     sizes = np.diff(before)
     filled = sizes > 0
     starts, sizes = before[:-1][filled], sizes[filled]
@@ -76,7 +79,12 @@ def band_hashes(values: np.ndarray, before: np.ndarray, bands: int, sketches: in
             ranks[at] = LARGEST
             chosen.append(at)
         sketch[:, k] = mixed(values[np.minimum(*chosen)]) + values[np.maximum(*chosen)] + np.uint64(k)
-    out = sketch
+    return sketch
+
+
+def band_hashes(values: np.ndarray, before: np.ndarray, bands: int, sketches: int) -> np.ndarray:
+    """One row per text that has shingles: its band hashes."""
+    out = sketch = text_sketches(values, before, bands)
     for step in STEPS[: sketches - 1]:
         out = mixed(out * np.uint64(31) + np.roll(sketch, -step, axis=1))
     return out
@@ -163,11 +171,11 @@ def verify(pairs: DataFrame, texts: DataFrame, key: str, text: str, least: float
 
 
 def shared_bands(unique: DataFrame, key: str) -> DataFrame:
-    """``id``, ``band`` and the ``next`` band of every text for each band that
-    it shares with another, and how many do (``size``)."""
+    """``id``, ``band``, its number (``at``) and the ``next`` band of every text
+    for each band that it shares with another, and how many do (``size``)."""
     following = F.concat(F.slice("bands", 2, BANDS), F.slice("bands", 1, 1))
-    entries = unique.select(F.col(key).alias("id"), F.explode(F.arrays_zip(
-        F.col("bands").alias("band"), following.alias("next"))).alias("at")).select("id", "at.band", "at.next")
+    entries = unique.select(F.col(key).alias("id"), F.posexplode(F.arrays_zip(
+        F.col("bands").alias("band"), following.alias("next"))).alias("at", "own")).select("id", "at", "own.band", "own.next")
     # Written first, as the leaders below: Spark splits a hot key only in a join of two plain exchanges.
     shared = stored(entries.groupBy("band").agg(F.count("*").alias("size")).where("size > 1"), "shared_bands")
     return stored(entries.join(shared, "band"), "bands")
@@ -191,52 +199,103 @@ def pairs_of(met: DataFrame) -> DataFrame:
     return met.select(F.least("id", "leader").alias("a"), F.greatest("id", "leader").alias("b")).distinct()
 
 
-def still_apart(waiting: DataFrame, groups: DataFrame, leaders: int) -> DataFrame:
-    """The ``waiting`` texts of bands that hold several groups, with their
-    ``group``. About ``leaders`` of those outside a band's largest group lead."""
-    grouped = stored(waiting.select("band", "id").join(groups.withColumnRenamed("node", "id"), "id", "left").select(
-        "band", "id", F.coalesce("component", "id").alias("group")), "grouped")
-    sizes = grouped.groupBy("band", "group").agg(F.count("*").alias("size"))
+def open_bands(entries: DataFrame, groups: DataFrame, texts: DataFrame) -> DataFrame:
+    """The texts of bands that hold several groups, packed in tiles of bounded
+    size. Those outside a band's largest group are in tiles of their own."""
+    grouped = stored(entries.select("band", "at", "id").join(groups.withColumnRenamed("node", "id"), "id", "left").join(
+        texts.select("id", "size"), "id").select("band", "at", "id", "size", F.coalesce("component", "id").alias("group")), "grouped")
+    sizes = grouped.groupBy("band", "group").agg(F.count("*").alias("texts"), F.sum("size").alias("bytes"))
     bands = stored(sizes.groupBy("band").agg(
-        F.max(F.struct("size", "group")).alias("top"), F.sum("size").alias("all")).select(
-        "band", F.col("top.group").alias("largest"), (F.col("all") - F.col("top.size")).alias("outside")).where(
-        "outside > 0"), "open_bands")
-    drawn = F.pmod(F.xxhash64("id", "band", F.lit(leaders)), F.col("outside")) < leaders
-    return stored(grouped.join(bands, "band").select(
-        "band", "id", "group", ((F.col("group") != F.col("largest")) & drawn).alias("leads")), "waiting")
+        F.max(F.struct("texts", "group")).alias("top"), F.count("*").alias("groups"), F.sum("texts").alias("texts"),
+        F.sum("bytes").alias("bytes")).where("groups > 1").select("band", F.col("top.group").alias("largest"), F.greatest(
+            F.ceil(F.col("texts") / TILE_TEXTS), F.ceil(F.col("bytes") / TILE_BYTES)).alias("tiles")), "open_bands")
+    rows = grouped.join(bands, "band").select("band", "at", "id", "group", (F.col("group") != F.col("largest")).alias("outside"),
+                                              F.pmod(F.xxhash64("id"), "tiles").alias("tile")).join(texts.drop("size"), "id")
+    return stored(rows.groupBy("band", "at", "outside", "tile").agg(
+        F.collect_list(F.struct("id", "group", "bands", "text")).alias("rows")), "tiles")
+
+
+def compare_tiles(packed: DataFrame, kind: str, least: float) -> DataFrame:
+    """Links (``a``, ``b``) between texts of different groups that share a band.
+
+    Texts outside a band's largest group meet all others of the band, tile by
+    tile. A pair is looked at in the first band it shares, and aligned if its
+    sketches agree, the most similar pairs first, unless links found before
+    join the two groups: no task gives more links than it has groups.
+    """
+    left = packed.where("outside").select("band", "at", F.col("tile").alias("tile_a"), F.col("rows").alias("rows_a"))
+    right = packed.select("band", "outside", F.col("tile").alias("tile_b"), F.col("rows").alias("rows_b"))
+    pairs = left.join(right, "band").where("NOT outside OR tile_a <= tile_b")
+
+    def work(batch: pa.RecordBatch):
+        for row in batch.to_pylist():
+            a, b = Tile(row["rows_a"]), Tile(row["rows_b"])
+            links = list(linked_texts(a, b, row["at"], row["outside"] and row["tile_a"] == row["tile_b"], least))
+            if links:
+                yield {"a": [a.ids[i] for i, _ in links], "b": [b.ids[j] for _, j in links]}
+
+    return map_slices(pairs.select("at", "outside", "tile_a", "tile_b", "rows_a", "rows_b"), work, f"a {kind}, b {kind}")
+
+
+class Tile:
+    """Texts with their shingles, sketches, bands and groups."""
+
+    def __init__(self, rows: list[dict]):
+        self.ids, self.groups = [r["id"] for r in rows], [r["group"] for r in rows]
+        self.bands = np.array([r["bands"] for r in rows], np.int64)
+        values, before = shingles(split_words(pa.array([r["text"] for r in rows]), LOWER_WORDS, lower=True), SHINGLE)
+        self.shingles = [values[i:j] for i, j in zip(before, before[1:])]
+        self.sketches = text_sketches(values, before, BANDS)
+
+
+def linked_texts(a: Tile, b: Tile, at: int, same: bool, least: float):
+    """Places in two tiles of texts that link different groups."""
+    equal, shared = np.zeros((len(a.ids), len(b.ids)), np.int8), np.zeros((len(a.ids), len(b.ids)), bool)
+    for k in range(BANDS):
+        equal += a.sketches[:, k, None] == b.sketches[None, :, k]
+        if k < at:
+            shared |= a.bands[:, k, None] == b.bands[None, :, k]
+    i, j = np.nonzero((equal >= LEAST_EQUAL) & ~shared)
+    if same:
+        i, j = i[i < j], j[i < j]
+    leads: dict = {}
+
+    def lead(group):
+        group = freeze(group)
+        while group in leads:
+            group = leads[group]
+        return group
+
+    for k in np.argsort(-equal[i, j], kind="stable").tolist():
+        one, other = lead(a.groups[i[k]]), lead(b.groups[j[k]])
+        if one != other and similarity(a.shingles[i[k]], b.shingles[j[k]], least) >= least:
+            leads[one] = other
+            yield int(i[k]), int(j[k])
+
+
+def freeze(group):
+    """A key as something that a dictionary can hold."""
+    return tuple(group.values()) if isinstance(group, dict) else group
 
 
 def linked_groups(unique: DataFrame, docs: DataFrame, key: str, text: str, least: float) -> DataFrame:
     """``node`` and ``component`` of the texts linked to others, directly or
     through others.
 
-    Any two texts that share a band are compared, unless they are known to be
-    in one group by then. One text of a band leads first and is compared with
-    all others, which joins most of a group. Then texts outside the band's
-    largest group lead, more of them each time, until one group is left among
-    those that have not led.
+    One text of each band leads and is compared with all others, which joins
+    most of a group with as many pairs as there are texts. Where a band still
+    holds several groups, all texts outside its largest one are compared with
+    the rest of the band. That work grows with the product of the two, in
+    tasks of bounded size that pass on links only.
     """
     entries = shared_bands(unique, key)
     texts = stored(docs.select(key, text).join(entries.select(F.col("id").alias(key)).distinct(), key, "left_semi"), "candidates")
-    met = first_leaders(entries)
-    pairs = stored(pairs_of(met), "pairs")
-    # Whoever met the leader of the band itself has not led there.
-    waiting = met.where("bucket = band and size > 2").select("band", "id")
-    compared, groups, leaders = pairs, None, 1
-    while True:
-        links = verify(pairs, texts, key, text, least).where("similar").select("a", "b")
-        if groups is not None:
-            links = links.unionAll(groups.select("node", "component"))
-        groups = stored(connected_components(links), "groups")
-        leaders *= MORE_LEADERS
-        waiting = still_apart(waiting, groups, leaders)
-        if waiting.isEmpty():
-            return groups
-        leading = waiting.where("leads").select("band", F.col("id").alias("leader"), F.col("group").alias("other"))
-        met = waiting.join(leading, "band").where(F.col("group") != F.col("other"))
-        pairs = stored(pairs_of(met).join(compared, ["a", "b"], "left_anti"), "pairs")
-        compared = compared.unionAll(pairs)
-        waiting = waiting.where("not leads")
+    links = verify(stored(pairs_of(first_leaders(entries)), "pairs"), texts, key, text, least).where("similar").select("a", "b")
+    groups = stored(connected_components(links), "groups")
+    described = texts.select(F.col(key).alias("id"), F.col(text).alias("text"), F.octet_length(text).alias("size")).join(
+        unique.select(F.col(key).alias("id"), "bands"), "id")
+    more = compare_tiles(open_bands(entries, groups, described), docs.schema[key].dataType.simpleString(), least)
+    return connected_components(more.unionAll(groups.select("node", "component")))
 
 
 def group_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", least: float = SIMILARITY) -> DataFrame:
