@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from starledger.functions.numbers import ratio
 from starledger.operators.active import by_area, by_period, daily_summaries
 from starledger.plans.common import ANALYSED_SALES_SQL, analysed
 from starledger.plans.periods import LAST_N_DAYS
@@ -35,3 +37,42 @@ periods AS (
 SELECT 'all' AS area_level, NULL AS area, period, COUNT(DISTINCT customer_id) AS customers FROM periods WHERE period IS NOT NULL GROUP BY period
 UNION ALL SELECT 'county', county, period, COUNT(DISTINCT customer_id) FROM periods WHERE period IS NOT NULL GROUP BY county, period
 UNION ALL SELECT 'location', location_id, period, COUNT(DISTINCT customer_id) FROM periods WHERE period IS NOT NULL GROUP BY location_id, period"""
+
+
+def cohort_retention(sales: DataFrame) -> DataFrame:
+    """Customers by the month of their first order, and how many of them buy
+    in each month after it, up to the month of the latest sale.
+
+    Sales are reduced to customers and months first. A customer's first month
+    is joined to these rows, of which each customer has at most one a month.
+    """
+    month = F.trunc("order_date", "month")
+    months = sales.groupBy("customer_id", month.alias("month")).agg(F.sum("line_sales").alias("sales"))
+    first = months.groupBy("customer_id").agg(F.min("month").alias("cohort_month"))
+    since = F.months_between("month", "cohort_month").cast("int")
+    active = months.join(first, "customer_id").groupBy("cohort_month", since.alias("months_since")).agg(
+        F.count("*").alias("active_customers"), F.sum("sales").alias("sales"))
+    last = sales.agg(F.trunc(F.max("order_date"), "month").alias("last"))
+    every = first.groupBy("cohort_month").agg(F.count("*").alias("customers")).crossJoin(F.broadcast(last)).select(
+        "cohort_month", "customers", F.explode(F.sequence(F.lit(0), F.months_between("last", "cohort_month").cast("int"))).alias("months_since"))
+    return every.join(active, ["cohort_month", "months_since"], "left").select(
+        "cohort_month", "months_since", "customers", F.coalesce("active_customers", F.lit(0)).alias("active_customers"),
+        ratio(F.coalesce("active_customers", F.lit(0)), "customers").alias("retention"),
+        F.coalesce("sales", F.lit(0)).cast("decimal(38,4)").alias("sales"))
+
+
+def customer_cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """How many customers won in each month keep buying, and what they spend."""
+    return cohort_retention(analysed(spark, folder))
+
+
+CUSTOMER_COHORT_RETENTION_SQL = ANALYSED_SALES_SQL + """,
+f AS (SELECT customer_id, CAST(date_trunc('month', MIN(order_date)) AS DATE) AS cohort_month FROM analysed GROUP BY 1),
+c AS (SELECT cohort_month, COUNT(*) AS customers FROM f GROUP BY 1),
+n AS (SELECT cohort_month, customers, CAST(unnest(range(0, datediff('month', cohort_month, (SELECT MAX(order_date) FROM analysed)) + 1)) AS INTEGER)
+             AS months_since FROM c),
+s AS (SELECT cohort_month, datediff('month', cohort_month, order_date) AS months_since, COUNT(DISTINCT customer_id) AS active, SUM(line_sales) AS sales
+      FROM analysed JOIN f USING (customer_id) GROUP BY ALL)
+SELECT n.cohort_month, n.months_since, n.customers, COALESCE(s.active, 0) AS active_customers,
+       COALESCE(s.active, 0) / CAST(n.customers AS DOUBLE) AS retention, CAST(COALESCE(s.sales, 0) AS DECIMAL(38,4)) AS sales
+FROM n LEFT JOIN s ON s.cohort_month = n.cohort_month AND s.months_since = n.months_since"""

@@ -582,3 +582,29 @@ SELECT g.location_id, l.city, l.latitude, l.longitude, l.population, g.sales, g.
        CAST(DENSE_RANK() OVER (ORDER BY g.sales DESC) AS INTEGER) AS sales_rank,
        CAST(g.sales AS DOUBLE) / NULLIF(CAST(l.population AS DOUBLE), 0) * 1000 AS sales_per_1k
 FROM g JOIN locations l ON l.location_id = g.location_id"""
+
+
+def list_price_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Per product: orders charged at, below and above its list price and below
+    its cost, and what the deviations from the list price are worth. Counts
+    against an unknown price or cost are null."""
+    a = analysed(spark, folder).join(tables(spark, folder).products.select("product_id", "current_price", "cost"), "product_id")
+    price, listed = F.col("unit_price"), F.col("current_price")
+    known = a.groupBy("product_id", "current_price", "cost").agg(
+        F.count("*").alias("orders"), F.count_if(price == listed).alias("at_list"), F.count_if(price < listed).alias("below_list"),
+        F.count_if(price > listed).alias("above_list"), F.count_if(price < F.col("cost")).alias("below_cost"),
+        F.sum(F.col("quantity") * (price - listed)).cast("decimal(38,4)").alias("price_effect"), F.max(price).alias("highest"))
+    return known.select(
+        "product_id", "orders", *[F.when(listed.isNotNull(), F.col(c)).alias(c) for c in ("at_list", "below_list", "above_list")],
+        F.when(F.col("cost").isNotNull(), F.col("below_cost")).alias("below_cost"), "price_effect",
+        ratio("highest", "current_price").alias("highest_ratio"))
+
+
+LIST_PRICE_CHECK_SQL = ANALYSED_SALES_SQL + """
+SELECT a.product_id, COUNT(*) AS orders, CASE WHEN current_price IS NOT NULL THEN COUNT(*) FILTER (unit_price = current_price) END AS at_list,
+       CASE WHEN current_price IS NOT NULL THEN COUNT(*) FILTER (unit_price < current_price) END AS below_list,
+       CASE WHEN current_price IS NOT NULL THEN COUNT(*) FILTER (unit_price > current_price) END AS above_list,
+       CASE WHEN cost IS NOT NULL THEN COUNT(*) FILTER (unit_price < cost) END AS below_cost,
+       CAST(SUM(quantity * (unit_price - current_price)) AS DECIMAL(38,4)) AS price_effect,
+       MAX(CAST(unit_price AS DOUBLE)) / NULLIF(CAST(current_price AS DOUBLE), 0) AS highest_ratio
+FROM analysed a JOIN products p ON p.product_id = a.product_id GROUP BY a.product_id, current_price, cost"""

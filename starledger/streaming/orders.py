@@ -94,6 +94,37 @@ def latest_attempt(rows: DataFrame) -> DataFrame:
     )
 
 
+class Snapshots:
+    """Versions of a small table, one per micro-batch, each complete.
+
+    ``<root>/batch=<id>/attempt=<version>`` holds the table after that batch;
+    the latest attempt counts. The version written last is remembered, so the
+    next batch opens that one alone; only the first batch after a start looks
+    through the earlier ones.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, schema: str):
+        self.spark, self.root, self.schema = spark, root.rstrip("/"), schema
+        self._written: tuple[int, str] | None = None
+
+    def before(self, batch_id: int | None) -> DataFrame:
+        """The table as of the last batch before ``batch_id`` (or the last one)."""
+        if self._written is not None and (batch_id is None or self._written[0] < batch_id):
+            return self.spark.read.schema(self.schema).parquet(self._written[1])
+        found = _read_or_empty(self.spark, self.root, self.schema + ", batch long, attempt string")
+        prior = found if batch_id is None else found.where(F.col("batch") < batch_id)
+        return latest_attempt(prior).drop("batch", "attempt", "_top")
+
+    def latest(self) -> DataFrame:
+        """The table after the highest batch written."""
+        return self.before(None)
+
+    def write(self, batch_id: int, df: DataFrame) -> None:
+        path = f"{self.root}/batch={batch_id}/attempt={new_version()}"
+        df.write.parquet(path)
+        self._written = (batch_id, path)
+
+
 class OrderLog:
     """Change log of first rows and the list of arrival files already seen."""
 
@@ -101,7 +132,7 @@ class OrderLog:
         self.spark = spark
         self.root = root.rstrip("/")
         self.changes_dir = f"{self.root}/changes"
-        self.files_dir = f"{self.root}/seen_files"
+        self.files = Snapshots(spark, f"{self.root}/seen_files", "file string")
 
     def changes(self) -> DataFrame:
         """Every logged first row, with the batch that logged it."""
@@ -109,19 +140,15 @@ class OrderLog:
             self.spark, self.changes_dir, "order_id string, first " + _FIRST_DDL + ", batch long, attempt string"
         )
 
-    def seen_files(self, before: int) -> DataFrame:
-        seen = _read_or_empty(self.spark, self.files_dir, "file string, batch long, attempt string")
-        return latest_attempt(seen.where(F.col("batch") < before)).select("file")
-
     def record(self, touched: DataFrame, batch_id: int) -> DataFrame:
         """Write this batch's touched orders and seen files; return the signed
         changes to the counted orders."""
         attempt = f"batch={batch_id}/attempt={new_version()}"
         touched.select("order_id", "first", "files").write.parquet(f"{self.changes_dir}/{attempt}")
         now = self.spark.read.parquet(f"{self.changes_dir}/{attempt}")
-        seen = self.seen_files(batch_id)
+        seen = self.files.before(batch_id)
         batch_files = now.select(F.explode("files").alias("file"))
-        seen.unionByName(batch_files).distinct().write.parquet(f"{self.files_dir}/{attempt}")
+        self.files.write(batch_id, seen.unionByName(batch_files).distinct())
         # Membership tests are joins against the seen files (one row per
         # arrival file), so nothing that grows with the stream is gathered.
         seen_marked = seen.select(F.col("file").alias("_f"), F.lit(True).alias("_hit"))
@@ -166,33 +193,6 @@ class OrderLog:
         )
 
 
-class SnapshotTable:
-    """A small result table rewritten in full by every micro-batch.
-
-    ``<root>/batch=<id>`` holds the table after that batch; readers take the
-    highest batch. Replaying a batch rewrites the same folder.
-    """
-
-    def __init__(self, spark: SparkSession, root: str, schema: str):
-        self.spark, self.root, self.schema = spark, root.rstrip("/"), schema
-
-    def _columns(self) -> list[str]:
-        return [f.split()[0] for f in self.schema.split(", ")]
-
-    def latest(self) -> DataFrame:
-        """The table after the highest batch written."""
-        return self.before(None)
-
-    def before(self, batch_id: int | None) -> DataFrame:
-        """The table as of the last batch before ``batch_id`` (or the last one)."""
-        all_batches = _read_or_empty(self.spark, self.root, self.schema + ", batch long, attempt string")
-        prior = all_batches if batch_id is None else all_batches.where(F.col("batch") < batch_id)
-        return latest_attempt(prior).select(*self._columns())
-
-    def write(self, batch_id: int, df: DataFrame) -> None:
-        df.write.parquet(f"{self.root}/batch={batch_id}/attempt={new_version()}")
-
-
 def run_to_end(
     spark: SparkSession,
     source_dir: str,

@@ -13,7 +13,7 @@ import pytest
 from starledger.operators import ranking
 from starledger.operators.budget import budget_from_sales
 from starledger.operators.model import analysed_sales
-from starledger.plans import customers, ingest, model, quality, rankings
+from starledger.plans import customers, history, ingest, model, quality, rankings
 from starledger.sources.tables import load_tables
 from tests.oracle import duck_rows
 from tests.tables import sale, write_tables
@@ -132,3 +132,30 @@ def test_active_customers_are_near_the_exact_count(spark, data_dir, name):
     found = {tuple(r)[:3]: r.approx_customers for r in customers.active_customers_any_period(spark, folder).collect()}
     assert found.keys() == exact.keys()
     assert all(abs(found[k] - n) <= max(1, 0.05 * n) for k, n in exact.items())
+
+
+def test_sales_as_reported_before_an_earlier_row_arrived(spark, tmp_path):
+    rows = [sale("O1", "2022-01-05", 3, row_no=9, loaded_at="2022-01-10"), sale("O1", "2022-02-05", 1, row_no=4, loaded_at="2022-03-10"),
+            sale("O1", "2022-02-05", 8, row_no=7, loaded_at="2022-04-10"), sale("O2", "2022-01-07", 2, loaded_at="2022-01-31T23:59:59")]
+    rows = [r | {"sheet": "2022 Sales"} for r in rows]
+    folder = write_tables(spark, str(tmp_path / "t"), rows)
+    found = [(f"{r.as_of:%m-%d}", r.order_month.month, r.orders, r.sales, r.change)
+             for r in history.monthly_sales_as_reported(spark, folder).orderBy("as_of", "order_month").collect()]
+    assert found == [("01-31", 1, 2, 500, 500), ("02-28", 1, 2, 500, 0), ("03-31", 1, 1, 200, -300), ("03-31", 2, 1, 100, 100),
+                     ("04-30", 1, 1, 200, 0), ("04-30", 2, 1, 100, 0)]
+
+
+def test_cohorts_have_a_row_for_every_month(spark, tmp_path):
+    rows = [sale("O1", "2022-01-31"), sale("O2", "2022-03-01", 0), sale("O3", "2022-03-31", customer="C2"), sale("O4", "2022-01-02", customer="C3")]
+    folder = write_tables(spark, str(tmp_path / "t"), rows, customers=[{"customer_id": c} for c in ("C1", "C2", "C3", "C4")])
+    found = customers.customer_cohort_retention(spark, folder).orderBy("cohort_month", "months_since").collect()
+    assert [(r.cohort_month.month, *tuple(r)[1:]) for r in found] == [(1, 0, 2, 2, 1, 200), (1, 1, 2, 0, 0, 0), (1, 2, 2, 1, 0.5, 0), (3, 0, 1, 1, 1, 100)]
+
+
+@pytest.mark.parametrize("name", ["sf0.01", "odd"])
+def test_forecast_beats_the_mean_of_earlier_months(spark, data_dir, name):
+    folder = f"{data_dir}/{name}"
+    rows = history.sales_forecast_by_location(spark, folder).collect()
+    assert len(rows) == 80 * 12 and all(r.forecast >= 0 for r in rows)
+    error = sum(abs(r.forecast - float(r.actual)) for r in rows if r.actual is not None)
+    assert error < duck_rows(folder, history.MEAN_FORECAST_ERROR_SQL)[1][0][0]

@@ -102,3 +102,17 @@ def test_budget_tracker_counts_known_locations_against_full_months(spark, scratc
     assert jan.achievement == float(D("32")) / float(jan.budget)
     assert ("lc1", 2022, 1) not in out
     assert DEFAULTS["budget_sheet"][0]["location_id"] == "L1"
+
+
+def test_a_batch_opens_only_the_snapshot_before_it(spark, scratch_dir):
+    """The tenth batch reads as much as the second, and a new start finds the latest."""
+    from starledger.streaming.orders import Snapshots
+
+    table = Snapshots(spark, f"{scratch_dir}/snapshots", "n long")
+    for batch in range(10):
+        before = table.before(batch)
+        assert len(before.inputFiles()) <= 1 and [r.n for r in before.collect()] == ([batch - 1] if batch else [])
+        table.write(batch, spark.createDataFrame([(batch,)], "n long").coalesce(1))
+    table.write(9, spark.createDataFrame([(90,)], "n long"))  # a batch that is repeated
+    assert [r.n for r in table.before(9).collect()] == [8]
+    assert [r.n for r in Snapshots(spark, table.root, "n long").latest().collect()] == [90]
