@@ -21,6 +21,8 @@ from starledger.session import run_dir
 
 BATCH_BYTES = 1 << 20
 _SHIPPED: weakref.WeakSet[SparkContext] = weakref.WeakSet()
+# Tables written by this process, with their folders.
+_STORED: weakref.WeakKeyDictionary[DataFrame, str] = weakref.WeakKeyDictionary()
 
 
 def ship_package(context: SparkContext) -> None:
@@ -44,7 +46,17 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     steps neither repeat its work nor depend on executors that may be lost."""
     path = run_dir(df.sparkSession, name)
     df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    table = df.sparkSession.read.schema(df.schema).parquet(path)
+    _STORED[table] = path
+    return table
+
+
+def discard(table: DataFrame) -> None:
+    """Delete the files of a table that ``stored`` returned, once nothing will
+    read it again, to free its disk before the next step."""
+    context = table.sparkSession.sparkContext
+    path = context._jvm.org.apache.hadoop.fs.Path(_STORED.pop(table))
+    path.getFileSystem(context._jsc.hadoopConfiguration()).delete(path, True)
 
 
 def told_apart(docs: DataFrame, key: str, text: str, name: str) -> DataFrame:

@@ -21,7 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starledger.llm.common import map_batches, map_slices, one_of_each, slices, stored, told_apart
+from starledger.llm.common import discard, map_batches, map_slices, one_of_each, slices, stored, told_apart
 from starledger.llm.words import RangeHash
 
 # Stretches under one key that a single task compares; keys with more are split further.
@@ -130,7 +130,8 @@ def gather(docs: DataFrame, key: str, text: str, units: Units) -> Sorted:
     while True:
         # Written first: Spark splits a hot key only in a join of two plain exchanges.
         shared = stored(rows.groupBy("key").agg(F.count("*").alias("rows")).where("rows > 1").select("key"), "shared_keys")
-        rows = stored(rows.join(shared, "key"), "shared_stretches")
+        every, rows = rows, stored(rows.join(shared, "key"), "shared_stretches")
+        discard(every)
         classes = stored(rows.groupBy("key", "content").agg(
             F.count("*").alias("copies"), F.min(F.struct("id", "first", "n", "anchor")).alias("lead")), "classes")
         repeated = classes.where("copies > 1").select("key", "content", F.col("lead.id").alias("lead_id"),
