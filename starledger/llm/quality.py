@@ -2,9 +2,12 @@
 
 Each heuristic calls a text good, bad, or says nothing. Expectation
 maximisation over their votes estimates how accurate each of them is and gives
-every pattern of votes a probability of being good; texts that people have
-judged keep that judgement. These labels train a linear scorer on hashed
-words, which then judges every document.
+every pattern of votes a probability of being good. These probabilities train
+a linear scorer on hashed words, which then judges every document.
+
+Judgements by people, where there are any, teach one of the heuristics: the
+word starts that give away texts which look flawless but were judged bad, such
+as abuse, in whatever languages were judged.
 """
 
 from __future__ import annotations
@@ -16,28 +19,36 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starledger.llm.common import map_slices, read_table
+from starledger.llm.common import map_slices, read_table, stored
 from starledger.llm.language import held_out
 from starledger.llm.words import LOWER_WORDS, RangeHash, Words, flat, split_words
 
-# English words of abuse; a text that uses one is not fit for training.
-ABUSE = ("asshole bastard bitch clown crap cretin dumb dumbass fuck fucking disgusting idiot idiotic imbecile jerk"
-         " loser moron moronic pathetic retard scum shit slut stupid trash vermin whore worthless").split()
 GOOD, BAD, SILENT = 1, 0, -1
-LABELLERS = ("letters", "capitals", "symbols", "spacing", "repeats", "sentences", "abuse")
+# Bytes of the word starts that may tell a bad text; shorter words count whole.
+START_BYTES = (4, 5, 6, 7, 8)
+# Stands for every text in the counts of word starts, to carry their number.
+ALL_TEXTS = 0
 
 
 @dataclass(frozen=True)
 class Fit:
-    """Bounds of the fit: judged and other documents sampled (about), hashed
-    features, steps, and what a document without a judgement counts."""
+    """Bounds of the fit and what makes a word start telling.
+
+    About ``judged`` judged texts are searched for telling word starts: those
+    in at least ``least`` and a share of ``common`` of the flawless texts judged
+    bad, and ``odds`` times rarer in those judged good. About ``texts``
+    documents with ``words`` words in total train the scorer.
+    """
 
     judged: int = 12_000
-    others: int = 4_000
+    least: int = 4
+    common: float = 0.02
+    odds: float = 30.0
+    texts: int = 16_000
+    words: int = 6_000_000
     features: int = 1 << 18
     steps: int = 60
     rate: float = 0.05
-    other_weight: float = 0.1
 
 
 def byte_table(test) -> np.ndarray:
@@ -57,29 +68,42 @@ CLASSES = {
 }
 
 
-def hashes_of(words: list[str]) -> np.ndarray:
-    return np.sort(split_words(pa.array(words), LOWER_WORDS).hashes())
+@dataclass
+class Read:
+    """The texts of a batch, split into words."""
 
+    texts: pa.Array
+    words: Words
+    text: np.ndarray
+    ranges: RangeHash
 
-def votes(texts: pa.Array, words: Words | None = None, hashes: np.ndarray | None = None) -> np.ndarray:
-    """One row of votes per text. Calling a text good takes the absence of
-    abuse, so that flawless prose with an insult gets no praise."""
-    data, offsets = flat(texts)
-    cells = np.repeat(np.arange(len(texts)) * 256, np.diff(offsets)) + data
-    seen = np.bincount(cells, minlength=256 * len(texts)).reshape(-1, 256)
-    n = {name: seen @ table for name, table in CLASSES.items()}
-    if words is None:
+    @classmethod
+    def of(cls, texts: pa.Array) -> Read:
         words = split_words(texts, LOWER_WORDS, lower=True)
-        hashes = words.hashes()
-    text = np.repeat(np.arange(len(texts)), np.diff(words.first))
-    again = np.flatnonzero((hashes[1:] == hashes[:-1]) & (text[1:] == text[:-1])) if len(text) else []
-    count = np.diff(words.first)
-    repeats = np.bincount(text[again], minlength=len(texts)) if len(again) else np.zeros(len(texts), int)
-    abuse = np.bincount(text[np.isin(hashes, hashes_of(ABUSE))], minlength=len(texts))
+        return cls(texts, words, np.repeat(np.arange(len(texts)), np.diff(words.first)), RangeHash(words.data))
+
+    def whole(self) -> np.ndarray:
+        return self.ranges.of(self.words.starts, self.words.ends)
+
+    def starts(self, length: int) -> np.ndarray:
+        """Hashes of the first bytes of every word."""
+        return self.ranges.of(self.words.starts, np.minimum(self.words.starts + length, self.words.ends))
+
+
+def form_votes(read: Read) -> np.ndarray:
+    """One row of votes per text, on its form alone."""
+    data, offsets = flat(read.texts)
+    rows = len(read.texts)
+    cells = np.repeat(np.arange(rows) * 256, np.diff(offsets)) + data
+    seen = np.bincount(cells, minlength=256 * rows).reshape(-1, 256)
+    n = {name: seen @ table for name, table in CLASSES.items()}
+    hashes, text, count = read.whole(), read.text, np.diff(read.words.first)
+    again = (hashes[1:] == hashes[:-1]) & (text[1:] == text[:-1])
+    repeats = np.bincount(text[1:][again], minlength=rows)
     size, odd = n["all"], n["all"] - n["letters"] - n["digits"] - n["spaces"] - n["marks"]
 
     def vote(good: np.ndarray, bad: np.ndarray) -> np.ndarray:
-        return np.where(bad, BAD, np.where(good & (abuse == 0) & (count > 0), GOOD, SILENT))
+        return np.where(bad | (count == 0), BAD, np.where(good, GOOD, SILENT))
 
     return np.stack([
         vote(n["letters"] > 0.7 * size, n["letters"] < 0.5 * size),
@@ -88,44 +112,46 @@ def votes(texts: pa.Array, words: Words | None = None, hashes: np.ndarray | None
         vote((n["spaces"] > 0.08 * size) & (n["spaces"] < 0.3 * size), (n["spaces"] < 0.03 * size) | (n["spaces"] > 0.5 * size)),
         vote(repeats <= 0.05 * count, repeats > 0.3 * count),
         vote(n["stops"] * 60 > count, n["stops"] * 200 < count),
-        np.where(abuse > 0, BAD, SILENT),
     ], 1).astype(np.int8)
 
 
-def features(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Text and hashed feature of every distinct word, word start and vote;
-    and the number of words of each text."""
-    words = split_words(texts, LOWER_WORDS, lower=True)
-    text = np.repeat(np.arange(len(texts)), np.diff(words.first))
-    ranges = RangeHash(words.data)
-    start = ranges.of(words.starts, np.minimum(words.starts + 5, words.ends)) + np.uint64(1)
+def votes(read: Read, telling: np.ndarray) -> np.ndarray:
+    """The votes on form, then that of the ``telling`` word starts: bad if a
+    text has two of them. Good form earns no praise where anything is bad."""
+    hits = np.zeros(len(read.texts), int)
+    for length in START_BYTES if len(telling) else ():
+        hits += np.bincount(read.text[np.isin(read.starts(length), telling)], minlength=len(hits))
+    found = np.column_stack([form_votes(read), np.where(hits > 1, BAD, SILENT)]).astype(np.int8)
+    faulty = (found == BAD).any(1, keepdims=True)
+    return np.where(faulty & (found == GOOD), SILENT, found).astype(np.int8)
+
+
+def features(read: Read, found: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Text and hashed feature of every distinct word, word start and vote."""
     half = np.uint64(size // 2)
-    whole = ranges.of(words.starts, words.ends)
-    found = votes(texts, words, whole)
-    numbers = [whole % half, half + start % (half - np.uint64(64)),
-               (size - 1 - np.flatnonzero(np.ones_like(found)) % found.shape[1] * 3 - found.ravel() - 1).astype(np.uint64)]
-    texts_of = [text, text, np.repeat(np.arange(len(texts)), found.shape[1])]
+    numbers = [read.whole() % half, half + (read.starts(5) + np.uint64(1)) % (half - np.uint64(64)),
+               (size - 2 - np.arange(found.shape[1]) * 3 - found).ravel().astype(np.uint64)]
+    texts_of = [read.text, read.text, np.repeat(np.arange(len(found)), found.shape[1])]
     keys = np.unique(np.concatenate(texts_of) * size + np.concatenate(numbers).astype(np.int64))
-    return keys // size, keys % size, np.diff(words.first)
+    return keys // size, keys % size
 
 
-def pattern_probabilities(patterns: np.ndarray, counts: np.ndarray, judged: np.ndarray, rounds: int = 100) -> np.ndarray:
+def pattern_probabilities(patterns: np.ndarray, counts: np.ndarray, rounds: int = 100) -> np.ndarray:
     """Probability of good for each pattern of votes.
 
     Alternates between the probability of each pattern and, per labeller and
     class, how often it votes good, bad or not at all. It starts from the
-    share of good votes, which also fixes which class is which. A pattern
-    ``judged`` good or bad (not silent) keeps that.
+    share of good votes, which also fixes which class is which.
     """
     seen = np.stack([patterns == v for v in (GOOD, BAD, SILENT)], -1).astype(float)
     good, bad = seen[..., 0].sum(1), seen[..., 1].sum(1)
-    chance = np.where(judged == SILENT, (good + 0.5) / (good + 2 * bad + 1), judged)
+    chance = (good + 0.5) / (good + 2 * bad + 1)
     for _ in range(rounds):
         logs = []
         for weight in (chance * counts, (1 - chance) * counts):
             share = (np.einsum("p,plv->lv", weight, seen) + 0.1) / (weight.sum() + 0.3)
             logs.append(np.einsum("plv,lv->p", seen, np.log(share)) + np.log((weight.sum() + 1) / (counts.sum() + 2)))
-        new = np.where(judged == SILENT, 1 / (1 + np.exp(np.clip(logs[1] - logs[0], -50, 50))), judged)
+        new = 1 / (1 + np.exp(np.clip(logs[1] - logs[0], -50, 50)))
         done = np.abs(new - chance).max() < 1e-6
         chance = new
         if done:
@@ -133,21 +159,66 @@ def pattern_probabilities(patterns: np.ndarray, counts: np.ndarray, judged: np.n
     return chance
 
 
-def vote_counts(docs: DataFrame, text: str) -> dict[tuple, float]:
-    """Posterior of every pattern (votes, then the judgement) over all documents."""
+def telling_starts(docs: DataFrame, judgements: DataFrame, bounds: Fit) -> np.ndarray:
+    """Sorted hashes of the word starts that give bad texts away.
+
+    Near copies count once: texts whose smallest hash of three neighbouring words
+    is the same are taken for one.
+    """
+    clear = judgements.groupBy("key").agg(F.min("good").alias("good"), F.max("good").alias("high")).where("good = high")
+    share = min(1.0, bounds.judged / max(clear.count(), 1))
+    drawn = clear.where(F.pmod(F.xxhash64("key"), F.lit(1_000_000)) < int(share * 1_000_000)).select("key", "good")
+
+    def read_starts(batch: pa.RecordBatch):
+        read = Read.of(batch.column(0))
+        flawless = ~(form_votes(read) == BAD).any(1)
+        starts = np.stack([read.starts(length) for length in START_BYTES])
+        whole, first = read.whole(), read.words.first
+        padded = np.append(whole, np.zeros(2, np.uint64))
+        runs = whole + padded[1:-1] * np.uint64(3) + padded[2:] * np.uint64(5)
+        rows = np.flatnonzero(flawless)
+        yield {"good": batch.column(1).take(pa.array(rows)),
+               "copy": [int(runs[first[i] : max(first[i + 1] - 2, first[i] + 1)].min().view(np.int64)) for i in rows],
+               "starts": [np.unique(starts[:, first[i] : first[i + 1]]).tobytes() for i in rows]}
+
+    def count(batch: pa.RecordBatch):
+        good = batch.column(0).to_numpy(zero_copy_only=False)
+        parts = [np.frombuffer(part, np.int64) for part in batch.column(1).to_pylist()]
+        found, place = np.unique(np.concatenate([np.full(len(parts), ALL_TEXTS), *parts]), return_inverse=True)
+        sides = np.concatenate([good, np.repeat(good, [len(part) for part in parts])])
+        yield {"start": found, "good": np.bincount(place[sides], minlength=len(found)),
+               "bad": np.bincount(place[~sides], minlength=len(found))}
+
+    judged = docs.join(F.broadcast(drawn), "key").select("text", "good")  # about ``judged`` keys at most
+    texts = map_slices(judged, read_starts, "good boolean, copy bigint, starts binary").groupBy("good", "copy").agg(F.min("starts").alias("starts"))
+    counts = map_slices(texts.select("good", "starts"), count, "start bigint, good bigint, bad bigint").groupBy("start").agg(
+        F.sum("good").alias("good"), F.sum("bad").alias("bad"))
+    counts = stored(counts.where((F.col("bad") >= bounds.least) | (F.col("start") == ALL_TEXTS)), "word_starts")
+    total = counts.where(F.col("start") == ALL_TEXTS).first()
+    if total is None:
+        return np.zeros(0, np.uint64)
+    rows = counts.where((F.col("start") != ALL_TEXTS) & (F.col("bad") >= bounds.common * total.bad) & (
+        F.col("bad") * (total.good + 1) >= bounds.odds * total.bad * (F.col("good") + 1))).select("start").collect()
+    return np.sort(np.array([r.start for r in rows], np.int64).view(np.uint64))
+
+
+def vote_chances(docs: DataFrame, telling: np.ndarray) -> tuple[dict[tuple, float], int, int]:
+    """Posterior of every pattern of votes over all documents, and the number
+    of documents and words."""
 
     def work(batch: pa.RecordBatch):
-        patterns, counts = np.unique(np.column_stack([votes(batch.column(0)), batch.column(1).to_numpy()]),
-                                     axis=0, return_counts=True)
-        yield {"pattern": patterns.astype(np.int8).tolist(), "n": counts}
+        read = Read.of(batch.column(0))
+        patterns, place, counts = np.unique(votes(read, telling), axis=0, return_inverse=True, return_counts=True)
+        words = np.bincount(place.ravel(), np.diff(read.words.first), len(patterns))
+        yield {"pattern": patterns.tolist(), "n": counts, "words": words.astype(np.int64)}
 
-    found = map_slices(docs.select(text, "judged"), work, "pattern array<tinyint>, n bigint")
-    rows = found.groupBy("pattern").agg(F.sum("n").alias("n")).collect()  # at most 3 to the labellers and judgement
+    found = map_slices(docs.select("text"), work, "pattern array<tinyint>, n bigint, words bigint")
+    rows = found.groupBy("pattern").agg(F.sum("n").alias("n"), F.sum("words").alias("words")).collect()  # at most 3 to the labellers
     if not rows:
-        return {}
+        return {}, 0, 0
     patterns = np.array([r.pattern for r in rows])
-    chance = pattern_probabilities(patterns[:, :-1], np.array([r.n for r in rows], float), patterns[:, -1])
-    return {tuple(p): float(c) for p, c in zip(patterns.tolist(), chance)}
+    chance = pattern_probabilities(patterns, np.array([r.n for r in rows], float))
+    return {tuple(p): float(c) for p, c in zip(patterns.tolist(), chance)}, sum(r.n for r in rows), sum(r.words for r in rows)
 
 
 def fit_weights(rows: list, size: int, bounds: Fit) -> np.ndarray:
@@ -158,8 +229,8 @@ def fit_weights(rows: list, size: int, bounds: Fit) -> np.ndarray:
         return np.zeros(size + 1)
     columns = np.frombuffer(b"".join(r.found for r in rows), np.int32)
     row = np.repeat(np.arange(len(rows)), [len(r.found) // 4 for r in rows])
-    target, weight = np.array([r.target for r in rows]), np.array([r.weight for r in rows])
-    sides = [(weight * target, 1.0), (weight * (1 - target), -1.0)]
+    target = np.array([r.target for r in rows])
+    sides = [(target, 1.0), (1 - target, -1.0)]
     odds = sum(sign * np.log((np.bincount(columns, w[row], size) + 1) / (w.sum() + 2)) for w, sign in sides)
     odds[np.abs(odds) < 0.3] = 0
     weight = sum(w / (w.sum() + 1e-3) for w, _ in sides)  # both classes count the same
@@ -176,23 +247,18 @@ def fit_weights(rows: list, size: int, bounds: Fit) -> np.ndarray:
     return out * np.append(odds, 1.0)
 
 
-def training_rows(docs: DataFrame, key: str, text: str, chances: dict[tuple, float], bounds: Fit) -> list:
-    """Features, label and weight of an even sample by hashed key, of bounded size."""
-    sizes = {bool(r[0]): r[1] for r in docs.groupBy(F.col("judged") != SILENT).count().collect()}
-    draw = F.pmod(F.xxhash64(key), F.lit(1_000_000))
-    share = {j: int(1_000_000 * min(1.0, most / max(sizes.get(j, 0), 1)))
-             for j, most in ((True, bounds.judged), (False, bounds.others))}
-    drawn = docs.where(draw < F.when(F.col("judged") != SILENT, share[True]).otherwise(share[False]))
+def training_rows(docs: DataFrame, telling: np.ndarray, chances: dict[tuple, float], share: float, bounds: Fit) -> list:
+    """Features and label of an even ``share`` of the documents by hashed key."""
 
     def work(batch: pa.RecordBatch):
-        texts, judged = batch.column(0), batch.column(1).to_numpy()
-        row, found, _ = features(texts, bounds.features)
-        parts = np.split(found.astype(np.int32), np.searchsorted(row, np.arange(1, len(texts))))
-        patterns = np.column_stack([votes(texts), judged]).tolist()
-        yield {"found": [p.tobytes() for p in parts], "target": [chances[tuple(p)] for p in patterns],
-               "weight": np.where(judged == SILENT, bounds.other_weight, 1.0)}
+        read = Read.of(batch.column(0))
+        patterns = votes(read, telling)
+        row, found = features(read, patterns, bounds.features)
+        parts = np.split(found.astype(np.int32), np.searchsorted(row, np.arange(1, len(patterns))))
+        yield {"found": [p.tobytes() for p in parts], "target": [chances[tuple(p)] for p in patterns.tolist()]}
 
-    return map_slices(drawn.select(text, "judged"), work, "found binary, target double, weight double").collect()
+    drawn = docs.where(F.pmod(F.xxhash64("key", "text"), F.lit(1_000_000)) < int(share * 1_000_000))
+    return map_slices(drawn.select("text"), work, "found binary, target double").collect()
 
 
 def score_quality(docs: DataFrame, judgements: DataFrame | None = None, key: str = "doc_id", text: str = "text",
@@ -202,33 +268,33 @@ def score_quality(docs: DataFrame, judgements: DataFrame | None = None, key: str
 
     ``judgements`` may hold a key and a boolean ``good`` for some documents;
     nulls there, and keys judged both ways, count as no judgement. A null text
-    or one without a word scores 0. Other columns are not read.
+    or one without a word scores 0. Equal rows get equal scores. Other columns
+    are not read.
     """
-    if judgements is None:
-        known = docs.select(key, text, F.lit(SILENT).cast("tinyint").alias("judged"))
-    else:
-        clear = judgements.where(F.col("good").isNotNull()).groupBy(key).agg(
-            F.min("good").alias("low"), F.max("good").alias("high")).where("low = high")
-        known = docs.select(key, text).join(clear, key, "left").select(
-            key, text, F.coalesce(F.col("low").cast("tinyint"), F.lit(SILENT).cast("tinyint")).alias("judged"))
-    chances = vote_counts(known, text)
-    weights = fit_weights(training_rows(known, key, text, chances, bounds), bounds.features, bounds)
+    read = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
+    telling = np.zeros(0, np.uint64)
+    if judgements is not None:
+        telling = telling_starts(read, judgements.where(F.col("good").isNotNull()).select(F.col(key).alias("key"), "good"), bounds)
+    chances, texts, words = vote_chances(read, telling)
+    share = min(1.0, bounds.texts / max(texts, 1), bounds.words / max(words, 1))
+    weights = fit_weights(training_rows(read, telling, chances, share, bounds), bounds.features, bounds)
     shared = docs.sparkSession.sparkContext.broadcast(weights)
 
     def work(batch: pa.RecordBatch):
-        texts, table = batch.column(1), shared.value
-        row, found, count = features(texts, bounds.features)
-        score = np.bincount(row, table[found], len(texts)) + table[-1]
-        yield {key: batch.column(0), "score": np.where(count > 0, 1 / (1 + np.exp(-np.clip(score, -50, 50))), 0.0)}
+        read, table = Read.of(batch.column(1)), shared.value
+        row, found = features(read, votes(read, telling), bounds.features)
+        score = np.bincount(row, table[found], batch.num_rows) + table[-1]
+        known = np.diff(read.words.first) > 0
+        yield {"key": batch.column(0), "score": np.where(known, 1 / (1 + np.exp(-np.clip(score, -50, 50))), 0.0)}
 
-    kind = docs.schema[key].dataType.simpleString()
-    scored = map_slices(docs.select(key, text), work, f"`{key}` {kind}, score double")
-    return scored.withColumn("kept", F.col("score") >= 0.5)
+    kind = read.schema["key"].dataType.simpleString()
+    scored = map_slices(read, work, f"key {kind}, score double")
+    return scored.select(F.col("key").alias(key), "score", (F.col("score") >= 0.5).alias("kept"))
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Quality of every document of ``documents``; ``labels`` of four fifths of
-    them teach the scorer, the others are left to measure it by."""
+    them tell which words give bad texts away, the others are left to measure by."""
     labels = read_table(spark, folder, "labels").where(~held_out()).select(
         "doc_id", ((F.col("quality") == 1) & (F.col("toxic") == 0)).alias("good"))
     return score_quality(read_table(spark, folder, "documents"), labels).withColumn("held_out", held_out())

@@ -6,6 +6,7 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -123,18 +124,75 @@ def test_quality_of_held_out_documents(spark, folder):
     found = quality.document_quality(spark, folder).join(labels, "doc_id").where("held_out")
     share = {r.quality: r.kept for r in found.where("toxic = 0").groupBy("quality").agg(
         F.avg(F.col("kept").cast("double")).alias("kept")).collect()}
-    assert share[1] > 0.9 and share[0] < 0.5
+    assert share[1] > 0.95 and share[0] < 0.1
+
+
+def test_quality_by_weak_labels_alone(spark, folder):
+    docs, labels = (spark.read.parquet(f"{folder}/{name}.parquet") for name in ("documents", "labels"))
+    found = quality.score_quality(docs).join(labels.where("toxic = 0"), "doc_id")
+    share = {r.quality: r.kept for r in found.groupBy("quality").agg(F.avg(F.col("kept").cast("double")).alias("kept")).collect()}
+    assert share[1] > 0.95 and share[0] < 0.3
 
 
 def test_quality_without_judgements_or_rows(spark):
     good = "This is a plain sentence about the weather. It goes on for a while, and then it ends."
-    rows = [(i, f"{good} Number {i}.") for i in range(40)] + [(i, "BUY!!! NOW!!! $$$ ###" * 3) for i in range(40, 60)] + [(60, None)]
+    rows = [(i, f"{good} Number {i}.") for i in range(40)] + [(i, "BUY!!! NOW!!! $$$ ###" * 3) for i in range(40, 60)] + [(60, None), (61, "")]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     kept = {r.doc_id: r.kept for r in quality.score_quality(docs).collect()}
-    assert all(kept[i] for i in range(40)) and not any(kept[i] for i in range(40, 61))
+    assert all(kept[i] for i in range(40)) and not any(kept[i] for i in range(40, 62))
     assert quality.score_quality(docs.limit(0)).count() == 0
 
 
+def judged_texts() -> list[tuple[int, str, bool | None]]:
+    """Invented prose; texts judged bad use forms of one invented word, and
+    forty copies of one of them, but for their full stops, share other rare words."""
+    draw = random.Random(3)
+    words = [a + b + c for a in ("lor", "mip", "dan", "ket", "sul") for b in ("an", "em", "ol", "us") for c in ("ta", "re", "vi", "so", "ne")]
+
+    def prose(*more: str) -> str:
+        chosen = [*(draw.choice(words) for _ in range(40)), *more]
+        draw.shuffle(chosen)
+        return " ".join(chosen[:20]) + ". " + " ".join(chosen[20:]) + "."
+
+    rows = [(i, prose(), True) for i in range(120)]
+    rows += [(i, prose(f"grumph{draw.choice(words)}", f"Grumph{draw.choice(words)}"), False) for i in range(200, 230)]
+    copied = prose("grumphol", "grumphs") + " Quixotal zebrine."
+    return rows + [(i, copied + "." * (i - 300), False) for i in range(300, 340)]
+
+
+def test_telling_word_starts_equal_a_count_by_hand(spark):
+    rows = judged_texts()
+    docs = spark.createDataFrame([r[:2] for r in rows], "key long, text string")
+    known = spark.createDataFrame([(r[0], r[2]) for r in rows], "key long, good boolean")
+    found = set(quality.telling_starts(docs, known, quality.Fit()).tolist())
+    texts = [r for r in rows if r[0] <= 300]  # near copies count once
+    totals = {side: sum(r[2] == side for r in texts) for side in (True, False)}
+    seen = {True: {}, False: {}}
+    for _, text, good in texts:
+        words = text.lower().replace(".", "").split()
+        for start in {word[:n] for word in words for n in quality.START_BYTES}:
+            seen[good][start] = seen[good].get(start, 0) + 1
+    told = {start for start, n in seen[False].items() if n >= 4 and n * (totals[True] + 1) >= 30 * totals[False] * (seen[True].get(start, 0) + 1)}
+    assert {"grum", "grump", "grumph"} <= told and "quix" not in told
+    hashes = quality.Read.of(pa.array(sorted(told))).whole()
+    assert found == set(hashes.tolist())
+
+
+def test_judgements_reach_texts_of_flawless_form(spark):
+    """Repeated rows, null and contradictory judgements, and columns whose
+    names the scorer uses itself."""
+    rows = judged_texts()
+    odd = [(900, None), (901, "12 34"), (0, rows[0][1])]
+    docs = spark.createDataFrame([(i, t, "x", 1.0) for i, t in [*(r[:2] for r in rows), *odd]], "good long, text string, key string, score double")
+    known = [(r[0], r[2]) for r in rows if r[0] % 5] + [(None, True), (900, None), (1, False)]
+    judged = spark.createDataFrame(known, "key long, good boolean")
+    docs = docs.withColumnRenamed("good", "id")
+    found = quality.score_quality(docs, judged.withColumnRenamed("key", "id"), key="id").collect()
+    assert len(found) == len(rows) + len(odd)
+    kept = {r.id: r.kept for r in found}
+    assert all(kept[i] for i in range(120)) and not any(kept[i] for i in (*range(200, 230), *range(300, 340), 900))
+
+
 def test_pipeline_runs_through(spark, data_dir):
     import corpus_pipeline
 
