@@ -4,7 +4,8 @@ Every piece of text hangs on a path of tags from the root. Per path, the text
 length and the punctuation of its pieces are added up; article text has long,
 punctuated pieces, navigation and notices have short, bare ones. Both ratios
 are smoothed along the page and with the enclosing path, multiplied, and paths
-above a share of the page's mean are content.
+above a share of the page's mean are content. Names like "advert" lower the
+score of what they hold; only elements like ``nav`` are left out unseen.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from __future__ import annotations
 import html as entities
 import re
 from collections import defaultdict
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -20,10 +22,13 @@ from pyspark.sql import functions as F
 
 from starledger.llm.common import map_slices, read_table
 
-# A comment, a declaration, an element whose content is no text, or a tag.
+# Attributes up to the end of a tag. A quote that no white space or tag end
+# follows closes nothing; a tag with such a quote ends at the first ">".
+ATTRIBUTES = r"(?:(?:[^>\"']|\"[^\"]*\"(?=[\s/>])|'[^']*'(?=[\s/>]))*>|[^>]*>)"
+# A comment, an element whose content is no text, a tag, or a declaration.
 MARKUP = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|textarea|iframe|title)\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*>"
-    r".*?(?:</\1\s*>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>",
+    rf"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|textarea|iframe|title)\b{ATTRIBUTES}"
+    rf".*?(?:</\1\s*>|\Z)|<(/?)([a-zA-Z][^\s/>]*)({ATTRIBUTES})|<[!?][^>]*>",
     re.S | re.I)
 NAMES = re.compile(r"(?:^|\s)(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -37,6 +42,13 @@ BOXES = frozenset(
     " cookies disqus footer header login masthead menu modal nav navbar navigation newsletter notice pagination popup"
     " promo related replies reply share sharing sidebar social sponsor sponsored subscribe toolbar widget"
     " complementary contentinfo search".split())
+# Last parts of names that say nothing about what an element holds.
+PLAIN = frozenset("area bar block body box container content inner item items list section text wrap wrapper".split())
+# What is left of the score of text in an element whose name calls it a box,
+# and in one whose name only begins with such a word.
+BOX_WEIGHT, MAYBE_WEIGHT = 0.01, 0.2
+# The same for text outside the main part or articles of a page that has them.
+AROUND_WEIGHT = 0.3
 # First parts of names that tell what an element has or lacks, not what it is.
 ABOUT = frozenset("no not has have with without hide show".split())
 NAME_PARTS = re.compile(r"[a-z]+|[A-Z][a-z]*")
@@ -52,27 +64,39 @@ SMOOTHING = np.array([0.25, 0.5, 0.25])
 THRESHOLD = 0.1
 
 
-def is_box(attributes: str) -> bool:
-    """Whether a name of an element, or its first or last part, calls it
-    something around the article. Names like ``no-sidebar`` do not."""
-    for name in " ".join("".join(found) for found in NAMES.findall(attributes)).split():
-        parts = [part.lower() for part in NAME_PARTS.findall(name)]
-        if parts and parts[0] not in ABOUT and (parts[0] in BOXES or parts[-1] in BOXES):
-            return True
-    return False
+class Piece(NamedTuple):
+    """A block of text with its path of tags, where these elements begin, and
+    what their names and place leave of its score."""
 
+    path: tuple[str, ...]
+    text: str
+    places: tuple[int, ...]
+    weight: float = 1.0
 
-def pieces(page: str) -> list[tuple[tuple[str, ...], str, tuple[int, ...]]]:
-    """Text blocks in page order, each with its path of tags and where these
-    elements begin. Text outside the article by the meaning of a tag or name
-    is left out. A name does not count if the element holds the main
-    part or first article of the page or, without these, most paragraph text."""
-    found: list[tuple[tuple[str, ...], str, tuple[int, ...]]] = []
+
+def name_weight(attributes: str) -> float:
+    """How far the names of an element lower the score of its text. Names like
+    ``no-sidebar`` do not."""
+    weight = 1.0
+    for name in " ".join("".join(found) for found in NAMES.findall(attributes)).split():
+        parts = [part.lower() for part in NAME_PARTS.findall(name)]
+        if parts and parts[0] not in ABOUT:
+            while len(parts) > 1 and parts[-1] in PLAIN:
+                parts.pop()
+            weight = min(weight, BOX_WEIGHT if parts[-1] in BOXES else MAYBE_WEIGHT if parts[0] in BOXES else 1.0)
+    return weight
+
+
+def pieces(page: str) -> list[Piece]:
+    """Text blocks in page order, without elements that never hold article
+    text. A name does not count if its element holds the main part or first
+    article of the page or, without these, most paragraph text."""
+    found: list[Piece] = []
     stack: list[tuple[str, bool, int]] = []
     path: tuple[str, ...] = ()
     places: tuple[int, ...] = ()
     text: list[str] = []
-    named: set[int] = set()
+    named: dict[int, float] = {}
     holders: set[int] = set()
     hidden, at, marked = 0, 0, False
 
@@ -80,7 +104,7 @@ def pieces(page: str) -> list[tuple[tuple[str, ...], str, tuple[int, ...]]]:
         block = " ".join(entities.unescape("".join(text)).split())
         text.clear()
         if block:
-            found.append((path, block, places))
+            found.append(Piece(path, block, places))
 
     def pop(to: int) -> None:
         nonlocal hidden, path, places
@@ -111,14 +135,14 @@ def pieces(page: str) -> list[tuple[tuple[str, ...], str, tuple[int, ...]]]:
                 break
             if stack[i][0] in SCOPES:
                 break
-        if tag not in VOID and not mark[4].endswith("/"):
-            named_box = tag not in ("html", "body", "main") and is_box(mark[4])
-            box = tag in OUTSIDE or tag in INLINE and named_box
-            if not hidden and (tag == "main" or tag == "article" and not marked and not named_box):
+        if tag not in VOID and not mark[4].endswith("/>"):
+            weight = name_weight(mark[4][:-1]) if tag not in INLINE and tag not in ("html", "body", "main") else 1.0
+            box = tag in OUTSIDE
+            if not hidden and (tag == "main" or tag == "article" and not marked and weight == 1):
                 holders.update(places)
                 marked = True
-            if named_box and tag != "article":
-                named.add(at)
+            if weight < 1 and tag != "article":
+                named[at] = weight
             stack.append((tag, box, at))
             hidden += box
             if tag not in INLINE:
@@ -127,51 +151,55 @@ def pieces(page: str) -> list[tuple[tuple[str, ...], str, tuple[int, ...]]]:
         text.append(page[at:])
     flush()
     if named and not marked:
-        sizes = [(len(block), own) for path, block, own in found if path[-1:] == ("p",)]
+        sizes = [(len(piece.text), piece.places) for piece in found if piece.path[-1:] == ("p",)]
         half = sum(size for size, _ in sizes) / 2
         holders.update(box for box in named if sum(size for size, own in sizes if box in own) > half)
-    named -= holders
-    return [piece for piece in found if not named.intersection(piece[2])]
+
+    def weight(piece: Piece) -> float:
+        around = AROUND_WEIGHT if marked and not {"main", "article"}.intersection(piece.path) else 1.0
+        return min(around, *(named.get(place, 1.0) for place in piece.places if place not in holders), 1.0)
+
+    return [piece._replace(weight=weight(piece)) for piece in found]
 
 
-def content(found: list[tuple[tuple[str, ...], str, tuple[int, ...]]]) -> list[str]:
+def content(found: list[Piece]) -> list[str]:
     """The blocks on paths whose smoothed and fused ratios mark content, and
     the lists and tables that belong to such text: their items are short, so
     the nearest enclosing element that holds paragraphs decides for them."""
     if not found:
         return []
-    blocks = [(path, text) for path, text, _ in found]
-    sizes = np.array([len(text) for _, text in blocks], float)
-    marks = np.array([len(PUNCTUATION.findall(text)) for _, text in blocks], float)
+    paths = [(piece.weight, *piece.path) for piece in found]  # a named box has paths of its own
+    sizes = np.array([len(piece.text) for piece in found], float)
+    marks = np.array([len(PUNCTUATION.findall(piece.text)) for piece in found], float)
 
     def ratios(values: np.ndarray) -> np.ndarray:
         """Mean per path, evened out with its neighbours on the page and with
         everything under the enclosing path."""
         own: dict[tuple, list[int]] = defaultdict(list)
         under: dict[tuple, list[int]] = defaultdict(list)
-        for i, (path, _) in enumerate(blocks):
+        for i, path in enumerate(paths):
             own[path].append(i)
             under[path[:-1]].append(i)
-        mean = np.array([values[own[path]].mean() for path, _ in blocks])
-        around = np.array([values[under[path[:-1]]].mean() for path, _ in blocks])
+        mean = np.array([values[own[path]].mean() for path in paths])
+        around = np.array([values[under[path[:-1]]].mean() for path in paths])
         return (np.convolve(np.pad(mean, 1, mode="edge"), SMOOTHING, mode="valid") + around) / 2
 
     score = ratios(sizes) * (1 + ratios(marks))
     by_path: dict[tuple, list[int]] = defaultdict(list)
-    for i, (path, _) in enumerate(blocks):
+    for i, path in enumerate(paths):
         by_path[path].append(i)
     least = THRESHOLD * np.average(score, weights=sizes)
-    chosen = {path for path, own in by_path.items() if score[own].mean() >= least}
+    chosen = {path for path, own in by_path.items() if path[0] * score[own].mean() >= least}
     holds: dict[tuple[int, ...], bool] = {}
-    for path, _, places in found:
-        if path[-1:] == ("p",) and not LISTS.intersection(path):
-            holds[places[:-1]] = holds.get(places[:-1], False) or path in chosen
+    for piece, path in zip(found, paths):
+        if piece.path[-1:] == ("p",) and not LISTS.intersection(piece.path):
+            holds[piece.places[:-1]] = holds.get(piece.places[:-1], False) or path in chosen
 
-    def belongs(path: tuple[str, ...], places: tuple[int, ...]) -> bool:
-        outer = next((i for i, tag in enumerate(path) if tag in LISTS), 0)
-        return next((holds[places[:i]] for i in range(outer, 0, -1) if places[:i] in holds), False)
+    def belongs(piece: Piece) -> bool:
+        outer = next((i for i, tag in enumerate(piece.path) if tag in LISTS), 0) if piece.weight == 1 else 0
+        return next((holds[piece.places[:i]] for i in range(outer, 0, -1) if piece.places[:i] in holds), False)
 
-    return [text for path, text, places in found if path in chosen or belongs(path, places)]
+    return [piece.text for piece, path in zip(found, paths) if path in chosen or belongs(piece)]
 
 
 def extract(pages: DataFrame, key: str = "page_id", html: str = "html", keep: tuple[str, ...] = ("url",)) -> DataFrame:

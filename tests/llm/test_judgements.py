@@ -7,6 +7,7 @@ import random
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -98,6 +99,33 @@ def test_wrappers_named_after_boxes_keep_the_article(name, tag):
     assert html_text.content(html_text.pieces(page)) == [ARTICLE]
 
 
+@pytest.mark.parametrize("page,text", [
+    ('<p>He said <b class="share">this</b> word.', "He said this word."),
+    ('<p>See <a title="foo>the text</a> and <a href="x">more</a>.', "See the text and more."),
+    ("<p title='a > b'>Quoted.", "Quoted."),
+    ('<div class="ad">Buy this, now.</div>', ""),
+])
+def test_names_and_quotes_inside_a_sentence(page, text):
+    assert " ".join(html_text.content(html_text.pieces(page))) == text
+
+
+def test_names_lower_a_score_and_ratios_decide():
+    """An invented article with a section whose name begins like a box, long
+    reader comments, and a short notice that no name gives away."""
+    long, work, comment = "A line of this article, one of many. " * 12, "Earlier work, by other people. " * 12, "I liked this, really. " * 12
+    page = (f'<div class="x1">New prices</div><article><h1>Title</h1><p>{long}<p>{long}<section id="related-work"><p>{work}</section>'
+            f'<section class="comments-list"><p>{comment}</section></article><div>Call us</div>')
+    assert html_text.content(html_text.pieces(page)) == ["Title", long.strip(), long.strip(), work.strip()]
+
+
+def test_most_boxes_go_without_their_names(folder, monkeypatch):
+    pages = pq.read_table(f"{folder}/pages.parquet")["html"].to_pylist()
+    named = [html_text.content(html_text.pieces(page or "")) for page in pages]
+    monkeypatch.setattr(html_text, "BOXES", frozenset())
+    unnamed = [html_text.content(html_text.pieces(page or "")) for page in pages]
+    assert sum(a == b for a, b in zip(named, unnamed)) > 0.75 * len(pages)
+
+
 def test_links_match_all_cosines(spark):
     draw = np.random.default_rng(7)
     centres = draw.normal(size=(12, 24))
