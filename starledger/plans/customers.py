@@ -1,4 +1,4 @@
-"""Customers over time: how many were active where and when."""
+"""Customers: how many were active where and when, and what they buy together."""
 
 from __future__ import annotations
 
@@ -10,7 +10,7 @@ from starledger.operators.active import by_area, by_period, daily_summaries
 from starledger.plans.common import ANALYSED_SALES_SQL, analysed
 from starledger.plans.periods import LAST_N_DAYS
 from starledger.plans.storage import VersionedTable
-from starledger.session import output_dir
+from starledger.session import output_dir, written_once
 
 
 def active_customers_any_period(spark: SparkSession, folder: str) -> DataFrame:
@@ -76,3 +76,43 @@ s AS (SELECT cohort_month, datediff('month', cohort_month, order_date) AS months
 SELECT n.cohort_month, n.months_since, n.customers, COALESCE(s.active, 0) AS active_customers,
        COALESCE(s.active, 0) / CAST(n.customers AS DOUBLE) AS retention, CAST(COALESCE(s.sales, 0) AS DECIMAL(38,4)) AS sales
 FROM n LEFT JOIN s ON s.cohort_month = n.cohort_month AND s.months_since = n.months_since"""
+
+
+def pairs_of_baskets(baskets: DataFrame) -> DataFrame:
+    """Every pair of products that someone bought both of, from ``baskets``:
+    sorted arrays ``basket`` of different products and how many ``customers``
+    bought just these.
+
+    A basket is paired product by product, so that no row holds all its pairs,
+    and pairs are counted before they leave their task.
+    """
+    single = baskets.select("customers", F.explode("basket").alias("product")).groupBy("product").agg(F.sum("customers").alias("customers"))
+    total = baskets.agg(F.sum("customers").alias("total"))
+    first = baskets.select("customers", "basket", F.posexplode("basket").alias("at", "product_a"))
+    both = first.select("customers", "product_a", F.explode(F.expr("slice(basket, at + 2, size(basket))")).alias("product_b")).groupBy(
+        "product_a", "product_b").agg(F.sum("customers").alias("customers_both"))
+    return both.join(single.toDF("product_a", "customers_a"), "product_a").join(single.toDF("product_b", "customers_b"), "product_b").crossJoin(
+        F.broadcast(total)).select(  # one row
+        "product_a", "product_b", "customers_a", "customers_b", "customers_both",
+        (F.col("customers_both").cast("double") * F.col("total") / (F.col("customers_a").cast("double") * F.col("customers_b"))).alias("lift"))
+
+
+def product_pairs_by_customer(spark: SparkSession, folder: str) -> DataFrame:
+    """Which products the same customers buy, and how much more often than if
+    they chose independently (``lift``), to find bundles for weak sellers.
+
+    Sales shrink to one basket per customer, at most as long as the product
+    list, and customers with equal baskets to one row.
+    """
+    baskets = analysed(spark, folder).groupBy("customer_id").agg(F.sort_array(F.collect_set("product_id")).alias("basket"))
+    return pairs_of_baskets(written_once(baskets.groupBy("basket").agg(F.count("*").alias("customers")), "baskets"))
+
+
+PRODUCT_PAIRS_BY_CUSTOMER_SQL = ANALYSED_SALES_SQL + """,
+bought AS (SELECT DISTINCT customer_id, product_id FROM analysed),
+n AS (SELECT product_id, COUNT(*) AS customers FROM bought GROUP BY 1),
+pairs AS (SELECT a.product_id AS product_a, b.product_id AS product_b, COUNT(*) AS customers_both
+          FROM bought a JOIN bought b ON a.customer_id = b.customer_id AND a.product_id < b.product_id GROUP BY ALL)
+SELECT product_a, product_b, a.customers AS customers_a, b.customers AS customers_b, customers_both,
+       CAST(customers_both AS DOUBLE) * (SELECT COUNT(DISTINCT customer_id) FROM analysed) / (CAST(a.customers AS DOUBLE) * b.customers) AS lift
+FROM pairs JOIN n a ON a.product_id = product_a JOIN n b ON b.product_id = product_b"""

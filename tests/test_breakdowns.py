@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import random
+from collections import Counter
 from decimal import Decimal
+from itertools import combinations
 
 import pytest
 
-from starledger.plans import measures, rankings, reports
+from starledger.plans import customers, measures, rankings, reports
 from tests.tables import sale, write_tables
 
 
@@ -51,3 +54,24 @@ def test_chart_points_are_keyed_by_id(spark, folder):
     assert len(points) == len(set(points))
     quarters = {(r.series, r.category): r.value for r in rows if r.chart == "quarterly_by_year"}
     assert quarters == {("2022", "1"): 200, ("2022", "2"): 100, ("2023", "2"): 300, ("2024", "1"): 100}
+
+
+def test_product_pairs_equal_a_count_over_customers(spark, tmp_path):
+    """Repeated purchases, a customer with every product, one with a single
+    product, a copied row, an unknown customer and a row without a product."""
+    draw = random.Random(5)
+    products = ["P1", "P10", "P2", "p1", "Pé"]
+    bought = [(f"C{draw.randrange(12)}", draw.choice(products[:4])) for _ in range(40)] + [("C12", p) for p in products] + [("C13", "P2")]
+    sales = [sale(f"O{i}", "2023-02-01", draw.choice([0, 1, 5]), customer=c, product=p, row_no=i) for i, (c, p) in enumerate(bought)]
+    sales += [sales[0], sale("X1", "2023-02-01", customer="unknown"), sale("X2", "2023-02-01", product=None)]
+    folder = write_tables(
+        spark, str(tmp_path), sales, customers=[{"customer_id": f"C{i}", "customer_name": None} for i in (*range(14), 3)],
+        products=[{"product_id": p, "product_name": p, "cost": Decimal(1)} for p in products])
+    baskets = {c: {p for owner, p in bought if owner == c} for c, _ in bought}
+    single = Counter(p for basket in baskets.values() for p in basket)
+    both = Counter(pair for basket in baskets.values() for pair in combinations(sorted(basket), 2))
+    found = {(r.product_a, r.product_b): r for r in customers.product_pairs_by_customer(spark, folder).collect()}
+    assert {pair: r.customers_both for pair, r in found.items()} == both
+    for (a, b), r in found.items():
+        assert (r.customers_a, r.customers_b) == (single[a], single[b])
+        assert r.lift == pytest.approx(both[a, b] * len(baskets) / (single[a] * single[b]))
