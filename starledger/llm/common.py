@@ -3,6 +3,8 @@ size for Python tasks, and tables written to the shared folder to cut lineage.""
 
 from __future__ import annotations
 
+import ctypes
+import gc
 import shutil
 import tempfile
 import weakref
@@ -92,6 +94,16 @@ def slices(batch: pa.RecordBatch, most: int = BATCH_BYTES) -> Iterator[pa.Record
         start += count
 
 
+def return_memory() -> None:
+    """Give memory that this process no longer uses back to the system. Spark
+    keeps Python workers for later stages, whose tasks need it."""
+    gc.collect()
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # absent outside glibc
+    if trim is not None:
+        trim(0)
+
+
 def map_batches(df: DataFrame, run: Callable[[Iterator[pa.RecordBatch]], Iterable[dict]], schema: str) -> DataFrame:
     """Apply ``run`` to the Arrow batches of each partition. It yields
     dictionaries of equally long columns that follow ``schema``."""
@@ -104,6 +116,7 @@ def map_batches(df: DataFrame, run: Callable[[Iterator[pa.RecordBatch]], Iterabl
             yield pa.RecordBatch.from_arrays(
                 [a.cast(f.type) if isinstance(a, pa.Array) else pa.array(a, type=f.type) for a, f in zip(arrays, fields)],
                 schema=fields)
+        return_memory()
 
     return df.mapInArrow(arrow, schema)
 
