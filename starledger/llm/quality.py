@@ -45,7 +45,7 @@ class Fit:
     common: float = 0.02
     odds: float = 30.0
     texts: int = 16_000
-    words: int = 6_000_000
+    words: int = 3_000_000
     features: int = 1 << 18
     steps: int = 60
     rate: float = 0.05
@@ -120,7 +120,9 @@ def votes(read: Read, telling: np.ndarray) -> np.ndarray:
     text has two of them. Good form earns no praise where anything is bad."""
     hits = np.zeros(len(read.texts), int)
     for length in START_BYTES if len(telling) else ():
-        hits += np.bincount(read.text[np.isin(read.starts(length), telling)], minlength=len(hits))
+        starts = read.starts(length)
+        told = telling[np.minimum(np.searchsorted(telling, starts), len(telling) - 1)] == starts
+        hits += np.bincount(read.text[told], minlength=len(hits))
     found = np.column_stack([form_votes(read), np.where(hits > 1, BAD, SILENT)]).astype(np.int8)
     faulty = (found == BAD).any(1, keepdims=True)
     return np.where(faulty & (found == GOOD), SILENT, found).astype(np.int8)
