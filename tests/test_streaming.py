@@ -116,3 +116,15 @@ def test_a_batch_opens_only_the_snapshot_before_it(spark, scratch_dir):
     table.write(9, spark.createDataFrame([(90,)], "n long"))  # a batch that is repeated
     assert [r.n for r in table.before(9).collect()] == [8]
     assert [r.n for r in Snapshots(spark, table.root, "n long").latest().collect()] == [90]
+
+
+def test_rows_in_load_order_never_look_through_the_change_log(spark, scratch_dir, monkeypatch):
+    """A batch costs what arrives with it, however many orders came before."""
+    from starledger.streaming.orders import OrderLog
+
+    looked = []
+    changes = OrderLog.changes
+    monkeypatch.setattr(OrderLog, "changes", lambda log: looked.append(log) or changes(log))
+    src = _arrivals(spark, scratch_dir, [ROWS[:2], ROWS[2:4], ROWS[4:]])
+    assert _daily(jobs.daily_sales_stream(spark, src, scratch_dir + "/w")) == EXPECTED_DAILY
+    assert not looked
