@@ -48,19 +48,12 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
 def same_rows(a: DataFrame, b: DataFrame) -> DataFrame:
     """One row: whether ``a`` and ``b`` hold the same multiset of rows.
 
-    Both sides are counted per distinct row and the counts compared with a
-    full outer join, so the check is one shuffle of each side and never
-    gathers the tables anywhere.
+    Each distinct row is counted up on one side and down on the other, so
+    every row crosses the network once and no table is gathered anywhere.
     """
-    cols = a.columns
-    ca = a.groupBy(*cols).agg(F.count(F.lit(1)).alias("_na"))
-    cb = b.select(*cols).groupBy(*cols).agg(F.count(F.lit(1)).alias("_nb"))
-    cond = None
-    for c in cols:
-        term = ca[c].eqNullSafe(cb[c])
-        cond = term if cond is None else cond & term
-    joined = ca.join(cb, cond, "full")
-    return joined.agg(F.coalesce(F.bool_and(F.col("_na").eqNullSafe(F.col("_nb"))), F.lit(True)).alias("same"))
+    signed = a.withColumn("_n", F.lit(1)).unionByName(b.select(*a.columns).withColumn("_n", F.lit(-1)))
+    surplus = signed.groupBy(*a.columns).agg(F.sum("_n").alias("_n"))
+    return surplus.agg(F.coalesce(F.bool_and(F.col("_n") == 0), F.lit(True)).alias("same"))
 
 
 def export_and_check(spark: SparkSession, name: str, df: DataFrame, schema: T.StructType, path: str) -> DataFrame:

@@ -111,3 +111,17 @@ def test_results_do_not_depend_on_partitioning(spark, data_dir):
         spark.conf.set("spark.sql.shuffle.partitions", "4")
     assert before == after
     assert max(r.cum_share for r in after) == pytest.approx(1.0)
+
+
+def test_comparing_tables_moves_each_row_once(spark):
+    """Copies and nulls count; no join deals the rows a second time."""
+    from starledger.sources.csv_export import same_rows
+
+    rows = [("a", 1), ("a", 1), (None, 2), ("", None)]
+    table = spark.createDataFrame(rows, "k string, n int")
+    same = same_rows(table, spark.createDataFrame(rows[::-1], "k string, n int"))
+    assert same.first()[0]
+    assert "Join" not in same._jdf.queryExecution().executedPlan().toString()
+    for other in (rows[1:], rows + rows[:1], rows[1:] + [(None, 2)], rows[:3] + [(None, None)]):
+        assert not same_rows(table, spark.createDataFrame(other, "k string, n int")).first()[0]
+    assert same_rows(table.limit(0), table.limit(0)).first()[0]
