@@ -94,3 +94,17 @@ def test_day_of_the_latest_sale_bounds_the_year_before(spark, folder):
     sales = analysed(spark, folder).where("order_date <= DATE '2023-02-20'")
     rows = slices.monthly_measures(sales, monthly_budget(spark, folder), tables(spark, folder).locations, Slice(years=[2023]))
     assert [(r.month, r.prior_sales) for r in rows.orderBy("month").collect()] == [(1, 0), (2, 0)]
+
+
+def test_the_cube_groups_each_subset_by_itself(spark):
+    """No step holds every sale once for each subset of the slicers."""
+    rows = [(2023, "A", "C1", 10, 4, 1), (2023, None, "C1", 5, None, 1), (2024, "A", "C2", 0, 0, 2)]
+    sales = spark.createDataFrame(rows, "year int, county string, customer_id string, line_sales int, total_cost int, quantity int")
+    cube = measure_cube(sales, ("year", "county"))
+    assert "Expand" not in cube._jdf.queryExecution().executedPlan().toString()
+    found = {(r.level, r.year, r.county): (int(r.sales), int(r.profit), r.orders, r.active_members) for r in cube.collect()}
+    assert found == {
+        ("", None, None): (15, 11, 3, 2), ("year", 2023, None): (15, 11, 2, 1), ("year", 2024, None): (0, 0, 1, 1),
+        ("county", None, "A"): (10, 6, 2, 2), ("county", None, None): (5, 5, 1, 1),
+        ("year,county", 2023, "A"): (10, 6, 1, 1), ("year,county", 2023, None): (5, 5, 1, 1),
+        ("year,county", 2024, "A"): (0, 0, 1, 1)}
