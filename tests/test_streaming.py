@@ -9,6 +9,7 @@ import os
 import shutil
 from decimal import Decimal
 
+from pyspark.sql import functions as F
 
 from starledger import schemas
 from starledger.streaming import jobs
@@ -128,3 +129,26 @@ def test_rows_in_load_order_never_look_through_the_change_log(spark, scratch_dir
     src = _arrivals(spark, scratch_dir, [ROWS[:2], ROWS[2:4], ROWS[4:]])
     assert _daily(jobs.daily_sales_stream(spark, src, scratch_dir + "/w")) == EXPECTED_DAILY
     assert not looked
+
+
+def test_a_fact_without_replaced_rows_is_read_as_logged(spark, scratch_dir):
+    """No shuffle of all orders, and one attempt only of a batch that was repeated."""
+    from starledger.streaming.orders import OrderLog
+
+    src = _arrivals(spark, scratch_dir, [ROWS[:3], ROWS[3:]])
+    jobs.sales_fact_upsert_stream(spark, src, scratch_dir + "/w")
+    log = OrderLog(spark, f"{scratch_dir}/w/orders")
+    log.record(log.changes().where("batch = 0").withColumn("arrived", ~F.col("existed")), 0)
+    assert log.changes().count() == 5
+    fact = jobs.current_fact(log)
+    assert "Aggregate [order_id" not in fact._jdf.queryExecution().optimizedPlan().toString()
+    assert sorted((r.order_id, r.quantity, r.unit_price) for r in fact.collect()) == [
+        ("O1", 2, D("10")), ("O2", 1, D("7")), ("O3", 1, D("5"))]
+
+
+def test_a_fact_with_replaced_rows_keeps_the_earlier_ones(spark, scratch_dir):
+    earlier = sale("O1", "2022-02-01", qty=1, price="100", loaded_at="2022-01-01T00:00:00", row_no=1)
+    src = _arrivals(spark, scratch_dir, [ROWS[:3], [earlier], ROWS[3:]])
+    fact = jobs.sales_fact_upsert_stream(spark, src, scratch_dir + "/w")
+    assert sorted((r.order_id, r.quantity, r.unit_price) for r in fact.collect()) == [
+        ("O1", 1, D("100")), ("O2", 1, D("7")), ("O3", 1, D("5"))]
