@@ -84,6 +84,20 @@ def test_a_passage_of_many_documents_does_not_meet_in_one_task(spark, monkeypatc
     assert found.whole.select("id").distinct().count() == 60
 
 
+def test_texts_are_shuffled_once_for_both_joins(spark, texts, scratch_dir):
+    frame(spark, texts).write.parquet(f"{scratch_dir}/texts")
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(threshold)
+    spark.conf.set(threshold, "-1")
+    try:
+        cut = suffix_array.remove_repeats(spark.read.parquet(f"{scratch_dir}/texts"), length=40)
+        assert len(cut.collect()) == len(texts)
+        plan = cut._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    finally:
+        spark.conf.set(threshold, before)
+    assert plan.count(f"{scratch_dir}/texts") == 1
+
+
 def test_no_documents_have_no_repeats(spark):
     empty = spark.createDataFrame([], SCHEMA)
     assert suffix_array.remove_repeats(empty).count() == 0
