@@ -131,6 +131,14 @@ def test_rows_in_load_order_never_look_through_the_change_log(spark, scratch_dir
     assert not looked
 
 
+def test_daily_sales_keep_only_the_columns_they_sum(spark, scratch_dir):
+    """State and log grow with the orders, so they leave out what the table does not need."""
+    src = _arrivals(spark, scratch_dir, [ROWS[:3], ROWS[3:]])
+    assert _daily(jobs.daily_sales_stream(spark, src, scratch_dir + "/w")) == EXPECTED_DAILY
+    kept = spark.read.parquet(f"{scratch_dir}/w/orders/changes").select("first.*").columns
+    assert kept == ["loaded_at", "sheet", "source_file", "row_no", "order_date", "quantity", "price", "batch_time"]
+
+
 def test_a_fact_without_replaced_rows_is_read_as_logged(spark, scratch_dir):
     """No shuffle of all orders, and one attempt only of a batch that was repeated."""
     from starledger.streaming.orders import OrderLog
