@@ -10,7 +10,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from starledger.llm import near_duplicates, repeats, suffix_array, suffix_automaton
+from starledger.llm import common, near_duplicates, repeats, suffix_array, suffix_automaton
 from starledger.llm.components import connected_components
 
 SCHEMA = "doc_id long, text string, first long"
@@ -98,6 +98,19 @@ def test_texts_are_shuffled_once_for_both_joins(spark, texts, scratch_dir):
     assert plan.count(f"{scratch_dir}/texts") == 1
 
 
+def test_crowded_keys_are_split_without_moving_the_texts(spark, texts, monkeypatch):
+    monkeypatch.setattr(repeats, "MOST_UNDER_KEY", 1)
+    plans = {}
+
+    def stored(df, name):
+        plans.setdefault(name, df._jdf.queryExecution().executedPlan().toString())
+        return common.stored(df, name)
+
+    monkeypatch.setattr(repeats, "stored", stored)
+    repeats.gather(frame(spark, texts).coalesce(2), "doc_id", "text", repeats.Units(suffix_array.flat, 40))
+    assert "Join" in plans["shared_stretches"] and "Join" not in plans["parts"]
+
+
 def test_no_documents_have_no_repeats(spark):
     empty = spark.createDataFrame([], SCHEMA)
     assert suffix_array.remove_repeats(empty).count() == 0
