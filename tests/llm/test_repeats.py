@@ -5,9 +5,11 @@ from __future__ import annotations
 
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from starledger.llm import common, near_duplicates, repeats, suffix_array, suffix_automaton
@@ -111,6 +113,18 @@ def test_crowded_keys_are_split_without_moving_the_texts(spark, texts, monkeypat
     assert "Join" in plans["shared_stretches"] and "Join" not in plans["parts"]
 
 
+def test_searching_many_texts_takes_little_memory():
+    batch = pa.RecordBatch.from_pydict({"text": ["invented text " * 200] * 1500})
+    units = repeats.Units(suffix_array.flat, 200)
+    tracemalloc.start()
+    try:
+        for part in common.slices(batch):
+            repeats.stretches(*units.split(part.column(0)), units)
+        assert tracemalloc.get_traced_memory()[1] < 40 << 20
+    finally:
+        tracemalloc.stop()
+
+
 def test_no_documents_have_no_repeats(spark):
     empty = spark.createDataFrame([], SCHEMA)
     assert suffix_array.remove_repeats(empty).count() == 0
